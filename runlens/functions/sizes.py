@@ -21,4 +21,4 @@ def memory_bytes(setting: Column) -> Column:
     factor = (F.when(unit == "k", F.lit(1024)).when(unit == "m", F.lit(MIB))
               .when(unit == "g", F.lit(GIB)).when(unit == "t", F.lit(1024 ** 4))
               .otherwise(F.lit(MIB)))
-    return F.when(m != "", F.try_cast(m, "decimal(38,0)") * factor).cast("double")
+    return F.when(m != "", m.try_cast("decimal(38,0)") * factor).cast("double")

@@ -87,8 +87,8 @@ class RunHistory:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
-            self._cache[name] = restore_partition_values(
-                self.spark.read.schema(df.schema).parquet(path), partition_by or [])
+            back = self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
+            self._cache[name] = restore_partition_values(back, partition_by or [])
             self._cache[name + "@path"] = path
         return self._cache[name]
 

@@ -184,14 +184,14 @@ def executor_sizing(spark: SparkSession, source) -> DataFrame:
                                 "_inst": "spark.executor.instances"})
     s = s.where(F.col("_mem").isNotNull() & F.col("_cores").isNotNull())
     mem_gb = memory_bytes(F.col("_mem")) / GIB
-    cores = F.try_cast("_cores", "int")
+    cores = F.col("_cores").try_cast("int")
     per_core = F.try_divide(mem_gb, F.nullif(cores, F.lit(0)).cast("double"))
     return s.select(
         *ATTEMPT, mem_gb.alias("executor_memory_gb"), cores.alias("executor_cores"),
         per_core.alias("gb_per_core"),
         F.when(per_core < C.MEMORY_PER_CORE_LOW, F.lit("pressure"))
         .when(per_core > C.MEMORY_PER_CORE_HIGH, F.lit("waste")).otherwise(F.lit("ok")).alias("verdict"),
-        (mem_gb * F.try_cast("_inst", "double")).alias("total_memory_gb"))
+        (mem_gb * F.col("_inst").try_cast("double")).alias("total_memory_gb"))
 
 
 def serializer_check(spark: SparkSession, source) -> DataFrame:
