@@ -337,3 +337,21 @@ def comparison_advice(spark: SparkSession, source, pairs=None) -> DataFrame:
     rows = j.select(*PAIR, F.inline(F.when(F.size(cases) > 0, cases).otherwise(none)))
     advice = F.create_map(*[F.lit(x) for kv in ADVICE.items() for x in kv])
     return rows.select(*PAIR, "case", "evidence", advice[F.col("case")].alias("advice"))
+
+
+# Reference SQL (DuckDB) stating which run of each benchmark query is kept
+# (first successful run).
+QUERY_RUNS_SQL = """
+WITH s AS (
+  SELECT app_id, coalesce(attempt_id, '') AS attempt_id, execution_id, status, submit_ms, duration_ms,
+         lower(regexp_extract(description, '(?i)(?:^|[^A-Za-z0-9_])(q[0-9]{1,2}[ab]?)(?:[^A-Za-z0-9_]|$)', 1))
+           AS query
+  FROM sql_runs),
+m AS (SELECT * FROM s WHERE query IS NOT NULL AND query <> ''),
+r AS (SELECT *, row_number() OVER (PARTITION BY app_id, attempt_id, query
+                                   ORDER BY submit_ms, execution_id) AS rn
+      FROM m WHERE status = 'COMPLETED'),
+n AS (SELECT app_id, attempt_id, query, count(*) AS n_runs FROM m GROUP BY ALL)
+SELECT r.app_id, r.attempt_id, r.query, r.execution_id, r.duration_ms, n.n_runs
+FROM r JOIN n USING (app_id, attempt_id, query) WHERE rn = 1
+"""

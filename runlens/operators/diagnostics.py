@@ -42,7 +42,7 @@ def stage_duration_quantiles(h: RunHistory) -> DataFrame:
         q = quantile_columns(d, STAGE, "duration_ms", {"p50_ms": 0.5, "p95_ms": 0.95})
         n = d.groupBy(*STAGE).agg(F.count(F.lit(1)).alias("n_tasks"),
                                   F.max("duration_ms").alias("max_ms"))
-        return n.join(q, STAGE)
+        return n.join(q, STAGE, "left")
     return h.derived("stage_duration_quantiles", build)
 
 
@@ -309,3 +309,151 @@ def bulk_replace(spark: SparkSession, source) -> DataFrame:
     return (c.select(*ATTEMPT, "execution_id", "node_id", "table_name", "operation",
                      share.alias("share"))
             .where(F.col("share") > C.BULK_REPLACE_SHARE))
+
+
+# Reference SQL (DuckDB) stating what the rules return.  Task rules read the
+# distinct task rows; quantiles take the element at min(floor(q * n), n - 1).
+_SUCCESS_DURATIONS = """
+WITH t AS (
+  SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, task_id, stage_id, stage_attempt,
+         executor_id, host, finish_ms - launch_ms AS d
+  FROM task_attempts WHERE status = 'SUCCESS'),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY app_id, attempt_id, stage_id, stage_attempt ORDER BY d) - 1 AS i,
+         count(*) OVER (PARTITION BY app_id, attempt_id, stage_id, stage_attempt) AS n
+  FROM t WHERE d IS NOT NULL),
+p AS (
+  SELECT app_id, attempt_id, stage_id, stage_attempt,
+         max(CASE WHEN i = least(floor(0.5 * n), n - 1) THEN d END) AS p50,
+         max(CASE WHEN i = least(floor(0.95 * n), n - 1) THEN d END) AS p95
+  FROM r GROUP BY ALL),
+q AS (
+  SELECT app_id, attempt_id, stage_id, stage_attempt, count(*) AS n_tasks, max(d) AS mx,
+         any_value(p.p50) AS p50, any_value(p.p95) AS p95
+  FROM t LEFT JOIN p USING (app_id, attempt_id, stage_id, stage_attempt) GROUP BY ALL)
+"""
+
+TASK_SKEW_SQL = _SUCCESS_DURATIONS + """
+SELECT app_id, attempt_id, stage_id, stage_attempt, n_tasks, p50 AS p50_ms, p95 AS p95_ms, mx AS max_ms,
+       p95 / nullif(p50, 0) AS skew_ratio, mx / nullif(p50, 0) AS max_ratio,
+       CASE WHEN p95 / nullif(p50, 0) > 10 THEN 'severe'
+            WHEN p95 / nullif(p50, 0) > 3 THEN 'moderate' ELSE 'ok' END AS severity
+FROM q
+"""
+
+STRAGGLERS_SQL = _SUCCESS_DURATIONS + """
+SELECT t.app_id, t.attempt_id, t.task_id, t.stage_id, t.stage_attempt, t.executor_id, t.host,
+       t.d AS duration_ms, q.p50 AS p50_ms, t.d / q.p50 AS ratio
+FROM t JOIN q USING (app_id, attempt_id, stage_id, stage_attempt)
+WHERE q.p50 > 0 AND t.d > 5 * q.p50
+"""
+
+EXECUTOR_GC_PRESSURE_SQL = """
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, executor_id, total_gc_ms, total_duration_ms,
+       total_gc_ms / total_duration_ms AS gc_share,
+       CASE WHEN total_gc_ms / total_duration_ms > 0.2 THEN 'severe'
+            WHEN total_gc_ms / total_duration_ms > 0.1 THEN 'concern' ELSE 'ok' END AS severity
+FROM run_executors WHERE total_duration_ms > 0
+"""
+
+SHUFFLE_OVERHEAD_SQL = """
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, stage_id, stage_attempt, input_bytes,
+       shuffle_read_bytes + shuffle_write_bytes AS shuffle_bytes,
+       (shuffle_read_bytes + shuffle_write_bytes) / nullif(input_bytes, 0) AS ratio,
+       shuffle_read_bytes + shuffle_write_bytes > 2 * input_bytes AND input_bytes > 0 AS flagged,
+       input_bytes = 0 AND shuffle_read_bytes + shuffle_write_bytes > 0 AS no_input_shuffle
+FROM run_stages
+"""
+
+SPILL_SQL = """
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, stage_id, stage_attempt, memory_spill_bytes,
+       disk_spill_bytes, CASE WHEN disk_spill_bytes > 0 THEN 'severe' ELSE 'pressure' END AS severity
+FROM run_stages WHERE memory_spill_bytes > 0 OR disk_spill_bytes > 0
+"""
+
+SHUFFLE_FETCH_WAIT_SQL = """
+WITH t AS (SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, task_id, stage_id,
+                  stage_attempt, metrics.shuffle_fetch_wait_ms AS w, metrics.run_ms AS r
+           FROM task_attempts WHERE metrics IS NOT NULL)
+SELECT app_id, attempt_id, stage_id, stage_attempt, sum(w) AS fetch_wait_ms, sum(r) AS run_ms,
+       sum(w) / nullif(sum(r), 0) AS share, coalesce(sum(w) / nullif(sum(r), 0) > 0.1, false) AS flagged
+FROM t GROUP BY ALL
+"""
+
+LARGE_PARTITION_SQL = """
+WITH t AS (SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, task_id, stage_id,
+                  stage_attempt, metrics.input_bytes AS i, metrics.output_bytes AS o,
+                  metrics.shuffle_local_bytes + metrics.shuffle_remote_bytes AS sr,
+                  metrics.shuffle_write_bytes AS sw
+           FROM task_attempts WHERE metrics IS NOT NULL),
+m AS (SELECT app_id, attempt_id, stage_id, stage_attempt, max(i) AS i, max(o) AS o, max(sr) AS sr,
+             max(sw) AS sw FROM t GROUP BY ALL)
+SELECT app_id, attempt_id, stage_id, stage_attempt, greatest(i, o, sr, sw) AS largest_bytes,
+       CASE greatest(i, o, sr, sw) WHEN i THEN 'input' WHEN o THEN 'output' WHEN sr THEN 'shuffle_read'
+            ELSE 'shuffle_write' END AS kind
+FROM m WHERE greatest(i, o, sr, sw) > 5368709120
+"""
+
+DRIVER_MEMORY_SQL = """
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, peak_heap_bytes, max_heap_bytes,
+       peak_heap_bytes / max_heap_bytes AS use, peak_heap_bytes / max_heap_bytes > 0.95 AS flagged
+FROM run_executors WHERE executor_id = 'driver' AND peak_heap_bytes > 0 AND max_heap_bytes > 0
+"""
+
+INEFFICIENT_REPLACE_SQL = """
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, execution_id, node_id, table_name,
+       files_replaced / files_before AS files_share, records_changed / records_before AS records_share
+FROM table_commits
+WHERE operation = 'ReplaceData' AND files_before > 0 AND records_before > 0
+  AND files_replaced IS NOT NULL AND records_changed IS NOT NULL
+  AND files_replaced / files_before > 0.3 AND records_changed / records_before < 0.3
+"""
+
+BULK_REPLACE_SQL = """
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, execution_id, node_id, table_name, operation,
+       files_replaced / files_before AS share
+FROM table_commits
+WHERE files_before > 0 AND files_replaced IS NOT NULL AND files_replaced / files_before > 0.6
+"""
+
+SERIALIZER_CHECK_SQL = """
+WITH s AS (
+  SELECT app_id, coalesce(attempt_id, '') AS attempt_id,
+         max(CASE WHEN scope = 'spark' AND key = 'spark.serializer' THEN trim(value) END) AS v
+  FROM env_properties GROUP BY 1, 2)
+SELECT app_id, attempt_id, coalesce(v, 'org.apache.spark.serializer.JavaSerializer') AS serializer,
+       ends_with(coalesce(v, 'org.apache.spark.serializer.JavaSerializer'), 'JavaSerializer') AS flagged
+FROM s
+"""
+
+DYNAMIC_ALLOCATION_CHECK_SQL = """
+WITH s AS (
+  SELECT app_id, coalesce(attempt_id, '') AS attempt_id,
+         max(CASE WHEN scope = 'spark' AND key = 'spark.dynamicAllocation.enabled'
+                  THEN lower(trim(value)) END) AS v
+  FROM env_properties GROUP BY 1, 2),
+e AS (
+  SELECT app_id, coalesce(attempt_id, '') AS attempt_id,
+         count(*) FILTER (WHERE executor_id <> 'driver') AS n_executors,
+         count(*) FILTER (WHERE executor_id <> 'driver' AND total_tasks = 0) AS idle_executors
+  FROM run_executors GROUP BY 1, 2)
+SELECT e.app_id, e.attempt_id, coalesce(s.v, 'false') AS dynamic_allocation, n_executors, idle_executors
+FROM e LEFT JOIN s USING (app_id, attempt_id)
+"""
+
+STAGE_GC_PRESSURE_SQL = """
+WITH t AS (SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, task_id, stage_id,
+                  stage_attempt, metrics.gc_ms AS g, metrics.run_ms AS r
+           FROM task_attempts WHERE status = 'SUCCESS'),
+k AS (SELECT *, row_number() OVER (PARTITION BY app_id, attempt_id, stage_id, stage_attempt ORDER BY g) - 1 AS i,
+             count(g) OVER (PARTITION BY app_id, attempt_id, stage_id, stage_attempt) AS n
+      FROM t WHERE g IS NOT NULL),
+p AS (SELECT app_id, attempt_id, stage_id, stage_attempt,
+             max(CASE WHEN i = least(floor(0.5 * n), n - 1) THEN g END) AS gc_p50_ms FROM k GROUP BY ALL),
+s AS (SELECT app_id, attempt_id, stage_id, stage_attempt, sum(g) AS gc_ms, sum(r) AS run_ms FROM t GROUP BY ALL)
+SELECT s.app_id, s.attempt_id, s.stage_id, s.stage_attempt, p.gc_p50_ms, s.gc_ms, s.run_ms,
+       s.gc_ms / nullif(s.run_ms, 0) AS gc_share,
+       CASE WHEN s.gc_ms / nullif(s.run_ms, 0) > 0.2 THEN 'severe'
+            WHEN s.gc_ms / nullif(s.run_ms, 0) > 0.1 THEN 'concern' ELSE 'ok' END AS severity
+FROM s LEFT JOIN p USING (app_id, attempt_id, stage_id, stage_attempt)
+"""

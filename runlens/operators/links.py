@@ -79,3 +79,32 @@ def link_coverage(spark: SparkSession, source) -> DataFrame:
              .otherwise(F.lit("complete")))
     return agg.select(*ATTEMPT, "link", "owner_id", "referenced", "found",
                       state.alias("state"), "missing_ids")
+
+
+# Reference SQL (DuckDB) stating what the link queries return.
+JOB_STAGES_SQL = """
+WITH j AS (SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, job_id,
+                  unnest(stage_ids) AS stage_id FROM run_jobs)
+SELECT j.app_id, j.attempt_id, j.job_id, j.stage_id, s.stage_attempt, s.status, s.num_tasks,
+       s.executor_run_ms
+FROM j JOIN run_stages s ON s.app_id = j.app_id AND coalesce(s.attempt_id, '') = j.attempt_id
+                        AND s.stage_id = j.stage_id
+"""
+
+SQL_JOB_IDS_SQL = """
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, execution_id,
+       list_sort(list_distinct(list_concat(coalesce(success_job_ids, []), coalesce(failed_job_ids, []),
+                                           coalesce(running_job_ids, [])))) AS job_ids
+FROM sql_runs
+"""
+
+SQL_JOBS_SQL = """
+WITH e AS (
+  SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, execution_id,
+         unnest(list_concat(coalesce(success_job_ids, []), coalesce(failed_job_ids, []),
+                            coalesce(running_job_ids, []))) AS job_id
+  FROM sql_runs)
+SELECT e.app_id, e.attempt_id, e.execution_id, e.job_id, j.status, j.submit_ms, j.complete_ms
+FROM e JOIN run_jobs j ON j.app_id = e.app_id AND coalesce(j.attempt_id, '') = e.attempt_id
+                      AND j.job_id = e.job_id
+"""

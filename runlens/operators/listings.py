@@ -119,11 +119,15 @@ def list_stages(spark: SparkSession, source, status: str = "all") -> DataFrame:
         "input_bytes", "output_bytes", "shuffle_read_bytes", "shuffle_write_bytes")
 
 
-_TASK_ORDER = {
-    "ID": [F.col("task_id").asc()],
-    "runtime": [F.col("run_ms").asc_nulls_last(), F.col("task_id").asc()],
-    "-runtime": [F.col("run_ms").desc_nulls_last(), F.col("task_id").asc()],
-}
+def _task_order(sort: str) -> list:
+    """Ordering of a task page: by id, or run time ascending or descending, ties by id."""
+    if sort == "ID":
+        return [F.col("task_id").asc()]
+    if sort == "runtime":
+        return [F.col("run_ms").asc_nulls_last(), F.col("task_id").asc()]
+    if sort == "-runtime":
+        return [F.col("run_ms").desc_nulls_last(), F.col("task_id").asc()]
+    raise ValueError("sort must be one of ID, runtime, -runtime")
 
 
 def list_tasks(spark: SparkSession, source, sort: str = "-runtime", offset: int = 0,
@@ -137,7 +141,7 @@ def list_tasks(spark: SparkSession, source, sort: str = "-runtime", offset: int
     tasks = h.table("task_attempts").select(
         *STAGE, "task_id", "task_index", "status", "executor_id", "host",
         F.col("metrics.run_ms").alias("run_ms"))
-    rank = F.row_number().over(Window.partitionBy(*STAGE).orderBy(*_TASK_ORDER[sort]))
+    rank = F.row_number().over(Window.partitionBy(*STAGE).orderBy(*_task_order(sort)))
     ranked = tasks.withColumn("rank", rank.cast("int"))
     page = ranked.where((F.col("rank") > offset) & (F.col("rank") <= offset + length))
     return page.select(*STAGE, "rank", "task_id", "task_index", "status", "executor_id",
@@ -238,3 +242,105 @@ def stage_detail(spark: SparkSession, source) -> DataFrame:
                            "duration_ms:bigint>>")
     return (st.join(nested, STAGE, "left")
             .withColumn("tasks", F.coalesce("tasks", empty)))
+
+
+# Reference SQL (DuckDB, tables registered under their names) stating what
+# the listings above return; the test suite compares each query with it.
+_ATTEMPTS_CTE = """
+WITH c AS (
+  SELECT * REPLACE (coalesce(attempt_id, '') AS attempt_id),
+         row_number() OVER (PARTITION BY app_id, coalesce(attempt_id, '')
+                            ORDER BY fetched_at DESC, last_updated_ms DESC NULLS LAST) AS rn
+  FROM app_attempts),
+a AS (
+  SELECT app_id, attempt_id, trim(app_name) AS app_name, spark_user, start_ms,
+         CASE WHEN end_ms = -1 THEN NULL ELSE end_ms END AS end_ms, last_updated_ms, duration_ms,
+         completed, spark_version, log_source
+  FROM c WHERE rn = 1),
+l AS (
+  SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY start_ms DESC, attempt_id DESC) AS latest_rank,
+         count(*) OVER (PARTITION BY app_id) AS n_attempts
+  FROM a)
+"""
+
+APPLICATION_DETAIL_SQL = _ATTEMPTS_CTE + """
+SELECT app_id, attempt_id, app_name, spark_user, start_ms, end_ms, duration_ms, completed,
+       spark_version, CAST(n_attempts AS INTEGER) AS n_attempts
+FROM l WHERE latest_rank = 1
+"""
+
+LIST_ATTEMPTS_SQL = _ATTEMPTS_CTE + """
+SELECT app_id, attempt_id, CASE WHEN completed THEN 'COMPLETED' ELSE 'RUNNING' END AS status,
+       start_ms, end_ms, duration_ms, spark_version, log_source, latest_rank = 1 AS is_latest
+FROM l
+"""
+
+LATEST_APPLICATIONS_SQL = _ATTEMPTS_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY start_ms DESC, app_id) AS INTEGER) AS rank,
+       app_id, app_name, start_ms
+FROM l WHERE latest_rank = 1
+ORDER BY start_ms DESC, app_id LIMIT 1
+"""
+
+LATEST_ATTEMPT_SQL = _ATTEMPTS_CTE + """
+SELECT DISTINCT t.app_id, coalesce(t.attempt_id, '') AS attempt_id, t.task_id, t.stage_id,
+       t.stage_attempt, t.status, t.launch_ms, t.finish_ms
+FROM task_attempts t JOIN l ON l.app_id = t.app_id AND l.attempt_id = coalesce(t.attempt_id, '')
+WHERE l.latest_rank = 1
+"""
+
+LIST_JOBS_SQL = """
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, job_id, status,
+       CASE WHEN trim(name) <> '' THEN name ELSE description END AS display_name,
+       submit_ms, complete_ms, num_tasks, num_completed_tasks,
+       CAST(num_completed_stages + num_active_stages + num_failed_stages + num_skipped_stages
+            AS INTEGER) AS total_stages,
+       array_to_string(stage_ids, ', ') AS stage_ids_text
+FROM run_jobs
+"""
+
+LIST_STAGES_SQL = """
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, stage_id, stage_attempt, name, status,
+       CAST(num_complete_tasks AS VARCHAR) || '/' || CAST(num_tasks AS VARCHAR) AS progress,
+       complete_ms - submit_ms AS duration_ms, input_bytes, output_bytes, shuffle_read_bytes,
+       shuffle_write_bytes
+FROM run_stages
+"""
+
+LIST_EXECUTORS_SQL = """
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, executor_id, host_port, is_active,
+       total_cores, total_tasks, failed_tasks, total_duration_ms, total_gc_ms, memory_used, max_memory
+FROM run_executors WHERE is_active
+"""
+
+LIST_SQL_SQL = """
+WITH r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY app_id, coalesce(attempt_id, '')
+                                    ORDER BY execution_id) AS INTEGER) AS rank
+  FROM sql_runs)
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, rank, execution_id, status, description,
+       duration_ms, CAST(coalesce(len(success_job_ids), 0) AS INTEGER) AS n_succeeded,
+       CAST(coalesce(len(failed_job_ids), 0) AS INTEGER) AS n_failed,
+       CAST(coalesce(len(running_job_ids), 0) AS INTEGER) AS n_running
+FROM r WHERE rank <= 20
+"""
+
+RUNTIME_ENVIRONMENT_SQL = """
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id,
+       max(CASE WHEN scope = 'runtime' AND key = 'Java Version' THEN value END) AS java_version,
+       max(CASE WHEN scope = 'runtime' AND key = 'Java Home' THEN value END) AS java_home,
+       max(CASE WHEN scope = 'runtime' AND key = 'Scala Version' THEN value END) AS scala_version
+FROM env_properties GROUP BY 1, 2
+"""
+
+SPARK_PROPERTIES_SQL = """
+SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, key, value
+FROM env_properties WHERE scope = 'spark'
+"""
+
+REDACTED_PROPERTIES_SQL = """
+SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, scope, key,
+       CASE WHEN regexp_matches(lower(key), 'secret|password|token|credential')
+            THEN '*********(redacted)' ELSE value END AS value
+FROM env_properties
+"""

@@ -203,3 +203,49 @@ def executor_balance(spark: SparkSession, source) -> DataFrame:
         F.avg("total_duration_ms").alias("mean_task_ms"))
     return agg.withColumn("load_skew", F.try_divide(
         F.col("max_task_ms").cast("double"), F.nullif(F.col("mean_task_ms"), F.lit(0.0))))
+
+
+# Reference SQL (DuckDB) stating what the summaries return.
+SLOWEST_STAGE_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY app_id, coalesce(attempt_id, '')
+                               ORDER BY executor_run_ms DESC, stage_id, stage_attempt) AS rn
+  FROM run_stages WHERE status = 'COMPLETE')
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, stage_id, stage_attempt, name,
+       executor_run_ms, num_tasks, input_bytes, shuffle_read_bytes, shuffle_write_bytes
+FROM r WHERE rn = 1
+"""
+
+DURATION_BREAKDOWN_SQL = """
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, stage_id, stage_attempt, executor_run_ms,
+       executor_run_ms / nullif(sum(executor_run_ms) OVER (PARTITION BY app_id, coalesce(attempt_id, '')), 0)
+         AS run_share,
+       jvm_gc_ms / nullif(executor_run_ms, 0) AS gc_share,
+       shuffle_read_bytes + shuffle_write_bytes AS shuffle_bytes
+FROM run_stages
+"""
+
+EXECUTOR_BALANCE_SQL = """
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, count(*) AS n_executors,
+       count(remove_ms) AS n_removed, max(total_duration_ms) AS max_task_ms,
+       avg(total_duration_ms) AS mean_task_ms,
+       max(total_duration_ms) / nullif(avg(total_duration_ms), 0) AS load_skew
+FROM run_executors WHERE executor_id <> 'driver' GROUP BY 1, 2
+"""
+
+SUMMARY_WORKLOAD_SQL = """
+WITH r AS (
+  SELECT app_id, coalesce(attempt_id, '') AS attempt_id, 'jobs' AS entity,
+         coalesce(upper(status), 'UNKNOWN') AS status FROM run_jobs
+  UNION ALL
+  SELECT app_id, coalesce(attempt_id, ''), 'stages', coalesce(upper(status), 'UNKNOWN') FROM run_stages
+  UNION ALL
+  SELECT app_id, coalesce(attempt_id, ''), 'sql', coalesce(upper(status), 'UNKNOWN') FROM sql_runs)
+SELECT app_id, attempt_id, entity, status, count(*) AS n FROM r GROUP BY ALL
+UNION ALL
+SELECT app_id, coalesce(attempt_id, ''), 'tasks', 'COMPLETED', CAST(sum(num_completed_tasks) AS BIGINT)
+FROM run_jobs GROUP BY 1, 2
+UNION ALL
+SELECT app_id, coalesce(attempt_id, ''), 'tasks', 'TOTAL', CAST(sum(num_tasks) AS BIGINT)
+FROM run_jobs GROUP BY 1, 2
+"""
