@@ -125,8 +125,10 @@ def query_speedups(spark: SparkSession, source, pairs=None) -> DataFrame:
     h = RunHistory.of(spark, source)
     m = matched_queries(spark, h, pairs)
     b, c = F.col("b_ms"), F.col("c_ms")
-    speedup = F.try_divide(b.cast("double"), F.nullif(c, F.lit(0)).cast("double"))
-    back = F.try_divide(c.cast("double"), F.nullif(b, F.lit(0)).cast("double"))
+    # A zero duration on either side makes both ratios null (and the status neutral).
+    nonzero = (b != 0) & (c != 0)
+    speedup = F.when(nonzero, F.try_divide(b.cast("double"), c.cast("double")))
+    back = F.when(nonzero, F.try_divide(c.cast("double"), b.cast("double")))
     matched = F.col("b_execution_id").isNotNull() & F.col("c_execution_id").isNotNull()
     status = (F.when(F.col("c_execution_id").isNull(), F.lit("only_baseline"))
               .when(F.col("b_execution_id").isNull(), F.lit("only_candidate"))
