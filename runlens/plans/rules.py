@@ -196,11 +196,10 @@ def aqe_opportunities(spark: SparkSession, source) -> DataFrame:
 def native_coverage(spark: SparkSession, source) -> DataFrame:
     """Share of effective-plan operator nodes that run natively (Transformer nodes)."""
     h = RunHistory.of(spark, source)
-    n = _kept(h).where(~F.col("node_name").isin(*WRAPPERS)
-                       & ~F.col("node_name").startswith("WholeStageCodegen"))
-    agg = n.groupBy(*EXECUTION).agg(
-        F.count(F.lit(1)).alias("n_nodes"),
-        F.count_if(F.col("node_name").contains("Transformer")).alias("n_native"))
+    operator = ~F.col("node_name").isin(*WRAPPERS) & ~F.col("node_name").startswith("WholeStageCodegen")
+    agg = _kept(h).groupBy(*EXECUTION).agg(
+        F.count_if(operator).alias("n_nodes"),
+        F.count_if(operator & F.col("node_name").contains("Transformer")).alias("n_native"))
     return agg.select(*EXECUTION, "n_nodes", "n_native",
                       F.try_divide(F.col("n_native").cast("double"),
                                    F.nullif("n_nodes", F.lit(0)).cast("double")).alias("share"),
