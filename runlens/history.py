@@ -49,7 +49,13 @@ class RunHistory:
         return snapshots.read_table(self.spark, self.root, name)
 
     def table(self, name: str) -> DataFrame:
-        """A captured table with attempt keys normalised and exact repeats removed."""
+        """A captured table with attempt keys normalised and exact repeats removed.
+
+        Tables that can hold repeated rows are de-duplicated once and stored,
+        so the de-duplicating shuffle is not repeated by every query.
+        """
+        if name in snapshots.REPEATS:
+            return self.stored(f"table_{name}", lambda: snapshots.normalise(self.raw(name), name))
         return snapshots.normalise(self.raw(name), name)
 
     def attempts(self) -> DataFrame:

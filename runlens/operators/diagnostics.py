@@ -43,7 +43,7 @@ def stage_duration_quantiles(h: RunHistory) -> DataFrame:
         n = d.groupBy(*STAGE).agg(F.count(F.lit(1)).alias("n_tasks"),
                                   F.max("duration_ms").alias("max_ms"))
         return n.join(q, STAGE, "left")
-    return h.derived("stage_duration_quantiles", build)
+    return h.stored("stage_duration_quantiles", build)
 
 
 def task_skew(spark: SparkSession, source) -> DataFrame:
