@@ -230,3 +230,196 @@ def columnar_transitions(spark: SparkSession, source) -> DataFrame:
     return j.groupBy(*EXECUTION, F.col("node_name").alias("boundary"), "child_name",
                      "parent_name").agg(F.count(F.lit(1)).alias("n"))
 
+
+
+# Reference SQL (DuckDB) stating what the plan rules return.  The effective
+# plan is the final phase when an execution has one, else the initial phase;
+# ``reused`` holds every ReusedExchange node and its descendants; ``paths``
+# numbers nodes in pre-order by the path of (child_pos, node_id) from the root.
+_PLAN_CTE = """
+WITH RECURSIVE n AS (SELECT * REPLACE (coalesce(attempt_id, '') AS attempt_id) FROM plan_nodes),
+fin AS (SELECT DISTINCT app_id, attempt_id, execution_id FROM n WHERE phase = 'final'),
+eff AS (
+  SELECT n.* FROM n LEFT JOIN fin USING (app_id, attempt_id, execution_id)
+  WHERE n.phase = 'final' OR fin.execution_id IS NULL),
+reused(app_id, attempt_id, execution_id, phase, node_id) AS (
+  SELECT app_id, attempt_id, execution_id, phase, node_id FROM n WHERE node_name = 'ReusedExchange'
+  UNION
+  SELECT c.app_id, c.attempt_id, c.execution_id, c.phase, c.node_id
+  FROM n c JOIN reused r ON c.app_id = r.app_id AND c.attempt_id = r.attempt_id
+   AND c.execution_id = r.execution_id AND c.phase = r.phase AND c.parent_id = r.node_id),
+kept AS (
+  SELECT e.* FROM eff e WHERE NOT EXISTS (
+    SELECT 1 FROM reused r WHERE r.app_id = e.app_id AND r.attempt_id = e.attempt_id
+      AND r.execution_id = e.execution_id AND r.phase = e.phase AND r.node_id = e.node_id)),
+paths(app_id, attempt_id, execution_id, phase, node_id, path) AS (
+  SELECT app_id, attempt_id, execution_id, phase, node_id, [0, node_id] FROM eff WHERE parent_id IS NULL
+  UNION ALL
+  SELECT c.app_id, c.attempt_id, c.execution_id, c.phase, c.node_id, list_concat(p.path, [c.child_pos, c.node_id])
+  FROM eff c JOIN paths p ON c.app_id = p.app_id AND c.attempt_id = p.attempt_id
+   AND c.execution_id = p.execution_id AND c.phase = p.phase AND c.parent_id = p.node_id)
+"""
+
+
+def _metric_sql(name: str) -> str:
+    return (f"list_sum(list_transform(list_filter(metrics, lambda m: m.name = '{name}'), lambda m: m.value))")
+
+
+BROADCAST_TOO_LARGE_SQL = _PLAN_CTE + f"""
+SELECT app_id, attempt_id, execution_id, node_id, {_metric_sql('data size')} AS data_size
+FROM kept
+WHERE (starts_with(node_name, 'BroadcastExchange') OR starts_with(node_name, 'ColumnarBroadcastExchange'))
+  AND {_metric_sql('data size')} > 1073741824
+"""
+
+LONG_FILTER_SQL = _PLAN_CTE + """
+SELECT app_id, attempt_id, execution_id, node_id,
+       CAST(length(CASE WHEN strpos(detail, ' ') > 0 THEN substr(detail, strpos(detail, ' ') + 1) ELSE '' END)
+            AS INTEGER) AS condition_length
+FROM kept
+WHERE starts_with(node_name, 'Filter')
+  AND length(CASE WHEN strpos(detail, ' ') > 0 THEN substr(detail, strpos(detail, ' ') + 1) ELSE '' END) > 1000
+"""
+
+SMALL_FILES_READ_SQL = _PLAN_CTE + f"""
+SELECT * FROM (
+  SELECT app_id, attempt_id, execution_id, node_id, node_name,
+         {_metric_sql('number of files read')} AS files, {_metric_sql('size of files read')} AS bytes,
+         {_metric_sql('size of files read')} / {_metric_sql('number of files read')} AS mean_file_bytes
+  FROM kept WHERE starts_with(node_name, 'Scan '))
+WHERE files > 100 AND mean_file_bytes < 3145728
+"""
+
+SMALL_FILES_WRITTEN_SQL = _PLAN_CTE + f"""
+SELECT app_id, attempt_id, execution_id, node_id, files, bytes, bytes / files AS mean_file_bytes,
+       files / nullif(parts, 0) AS files_per_partition,
+       CAST(greatest(1, ceil(bytes / 134217728)) AS BIGINT) AS suggested_files
+FROM (SELECT app_id, attempt_id, execution_id, node_id, {_metric_sql('number of written files')} AS files,
+             {_metric_sql('written output')} AS bytes, {_metric_sql('number of dynamic part')} AS parts
+      FROM kept)
+WHERE files IS NOT NULL AND files > 100 AND bytes / files < 3145728
+"""
+
+NATIVE_COVERAGE_SQL = _PLAN_CTE + """
+SELECT app_id, attempt_id, execution_id, n_nodes, n_native, n_native / nullif(n_nodes, 0) AS share,
+       n_native > 0 AS offloaded
+FROM (
+  SELECT app_id, attempt_id, execution_id,
+         count(*) FILTER (WHERE node_name NOT IN ('AdaptiveSparkPlan', 'InputAdapter', 'AQEShuffleRead')
+                            AND NOT starts_with(node_name, 'WholeStageCodegen')) AS n_nodes,
+         count(*) FILTER (WHERE node_name NOT IN ('AdaptiveSparkPlan', 'InputAdapter', 'AQEShuffleRead')
+                            AND NOT starts_with(node_name, 'WholeStageCodegen')
+                            AND contains(node_name, 'Transformer')) AS n_native
+  FROM kept GROUP BY 1, 2, 3)
+"""
+
+NATIVE_FALLBACKS_SQL = _PLAN_CTE + """
+SELECT k.app_id, k.attempt_id, k.execution_id, k.node_id, k.node_name
+FROM kept k
+WHERE k.node_name IN ('SortMergeJoin', 'HashAggregate', 'Sort')
+  AND EXISTS (SELECT 1 FROM kept o WHERE o.app_id = k.app_id AND o.attempt_id = k.attempt_id
+                AND o.execution_id = k.execution_id AND contains(o.node_name, 'Transformer'))
+"""
+
+COLUMNAR_TRANSITIONS_SQL = _PLAN_CTE + """
+SELECT b.app_id, b.attempt_id, b.execution_id, b.node_name AS boundary,
+       (SELECT min(c.node_name) FROM eff c WHERE c.app_id = b.app_id AND c.attempt_id = b.attempt_id
+          AND c.execution_id = b.execution_id AND c.phase = b.phase AND c.parent_id = b.node_id
+          AND c.child_pos = 0) AS child_name,
+       p.node_name AS parent_name, count(*) AS n
+FROM kept b
+LEFT JOIN eff p ON p.app_id = b.app_id AND p.attempt_id = b.attempt_id AND p.execution_id = b.execution_id
+  AND p.phase = b.phase AND p.node_id = b.parent_id
+WHERE b.node_name IN ('VeloxColumnarToRow', 'RowToVeloxColumnar') OR starts_with(b.node_name, 'ColumnarExchange')
+GROUP BY ALL
+"""
+
+AQE_EFFECTIVENESS_SQL = """
+WITH RECURSIVE n AS (SELECT * REPLACE (coalesce(attempt_id, '') AS attempt_id) FROM plan_nodes),
+reused(app_id, attempt_id, execution_id, phase, node_id) AS (
+  SELECT app_id, attempt_id, execution_id, phase, node_id FROM n WHERE node_name = 'ReusedExchange'
+  UNION
+  SELECT c.app_id, c.attempt_id, c.execution_id, c.phase, c.node_id
+  FROM n c JOIN reused r ON c.app_id = r.app_id AND c.attempt_id = r.attempt_id
+   AND c.execution_id = r.execution_id AND c.phase = r.phase AND c.parent_id = r.node_id),
+k AS (SELECT * FROM n WHERE NOT EXISTS (
+        SELECT 1 FROM reused r WHERE r.app_id = n.app_id AND r.attempt_id = n.attempt_id
+          AND r.execution_id = n.execution_id AND r.phase = n.phase AND r.node_id = n.node_id)),
+c AS (
+  SELECT app_id, attempt_id, execution_id,
+         count(*) FILTER (WHERE phase = 'initial') AS ni, count(*) FILTER (WHERE phase = 'final') AS nf,
+         count(*) FILTER (WHERE phase = 'initial' AND node_name = 'SortMergeJoin') AS initial_smj,
+         count(*) FILTER (WHERE phase = 'final' AND node_name = 'SortMergeJoin') AS final_smj,
+         count(*) FILTER (WHERE phase = 'final' AND node_name = 'BroadcastHashJoin') AS final_bhj,
+         count(*) FILTER (WHERE phase = 'initial' AND node_name IN ('Exchange', 'BroadcastExchange'))
+           AS initial_exchanges,
+         count(*) FILTER (WHERE phase = 'final' AND node_name IN ('Exchange', 'BroadcastExchange'))
+           AS final_exchanges,
+         count(*) FILTER (WHERE phase = 'final' AND node_name = 'AQEShuffleRead') > 0 AS has_shuffle_read
+  FROM k GROUP BY 1, 2, 3)
+SELECT app_id, attempt_id, execution_id, initial_smj, final_smj, final_bhj, initial_exchanges,
+       final_exchanges, greatest(0, initial_smj - final_smj) AS smj_to_bhj,
+       final_exchanges < initial_exchanges AS fewer_exchanges, has_shuffle_read
+FROM c WHERE ni > 0 AND nf > 0
+"""
+
+FULL_SCAN_SQL = _PLAN_CTE + """
+, layouts AS (
+  SELECT table_name, list_filter(k, lambda x, i: list_position(k, x) = i) AS keys
+  FROM (SELECT table_name, list_concat(partition_cols, coalesce(cluster_cols, []), zorder_cols) AS k
+        FROM table_layouts)),
+scans AS (
+  SELECT app_id, attempt_id, execution_id, node_id, string_split(node_name, ' ')[-1] AS table_name,
+         coalesce(metadata['PartitionFilters'], '') || ' ' || coalesce(metadata['PushedFilters'], '') AS f
+  FROM kept WHERE starts_with(node_name, 'Scan ') OR contains(node_name, 'ScanTransformer'))
+SELECT s.app_id, s.attempt_id, s.execution_id, s.node_id, s.table_name, l.keys
+FROM scans s JOIN layouts l USING (table_name)
+WHERE len(l.keys) > 0
+  AND NOT list_bool_or(list_transform(l.keys, lambda k: regexp_matches(s.f, '(^|[^A-Za-z0-9_])\\Q' || k || '\\E#')))
+"""
+
+_JOIN_SIDES = """
+, ordered AS (SELECT e.*, p.path FROM eff e JOIN paths p USING (app_id, attempt_id, execution_id, phase, node_id)),
+joins AS (
+  SELECT o.* FROM ordered o WHERE o.node_name IN ({names}) AND NOT EXISTS (
+    SELECT 1 FROM reused r WHERE r.app_id = o.app_id AND r.attempt_id = o.attempt_id
+      AND r.execution_id = o.execution_id AND r.phase = o.phase AND r.node_id = o.node_id)),
+kids AS (
+  SELECT j.app_id, j.attempt_id, j.execution_id, j.phase, j.node_id AS join_id, j.node_name AS join_name,
+         c.child_pos, c.path
+  FROM joins j JOIN ordered c ON c.app_id = j.app_id AND c.attempt_id = j.attempt_id
+   AND c.execution_id = j.execution_id AND c.phase = j.phase AND c.parent_id = j.node_id
+  WHERE c.child_pos IN (0, 1)),
+sides AS (
+  SELECT k.app_id, k.attempt_id, k.execution_id, k.join_id, k.join_name, k.child_pos,
+         arg_min({metric}, d.path) AS v
+  FROM kids k JOIN ordered d ON d.app_id = k.app_id AND d.attempt_id = k.attempt_id
+   AND d.execution_id = k.execution_id AND d.phase = k.phase AND d.path[1:len(k.path)] = k.path
+  WHERE {metric} IS NOT NULL
+  GROUP BY ALL),
+pairs AS (
+  SELECT app_id, attempt_id, execution_id, join_id, join_name,
+         max(v) FILTER (WHERE child_pos = 0) AS l, max(v) FILTER (WHERE child_pos = 1) AS r
+  FROM sides GROUP BY ALL)
+"""
+
+BROADCAST_CANDIDATES_SQL = _PLAN_CTE + _JOIN_SIDES.format(
+    names="'SortMergeJoin'", metric=_metric_sql("data size").replace("metrics", "d.metrics")) + """
+SELECT app_id, attempt_id, execution_id, join_id AS node_id, least(l, r) AS small_bytes,
+       greatest(l, r) AS large_bytes
+FROM pairs
+WHERE l IS NOT NULL AND r IS NOT NULL AND (
+  least(l, r) < 10485760
+  OR (least(l, r) < 104857600 AND greatest(l, r) > 10737418240)
+  OR (least(l, r) < 1073741824 AND greatest(l, r) > 322122547200)
+  OR (least(l, r) < 5368709120 AND greatest(l, r) > 1099511627776))
+"""
+
+LARGE_CROSS_JOIN_SQL = _PLAN_CTE + _JOIN_SIDES.format(
+    names="'BroadcastNestedLoopJoin', 'CartesianProduct'",
+    metric=_metric_sql("number of output rows").replace("metrics", "d.metrics")) + """
+SELECT app_id, attempt_id, execution_id, join_id AS node_id, join_name AS node_name, l AS left_rows,
+       r AS right_rows, CAST(CAST(l AS HUGEINT) * r AS DECIMAL(38, 0)) AS product
+FROM pairs
+WHERE l IS NOT NULL AND r IS NOT NULL AND CAST(l AS HUGEINT) * r > 10000000000
+"""
