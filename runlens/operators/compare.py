@@ -357,3 +357,112 @@ n AS (SELECT app_id, attempt_id, query, count(*) AS n_runs FROM m GROUP BY ALL)
 SELECT r.app_id, r.attempt_id, r.query, r.execution_id, r.duration_ms, n.n_runs
 FROM r JOIN n USING (app_id, attempt_id, query) WHERE rn = 1
 """
+
+# Shared pieces of the comparison SQL: current attempts, pairs of consecutive
+# completed runs of one name (each an application's latest attempt), and the
+# first successful run of each benchmark query.
+_PAIRS_CTE = """
+WITH c AS (
+  SELECT * REPLACE (coalesce(attempt_id, '') AS attempt_id),
+         row_number() OVER (PARTITION BY app_id, coalesce(attempt_id, '')
+                            ORDER BY fetched_at DESC, last_updated_ms DESC NULLS LAST) AS rn
+  FROM app_attempts),
+a AS (SELECT app_id, attempt_id, trim(app_name) AS app_name, start_ms, completed FROM c WHERE rn = 1),
+l AS (SELECT *, row_number() OVER (PARTITION BY app_id ORDER BY start_ms DESC, attempt_id DESC) AS r FROM a),
+latest AS (SELECT app_id, attempt_id, start_ms, completed, lower(trim(app_name)) AS name_key FROM l WHERE r = 1),
+lagged AS (
+  SELECT lag(app_id) OVER w AS baseline_app, app_id AS candidate_app, name_key AS app_name,
+         lag(start_ms) OVER w AS baseline_start_ms, start_ms AS candidate_start_ms
+  FROM latest WHERE completed WINDOW w AS (PARTITION BY name_key ORDER BY start_ms, app_id)),
+pairs AS (SELECT * FROM lagged WHERE baseline_app IS NOT NULL),
+sides AS (
+  SELECT p.*, lb.attempt_id AS b_attempt, lc.attempt_id AS c_attempt
+  FROM pairs p JOIN latest lb ON lb.app_id = p.baseline_app JOIN latest lc ON lc.app_id = p.candidate_app)
+"""
+
+_SPEEDUPS_CTE = _PAIRS_CTE + """
+, s AS (
+  SELECT app_id, coalesce(attempt_id, '') AS attempt_id, execution_id, status, submit_ms, duration_ms,
+         lower(regexp_extract(description, '(?i)(?:^|[^A-Za-z0-9_])(q[0-9]{1,2}[ab]?)(?:[^A-Za-z0-9_]|$)', 1))
+           AS query
+  FROM sql_runs),
+qr AS (
+  SELECT app_id, attempt_id, query, arg_min(execution_id, (submit_ms, execution_id)) AS execution_id,
+         arg_min(duration_ms, (submit_ms, execution_id)) AS duration_ms
+  FROM s WHERE query <> '' AND status = 'COMPLETED' GROUP BY ALL),
+bq AS (SELECT x.baseline_app, x.candidate_app, q.query, q.execution_id AS b_exec, q.duration_ms AS b_ms
+       FROM sides x JOIN qr q ON q.app_id = x.baseline_app AND q.attempt_id = x.b_attempt),
+cq AS (SELECT x.baseline_app, x.candidate_app, q.query, q.execution_id AS c_exec, q.duration_ms AS c_ms
+       FROM sides x JOIN qr q ON q.app_id = x.candidate_app AND q.attempt_id = x.c_attempt),
+m AS (SELECT * FROM bq FULL OUTER JOIN cq USING (baseline_app, candidate_app, query)),
+sp AS (
+  SELECT baseline_app, candidate_app, query, b_ms AS baseline_ms, c_ms AS candidate_ms,
+         CASE WHEN b_exec IS NOT NULL AND c_exec IS NOT NULL AND b_ms <> 0 AND c_ms <> 0
+              THEN b_ms / c_ms END AS speedup,
+         CASE WHEN b_exec IS NOT NULL AND c_exec IS NOT NULL AND b_ms <> 0 AND c_ms <> 0 AND c_ms / b_ms > 1
+              THEN c_ms / b_ms END AS regression,
+         (c_ms - b_ms) / 1000 AS delta_s,
+         CASE WHEN c_exec IS NULL THEN 'only_baseline' WHEN b_exec IS NULL THEN 'only_candidate'
+              WHEN b_ms <> 0 AND c_ms <> 0 AND b_ms / c_ms > 1.05 THEN 'improved'
+              WHEN b_ms <> 0 AND c_ms <> 0 AND b_ms / c_ms < 0.95 THEN 'regressed' ELSE 'neutral' END AS status
+  FROM m)
+"""
+
+PAIR_RUNS_SQL = _PAIRS_CTE + """
+SELECT baseline_app, candidate_app, app_name, baseline_start_ms, candidate_start_ms FROM pairs
+"""
+
+QUERY_SPEEDUPS_SQL = _SPEEDUPS_CTE + "SELECT * FROM sp"
+
+COMPARISON_TOTALS_SQL = _SPEEDUPS_CTE + """
+SELECT baseline_app, candidate_app,
+       CAST(sum(baseline_ms) FILTER (WHERE baseline_ms IS NOT NULL AND candidate_ms IS NOT NULL) AS BIGINT)
+         AS total_baseline_ms,
+       CAST(sum(candidate_ms) FILTER (WHERE baseline_ms IS NOT NULL AND candidate_ms IS NOT NULL) AS BIGINT)
+         AS total_candidate_ms,
+       sum(baseline_ms) FILTER (WHERE baseline_ms IS NOT NULL AND candidate_ms IS NOT NULL)
+         / nullif(sum(candidate_ms) FILTER (WHERE baseline_ms IS NOT NULL AND candidate_ms IS NOT NULL), 0)
+         AS overall_speedup,
+       exp(avg(ln(speedup)) FILTER (WHERE baseline_ms IS NOT NULL AND candidate_ms IS NOT NULL AND speedup > 0))
+         AS geomean_speedup,
+       count(*) FILTER (WHERE baseline_ms IS NOT NULL AND candidate_ms IS NOT NULL AND status = 'improved')
+         AS n_improved,
+       count(*) FILTER (WHERE baseline_ms IS NOT NULL AND candidate_ms IS NOT NULL AND status = 'neutral')
+         AS n_neutral,
+       count(*) FILTER (WHERE baseline_ms IS NOT NULL AND candidate_ms IS NOT NULL AND status = 'regressed')
+         AS n_regressed,
+       count(*) FILTER (WHERE NOT (baseline_ms IS NOT NULL AND candidate_ms IS NOT NULL)) AS n_unmatched
+FROM sp GROUP BY 1, 2
+"""
+
+TOP_CHANGES_SQL = _SPEEDUPS_CTE + """
+, k AS (
+  SELECT *, CASE WHEN status = 'regressed' THEN 'regression' ELSE 'improvement' END AS kind
+  FROM sp WHERE status IN ('regressed', 'improved')),
+r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY baseline_app, candidate_app, kind
+      ORDER BY CASE WHEN kind = 'regression' THEN -delta_s ELSE delta_s END, query) AS INTEGER) AS rank
+  FROM k)
+SELECT baseline_app, candidate_app, kind, rank, query, delta_s, speedup FROM r WHERE rank <= 3
+"""
+
+CONFIG_DIFF_SQL = _PAIRS_CTE + """
+, p AS (SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, key, value
+        FROM env_properties WHERE scope = 'spark'),
+b AS (SELECT x.baseline_app, x.candidate_app, p.key, p.value AS baseline_value
+      FROM sides x JOIN p ON p.app_id = x.baseline_app AND p.attempt_id = x.b_attempt),
+cc AS (SELECT x.baseline_app, x.candidate_app, p.key, p.value AS candidate_value
+       FROM sides x JOIN p ON p.app_id = x.candidate_app AND p.attempt_id = x.c_attempt),
+j AS (SELECT * FROM b FULL OUTER JOIN cc USING (baseline_app, candidate_app, key))
+SELECT baseline_app, candidate_app, key, baseline_value, candidate_value,
+       CASE WHEN baseline_value IS NULL THEN 'added' WHEN candidate_value IS NULL THEN 'removed'
+            ELSE 'changed' END AS change
+FROM j WHERE baseline_value IS DISTINCT FROM candidate_value
+"""
+
+PERFORMANCE_CONFIG_DIFF_SQL = "SELECT * FROM (" + CONFIG_DIFF_SQL + """) d
+WHERE key IN ('spark.executor.memory', 'spark.executor.cores', 'spark.executor.instances',
+              'spark.sql.shuffle.partitions', 'spark.sql.autoBroadcastJoinThreshold', 'spark.serializer',
+              'spark.plugins')
+   OR starts_with(key, 'spark.sql.adaptive.') OR starts_with(key, 'spark.gluten.')
+"""
