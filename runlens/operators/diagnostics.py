@@ -457,3 +457,78 @@ SELECT s.app_id, s.attempt_id, s.stage_id, s.stage_attempt, p.gc_p50_ms, s.gc_ms
             WHEN s.gc_ms / nullif(s.run_ms, 0) > 0.1 THEN 'concern' ELSE 'ok' END AS severity
 FROM s LEFT JOIN p USING (app_id, attempt_id, stage_id, stage_attempt)
 """
+
+# Bytes of a memory setting: trimmed, suffix k/m/g/t in powers of 1024, a bare number is MiB.
+_MEMORY_BYTES_SQL = """
+CASE WHEN regexp_matches(lower(trim({v})), '^[0-9]+[kmgt]?$') THEN
+  CAST(regexp_extract(lower(trim({v})), '^([0-9]+)', 1) AS DOUBLE) *
+  CASE right(lower(trim({v})), 1) WHEN 'k' THEN 1024 WHEN 'm' THEN 1048576 WHEN 'g' THEN 1073741824
+       WHEN 't' THEN 1099511627776 ELSE 1048576 END END"""
+
+_SETTINGS_CTE = """
+WITH s AS (
+  SELECT app_id, coalesce(attempt_id, '') AS attempt_id,
+         max(CASE WHEN scope = 'spark' AND key = 'spark.executor.memory' THEN trim(value) END) AS mem,
+         max(CASE WHEN scope = 'spark' AND key = 'spark.executor.cores' THEN trim(value) END) AS cores,
+         max(CASE WHEN scope = 'spark' AND key = 'spark.executor.instances' THEN trim(value) END) AS inst,
+         max(CASE WHEN scope = 'spark' AND key = 'spark.sql.shuffle.partitions' THEN trim(value) END) AS parts,
+         max(CASE WHEN scope = 'spark' AND key = 'spark.dynamicAllocation.enabled'
+                  THEN lower(trim(value)) END) AS dyn
+  FROM env_properties GROUP BY 1, 2)
+"""
+
+EXECUTOR_SIZING_SQL = _SETTINGS_CTE + f"""
+, g AS (SELECT app_id, attempt_id, ({_MEMORY_BYTES_SQL.format(v='mem')}) / 1073741824 AS gb,
+               TRY_CAST(cores AS INTEGER) AS c, TRY_CAST(inst AS DOUBLE) AS i
+        FROM s WHERE mem IS NOT NULL AND cores IS NOT NULL)
+SELECT app_id, attempt_id, gb AS executor_memory_gb, c AS executor_cores, gb / nullif(c, 0) AS gb_per_core,
+       CASE WHEN gb / nullif(c, 0) < 4 THEN 'pressure' WHEN gb / nullif(c, 0) > 16 THEN 'waste' ELSE 'ok' END
+         AS verdict,
+       gb * i AS total_memory_gb
+FROM g
+"""
+
+EXECUTOR_MEMORY_SQL = _SETTINGS_CTE + f"""
+, p AS (SELECT app_id, coalesce(attempt_id, '') AS attempt_id,
+               max(CASE WHEN peak_heap_bytes > 0 THEN peak_heap_bytes END) AS peak
+        FROM run_executors WHERE executor_id <> 'driver' GROUP BY 1, 2),
+h AS (SELECT app_id, attempt_id, CAST({_MEMORY_BYTES_SQL.format(v='mem')} AS BIGINT) AS heap FROM s),
+j AS (SELECT p.app_id, p.attempt_id, peak, heap, peak / heap AS use
+      FROM p JOIN h USING (app_id, attempt_id) WHERE peak IS NOT NULL AND heap IS NOT NULL)
+SELECT app_id, attempt_id, peak AS peak_bytes, heap AS heap_bytes, use,
+       CASE WHEN use < 0.7 THEN 'over' WHEN use > 0.95 THEN 'under' ELSE 'ok' END AS verdict,
+       CAST(CASE WHEN use < 0.7 THEN ceil(peak * 1.2) WHEN use > 0.95 THEN ceil(heap * 1.2) END AS BIGINT)
+         AS suggested_bytes
+FROM j
+"""
+
+WASTED_CORES_SQL = _SETTINGS_CTE + """
+, c AS (
+  SELECT *, row_number() OVER (PARTITION BY app_id, coalesce(attempt_id, '')
+                               ORDER BY fetched_at DESC, last_updated_ms DESC NULLS LAST) AS rn
+  FROM app_attempts),
+e AS (SELECT app_id, coalesce(attempt_id, '') AS attempt_id,
+             CASE WHEN end_ms = -1 THEN NULL ELSE end_ms END AS end_ms, last_updated_ms FROM c WHERE rn = 1),
+x AS (
+  SELECT r.app_id, coalesce(r.attempt_id, '') AS attempt_id,
+         CAST(sum(r.total_cores * greatest(0, coalesce(r.remove_ms, e.end_ms, e.last_updated_ms) - r.add_ms))
+              AS BIGINT) AS capacity_ms,
+         CAST(sum(r.total_duration_ms) AS BIGINT) AS task_ms
+  FROM run_executors r LEFT JOIN e ON e.app_id = r.app_id AND e.attempt_id = coalesce(r.attempt_id, '')
+  WHERE r.executor_id <> 'driver' GROUP BY 1, 2)
+SELECT x.app_id, x.attempt_id, capacity_ms, task_ms, 1 - task_ms / nullif(capacity_ms, 0) AS idle_rate,
+       coalesce(1 - task_ms / nullif(capacity_ms, 0) > 0.5, false) AS flagged,
+       coalesce(s.dyn, 'false') AS dynamic_allocation
+FROM x LEFT JOIN s USING (app_id, attempt_id)
+"""
+
+SHUFFLE_PARTITION_SIZING_SQL = _SETTINGS_CTE + """
+SELECT st.app_id, coalesce(st.attempt_id, '') AS attempt_id, stage_id, stage_attempt,
+       shuffle_read_bytes / num_tasks AS bytes_per_partition,
+       CASE WHEN shuffle_read_bytes / num_tasks > 268435456 THEN 'too_few'
+            WHEN shuffle_read_bytes / num_tasks < 16777216 THEN 'too_many' ELSE 'ok' END AS sizing,
+       CAST(greatest(1, ceil(shuffle_read_bytes / 134217728)) AS BIGINT) AS suggested,
+       coalesce(s.parts, '200') AS configured
+FROM run_stages st LEFT JOIN s ON s.app_id = st.app_id AND s.attempt_id = coalesce(st.attempt_id, '')
+WHERE shuffle_read_bytes > 0 AND num_tasks > 0
+"""

@@ -249,3 +249,92 @@ UNION ALL
 SELECT app_id, coalesce(attempt_id, ''), 'tasks', 'TOTAL', CAST(sum(num_tasks) AS BIGINT)
 FROM run_jobs GROUP BY 1, 2
 """
+
+SUMMARY_RESOURCES_SQL = """
+WITH s AS (
+  SELECT app_id, coalesce(attempt_id, '') AS attempt_id,
+         max(CASE WHEN scope = 'spark' AND key = 'spark.driver.memory' THEN trim(value) END) AS driver_memory,
+         max(CASE WHEN scope = 'spark' AND key = 'spark.executor.memory' THEN trim(value) END) AS executor_memory,
+         max(CASE WHEN scope = 'spark' AND key = 'spark.executor.cores' THEN trim(value) END) AS executor_cores,
+         max(CASE WHEN scope = 'spark' AND key = 'spark.executor.instances' THEN trim(value) END)
+           AS executor_instances,
+         max(CASE WHEN scope = 'spark' AND key = 'spark.dynamicAllocation.enabled' THEN trim(value) END) AS dyn,
+         max(CASE WHEN scope = 'spark' AND key = 'spark.sql.shuffle.partitions' THEN trim(value) END) AS parts,
+         max(CASE WHEN scope = 'spark' AND key = 'spark.serializer' THEN trim(value) END) AS ser
+  FROM env_properties GROUP BY 1, 2),
+e AS (
+  SELECT app_id, coalesce(attempt_id, '') AS attempt_id,
+         count(*) FILTER (WHERE executor_id <> 'driver') AS total_executors,
+         count(*) FILTER (WHERE executor_id <> 'driver' AND is_active) AS active_executors
+  FROM run_executors GROUP BY 1, 2),
+k AS (SELECT app_id, attempt_id FROM s UNION SELECT app_id, attempt_id FROM e)
+SELECT k.app_id, k.attempt_id, driver_memory, executor_memory, executor_cores, executor_instances,
+       coalesce(lower(dyn), 'false') AS dynamic_allocation, coalesce(parts, '200') AS shuffle_partitions,
+       coalesce(string_split(ser, '.')[-1], 'JavaSerializer') AS serializer,
+       CAST(coalesce(total_executors, 0) AS INTEGER) AS total_executors,
+       CAST(coalesce(active_executors, 0) AS INTEGER) AS active_executors
+FROM k LEFT JOIN s USING (app_id, attempt_id) LEFT JOIN e USING (app_id, attempt_id)
+"""
+
+APPLICATION_SUMMARY_SQL = """
+WITH c AS (
+  SELECT * REPLACE (coalesce(attempt_id, '') AS attempt_id),
+         row_number() OVER (PARTITION BY app_id, coalesce(attempt_id, '')
+                            ORDER BY fetched_at DESC, last_updated_ms DESC NULLS LAST) AS rn
+  FROM app_attempts),
+a AS (SELECT * FROM c WHERE rn = 1),
+j AS (SELECT app_id, coalesce(attempt_id, '') AS attempt_id, count(*) AS n_jobs,
+             sum(num_completed_tasks) AS completed_tasks, sum(num_tasks) AS total_tasks
+      FROM run_jobs GROUP BY 1, 2),
+st AS (SELECT app_id, coalesce(attempt_id, '') AS attempt_id, count(*) AS n FROM run_stages GROUP BY 1, 2),
+q AS (SELECT app_id, coalesce(attempt_id, '') AS attempt_id, count(*) AS n FROM sql_runs GROUP BY 1, 2),
+e AS (SELECT app_id, coalesce(attempt_id, '') AS attempt_id, count(*) AS n FROM run_executors
+      WHERE executor_id <> 'driver' GROUP BY 1, 2),
+m AS (SELECT app_id, coalesce(attempt_id, '') AS attempt_id, max(value) AS master FROM env_properties
+      WHERE scope = 'spark' AND key = 'spark.master' GROUP BY 1, 2)
+SELECT a.app_id, a.attempt_id, trim(a.app_name) AS app_name, a.spark_user,
+       CASE WHEN a.completed THEN 'COMPLETED' ELSE 'RUNNING' END AS status, a.duration_ms, a.spark_version,
+       m.master, CAST(coalesce(j.n_jobs, 0) AS BIGINT) AS n_jobs, CAST(coalesce(st.n, 0) AS BIGINT) AS n_stages,
+       CAST(coalesce(q.n, 0) AS BIGINT) AS n_sql, CAST(coalesce(j.completed_tasks, 0) AS BIGINT) AS completed_tasks,
+       CAST(coalesce(j.total_tasks, 0) AS BIGINT) AS total_tasks, CAST(coalesce(e.n, 0) AS BIGINT) AS n_executors
+FROM a LEFT JOIN m USING (app_id, attempt_id) LEFT JOIN j USING (app_id, attempt_id)
+LEFT JOIN st USING (app_id, attempt_id) LEFT JOIN q USING (app_id, attempt_id) LEFT JOIN e USING (app_id, attempt_id)
+"""
+
+TASK_QUANTILES_SQL = """
+WITH t AS (
+  SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, task_id, stage_id, stage_attempt,
+         finish_ms - launch_ms AS duration, metrics.run_ms AS run_ms, metrics.gc_ms AS gc_ms,
+         greatest(0, finish_ms - launch_ms - metrics.run_ms - metrics.deserialize_ms
+                     - metrics.result_serialize_ms - getting_result_ms) AS scheduler_delay,
+         metrics.deserialize_ms AS deserialize_ms, metrics.result_bytes AS result_bytes,
+         metrics.peak_memory_bytes AS peak_memory_bytes, metrics.memory_spill_bytes AS memory_spill_bytes,
+         metrics.disk_spill_bytes AS disk_spill_bytes, metrics.input_bytes AS input_bytes,
+         metrics.input_records AS input_records, metrics.output_bytes AS output_bytes,
+         metrics.output_records AS output_records,
+         metrics.shuffle_local_bytes + metrics.shuffle_remote_bytes AS shuffle_read_bytes,
+         metrics.shuffle_records_read AS shuffle_read_records, metrics.shuffle_write_bytes AS shuffle_write_bytes,
+         metrics.shuffle_records_written AS shuffle_write_records
+  FROM task_attempts WHERE status = 'SUCCESS'),
+u AS (
+  UNPIVOT t ON duration, run_ms, gc_ms, scheduler_delay, deserialize_ms, result_bytes, peak_memory_bytes,
+     memory_spill_bytes, disk_spill_bytes, input_bytes, input_records, output_bytes, output_records,
+     shuffle_read_bytes, shuffle_read_records, shuffle_write_bytes, shuffle_write_records
+  INTO NAME metric VALUE value),
+r AS (
+  SELECT app_id, attempt_id, stage_id, stage_attempt, metric, CAST(value AS DOUBLE) AS value,
+         row_number() OVER (PARTITION BY app_id, attempt_id, stage_id, stage_attempt, metric ORDER BY value) - 1 AS i,
+         count(*) OVER (PARTITION BY app_id, attempt_id, stage_id, stage_attempt, metric) AS n
+  FROM u),
+qs AS (SELECT unnest([0.05, 0.25, 0.5, 0.75, 0.95]) AS quantile),
+q AS (
+  SELECT r.app_id, r.attempt_id, r.stage_id, r.stage_attempt, r.metric, qs.quantile, r.value,
+         regexp_extract(r.metric, '^(input|output|shuffle_read|shuffle_write)_(bytes|records)$', 1) AS grp
+  FROM r JOIN qs ON r.i = least(floor(qs.quantile * r.n), r.n - 1)),
+shown AS (
+  SELECT DISTINCT app_id, attempt_id, stage_id, stage_attempt, grp FROM q
+  WHERE grp <> '' AND ends_with(metric, '_bytes') AND value > 0)
+SELECT q.app_id, q.attempt_id, q.stage_id, q.stage_attempt, q.metric, q.quantile, q.value
+FROM q LEFT JOIN shown USING (app_id, attempt_id, stage_id, stage_attempt, grp)
+WHERE q.grp = '' OR shown.grp IS NOT NULL
+"""
