@@ -108,3 +108,37 @@ SELECT e.app_id, e.attempt_id, e.execution_id, e.job_id, j.status, j.submit_ms,
 FROM e JOIN run_jobs j ON j.app_id = e.app_id AND coalesce(j.attempt_id, '') = e.attempt_id
                       AND j.job_id = e.job_id
 """
+
+LINK_COVERAGE_SQL = """
+WITH refs AS (
+  SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, 'sql_jobs' AS link, execution_id AS owner_id,
+         unnest(list_concat(coalesce(success_job_ids, []), coalesce(failed_job_ids, []),
+                            coalesce(running_job_ids, []))) AS ref_id
+  FROM sql_runs
+  UNION ALL
+  SELECT DISTINCT app_id, coalesce(attempt_id, ''), 'job_stages', job_id, unnest(stage_ids) FROM run_jobs),
+owners AS (
+  SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, 'sql_jobs' AS link, execution_id AS owner_id
+  FROM sql_runs
+  UNION ALL
+  SELECT DISTINCT app_id, coalesce(attempt_id, ''), 'job_stages', job_id FROM run_jobs),
+have AS (
+  SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, 'sql_jobs' AS link, job_id AS ref_id FROM run_jobs
+  UNION ALL
+  SELECT DISTINCT app_id, coalesce(attempt_id, ''), 'job_stages', stage_id FROM run_stages),
+j AS (
+  SELECT o.app_id, o.attempt_id, o.link, o.owner_id, r.ref_id, h.ref_id IS NOT NULL AS found
+  FROM owners o LEFT JOIN refs r USING (app_id, attempt_id, link, owner_id)
+  LEFT JOIN have h ON h.app_id = r.app_id AND h.attempt_id = r.attempt_id AND h.link = r.link
+    AND h.ref_id = r.ref_id),
+g AS (
+  SELECT app_id, attempt_id, link, owner_id, CAST(count(DISTINCT ref_id) AS INTEGER) AS referenced,
+         CAST(count(DISTINCT ref_id) FILTER (WHERE found) AS INTEGER) AS found,
+         list_sort(list_distinct(list(ref_id) FILTER (WHERE NOT found AND ref_id IS NOT NULL))) AS missing_ids
+  FROM j GROUP BY ALL)
+SELECT app_id, attempt_id, link, owner_id, referenced, found,
+       CASE WHEN referenced = 0 THEN 'none_referenced' WHEN found = 0 THEN 'none_found'
+            WHEN found < referenced THEN 'partial' ELSE 'complete' END AS state,
+       coalesce(missing_ids, []) AS missing_ids
+FROM g
+"""

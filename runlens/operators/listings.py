@@ -344,3 +344,66 @@ SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, scope, key,
             THEN '*********(redacted)' ELSE value END AS value
 FROM env_properties
 """
+
+LIST_APPLICATIONS_SQL = _ATTEMPTS_CTE + """
+SELECT app_id, app_name, CASE WHEN completed THEN 'COMPLETED' ELSE 'RUNNING' END AS status, start_ms, end_ms,
+       duration_ms, spark_user, CAST(n_attempts AS INTEGER) AS n_attempts
+FROM l WHERE latest_rank = 1
+"""
+
+LIST_TASKS_SQL = """
+WITH t AS (SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, stage_id, stage_attempt, task_id,
+                  task_index, status, executor_id, host, metrics.run_ms AS run_ms FROM task_attempts),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY app_id, attempt_id, stage_id, stage_attempt
+                                        ORDER BY run_ms DESC NULLS LAST, task_id) AS INTEGER) AS rank FROM t)
+SELECT app_id, attempt_id, stage_id, stage_attempt, rank, task_id, task_index, status, executor_id, host, run_ms
+FROM r WHERE rank <= 20
+"""
+
+DISPLAY_STAGES_SQL = """
+WITH s AS (SELECT *, complete_ms - submit_ms AS d FROM run_stages)
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, stage_id, stage_attempt, substr(name, 1, 35) AS name,
+       CASE WHEN submit_ms IS NULL OR submit_ms = 0 THEN 'N/A'
+            ELSE strftime(make_timestamp(submit_ms * 1000), '%Y-%m-%d %H:%M:%S') || ' UTC' END AS submitted,
+       CASE WHEN d IS NULL OR d < 0 THEN 'N/A'
+            WHEN d < 1000 THEN CAST(d AS VARCHAR) || 'ms'
+            WHEN d < 60000 THEN CAST((d * 20 + 1000) // 2000 // 10 AS VARCHAR) || '.'
+                                || CAST((d * 20 + 1000) // 2000 % 10 AS VARCHAR) || 's'
+            WHEN d < 3600000 THEN CAST(d // 60000 AS VARCHAR) || 'm ' || CAST(d % 60000 // 1000 AS VARCHAR) || 's'
+            ELSE CAST(d // 3600000 AS VARCHAR) || 'h ' || CAST(d % 3600000 // 60000 AS VARCHAR) || 'm' END
+         AS duration,
+       {input} AS input, {shuffle} AS shuffle_read,
+       CAST(num_complete_tasks AS VARCHAR) || '/' || CAST(num_tasks AS VARCHAR) AS progress
+FROM s
+"""
+
+
+def _size_sql(col: str) -> str:
+    one = ("CAST(({c} * 20 + {u}) // {w} // 10 AS VARCHAR) || '.' || "
+           "CAST(({c} * 20 + {u}) // {w} % 10 AS VARCHAR)")
+    two = ("CAST(({c} * 200 + {u}) // {w} // 100 AS VARCHAR) || '.' || "
+           "lpad(CAST(({c} * 200 + {u}) // {w} % 100 AS VARCHAR), 2, '0')")
+    return (f"CASE WHEN {col} IS NULL OR {col} < 0 THEN 'N/A' "
+            f"WHEN {col} < 1024 THEN CAST({col} AS VARCHAR) || ' B' "
+            f"WHEN {col} < 1048576 THEN {one.format(c=col, u=1024, w=2048)} || ' KB' "
+            f"WHEN {col} < 1073741824 THEN {one.format(c=col, u=1048576, w=2097152)} || ' MB' "
+            f"ELSE {two.format(c=col, u=1073741824, w=2147483648)} || ' GB' END")
+
+
+DISPLAY_STAGES_SQL = DISPLAY_STAGES_SQL.replace("{input}", _size_sql("CAST(input_bytes AS HUGEINT)")).replace(
+    "{shuffle}", _size_sql("CAST(shuffle_read_bytes AS HUGEINT)"))
+
+STAGE_DETAIL_SQL = """
+WITH t AS (SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, stage_id, stage_attempt, task_id,
+                  status, executor_id,
+                  CASE WHEN status <> 'RUNNING' AND finish_ms - launch_ms >= 0 THEN finish_ms - launch_ms END AS d
+           FROM task_attempts),
+n AS (SELECT app_id, attempt_id, stage_id, stage_attempt,
+             list({'task_id': task_id, 'status': status, 'executor_id': executor_id, 'duration_ms': d}
+                  ORDER BY task_id) AS tasks
+      FROM t GROUP BY ALL)
+SELECT s.app_id, coalesce(s.attempt_id, '') AS attempt_id, s.stage_id, s.stage_attempt, s.status,
+       s.executor_run_ms, s.jvm_gc_ms, s.memory_spill_bytes, s.disk_spill_bytes, coalesce(n.tasks, []) AS tasks
+FROM run_stages s LEFT JOIN n ON n.app_id = s.app_id AND n.attempt_id = coalesce(s.attempt_id, '')
+  AND n.stage_id = s.stage_id AND n.stage_attempt = s.stage_attempt
+"""
