@@ -468,3 +468,244 @@ def build_processes(spark: SparkSession, source) -> DataFrame:
         F.concat_ws(":", F.col("i.Host"), F.col("i.Port").cast("string")).alias("host_port"),
         F.col("i.`Total Cores`").alias("total_cores"),
         F.array_sort(F.map_keys("i.`Log Urls`")).alias("log_names"), F.lit(True).alias("is_active"))
+
+
+# Reference SQL (DuckDB) for the builders, over the events of the ingest SQL.
+# ``o`` is an event's position in its attempt's logs; the last event wins.
+def _events_sql(body: str) -> str:
+    from runlens.sources.eventlogs import EVENTS_CTE
+    return EVENTS_CTE + ", e AS (SELECT *, (file_index, line_no, log_path) AS o FROM ev)\n" + body
+
+
+BUILD_ATTEMPTS_SQL = _events_sql("""
+, s AS (SELECT app_id, attempt_id, arg_max({'n': json_extract_string(json, '$."App Name"'),
+                                            'u': json_extract_string(json, '$.User'),
+                                            't': CAST(json_extract(json, '$.Timestamp') AS BIGINT)}, o) AS v
+        FROM e WHERE event = 'SparkListenerApplicationStart' GROUP BY 1, 2),
+ver AS (SELECT app_id, attempt_id, arg_max_null(json_extract_string(json, '$."Spark Version"'), o) AS spark_version
+        FROM e WHERE event = 'SparkListenerLogStart' GROUP BY 1, 2),
+en AS (SELECT app_id, attempt_id, arg_max_null(CAST(json_extract(json, '$.Timestamp') AS BIGINT), o) AS end_ms
+       FROM e WHERE event = 'SparkListenerApplicationEnd' GROUP BY 1, 2)
+SELECT s.app_id, s.attempt_id, s.v.n AS app_name, s.v.u AS spark_user, ver.spark_version, s.v.t AS start_ms,
+       en.end_ms, en.end_ms - s.v.t AS duration_ms, en.end_ms IS NOT NULL AS completed
+FROM s LEFT JOIN ver ON ver.app_id = s.app_id AND ver.attempt_id = s.attempt_id
+LEFT JOIN en ON en.app_id = s.app_id AND en.attempt_id = s.attempt_id
+""")
+
+_JOBS_BODY = """
+, js AS (SELECT app_id, attempt_id, CAST(json_extract(json, '$."Job ID"') AS INTEGER) AS job_id,
+                arg_max({'submit': CAST(json_extract(json, '$."Submission Time"') AS BIGINT),
+                         'ids': list_sort(CAST(json_extract(json, '$."Stage IDs"') AS INTEGER[])),
+                         'ex': TRY_CAST(json_extract_string(json, '$.Properties."spark.sql.execution.id"') AS BIGINT)},
+                        o) AS s
+         FROM e WHERE event = 'SparkListenerJobStart' GROUP BY ALL),
+je AS (SELECT app_id, attempt_id, CAST(json_extract(json, '$."Job ID"') AS INTEGER) AS job_id,
+              arg_max({'c': CAST(json_extract(json, '$."Completion Time"') AS BIGINT),
+                       'r': json_extract_string(json, '$."Job Result".Result')}, o) AS x
+       FROM e WHERE event = 'SparkListenerJobEnd' GROUP BY ALL),
+ae AS (SELECT DISTINCT app_id, attempt_id, true AS ended FROM e WHERE event = 'SparkListenerApplicationEnd'),
+jobs AS (
+  SELECT js.app_id, js.attempt_id, js.job_id,
+         CASE WHEN je.x IS NULL THEN CASE WHEN ae.ended THEN 'UNKNOWN' ELSE 'RUNNING' END
+              WHEN je.x.r = 'JobSucceeded' THEN 'SUCCEEDED' ELSE 'FAILED' END AS status,
+         js.s.submit AS submit_ms, je.x.c AS complete_ms, js.s.ids AS stage_ids,
+         CAST(len(js.s.ids) AS INTEGER) AS num_stages, js.s.ex AS execution_id
+  FROM js LEFT JOIN je ON je.app_id = js.app_id AND je.attempt_id = js.attempt_id AND je.job_id = js.job_id
+  LEFT JOIN ae ON ae.app_id = js.app_id AND ae.attempt_id = js.attempt_id)
+"""
+
+BUILD_JOBS_SQL = _events_sql(_JOBS_BODY + "SELECT * FROM jobs")
+
+_TASKS_BODY = """
+, t0 AS (
+  SELECT app_id, attempt_id, CAST(json_extract(json, '$."Task Info"."Task ID"') AS BIGINT) AS task_id,
+         arg_max({'stage_id': CAST(json_extract(json, '$."Stage ID"') AS INTEGER),
+                  'stage_attempt': CAST(json_extract(json, '$."Stage Attempt ID"') AS INTEGER),
+                  'idx': CAST(json_extract(json, '$."Task Info".Index') AS INTEGER),
+                  'att': CAST(json_extract(json, '$."Task Info".Attempt') AS INTEGER),
+                  'ended': event = 'SparkListenerTaskEnd',
+                  'reason': json_extract_string(json, '$."Task End Reason".Reason'),
+                  'executor_id': json_extract_string(json, '$."Task Info"."Executor ID"'),
+                  'host': json_extract_string(json, '$."Task Info".Host'),
+                  'speculative': CAST(json_extract(json, '$."Task Info".Speculative') AS BOOLEAN),
+                  'launch': CAST(json_extract(json, '$."Task Info"."Launch Time"') AS BIGINT),
+                  'finish': CAST(json_extract(json, '$."Task Info"."Finish Time"') AS BIGINT),
+                  'getting': CAST(json_extract(json, '$."Task Info"."Getting Result Time"') AS BIGINT),
+                  'heap': CAST(json_extract(json, '$."Task Executor Metrics".JVMHeapMemory') AS BIGINT),
+                  'run': CAST(json_extract(json, '$."Task Metrics"."Executor Run Time"') AS BIGINT),
+                  'deser': CAST(json_extract(json, '$."Task Metrics"."Executor Deserialize Time"') AS BIGINT),
+                  'ser': CAST(json_extract(json, '$."Task Metrics"."Result Serialization Time"') AS BIGINT),
+                  'gc': CAST(json_extract(json, '$."Task Metrics"."JVM GC Time"') AS BIGINT),
+                  'wait': CAST(json_extract(json, '$."Task Metrics"."Shuffle Read Metrics"."Fetch Wait Time"') AS BIGINT),
+                  'input': CAST(json_extract(json, '$."Task Metrics"."Input Metrics"."Bytes Read"') AS BIGINT),
+                  'output': CAST(json_extract(json, '$."Task Metrics"."Output Metrics"."Bytes Written"') AS BIGINT),
+                  'local': CAST(json_extract(json, '$."Task Metrics"."Shuffle Read Metrics"."Local Bytes Read"') AS BIGINT),
+                  'remote': CAST(json_extract(json, '$."Task Metrics"."Shuffle Read Metrics"."Remote Bytes Read"') AS BIGINT),
+                  'sw': CAST(json_extract(json, '$."Task Metrics"."Shuffle Write Metrics"."Shuffle Bytes Written"') AS BIGINT),
+                  'ms': CAST(json_extract(json, '$."Task Metrics"."Memory Bytes Spilled"') AS BIGINT),
+                  'ds': CAST(json_extract(json, '$."Task Metrics"."Disk Bytes Spilled"') AS BIGINT)},
+                 (event = 'SparkListenerTaskEnd', file_index, line_no, log_path)) AS r
+  FROM e WHERE event IN ('SparkListenerTaskStart', 'SparkListenerTaskEnd') GROUP BY ALL),
+t1 AS (SELECT app_id, attempt_id, task_id, UNNEST(r) FROM t0),
+tasks AS (
+  SELECT app_id, attempt_id, task_id, stage_id, stage_attempt, idx AS task_index, att AS task_attempt,
+         CASE WHEN NOT ended THEN 'RUNNING' WHEN reason = 'Success' THEN 'SUCCESS'
+              WHEN reason = 'TaskKilled' THEN 'KILLED' ELSE 'FAILED' END AS status,
+         executor_id, host, speculative, launch AS launch_ms,
+         CASE WHEN ended THEN finish - launch END AS duration_ms,
+         CASE WHEN ended THEN run END AS run_ms, CASE WHEN ended THEN gc END AS gc_ms,
+         CASE WHEN ended THEN greatest(0, finish - launch - run - deser - ser - getting) END AS scheduler_delay_ms,
+         CASE WHEN ended THEN wait END AS fetch_wait_ms, CASE WHEN ended THEN input END AS input_bytes,
+         CASE WHEN ended THEN local + remote END AS shuffle_read_bytes,
+         CASE WHEN ended THEN sw END AS shuffle_write_bytes, CASE WHEN ended THEN ms END AS memory_spill_bytes,
+         CASE WHEN ended THEN ds END AS disk_spill_bytes,
+         CASE WHEN ended AND heap <> 0 THEN heap END AS heap_bytes, output
+  FROM t1)
+"""
+
+BUILD_TASKS_SQL = _events_sql(_TASKS_BODY + """
+SELECT * EXCLUDE (output) FROM tasks
+""")
+
+BUILD_STAGES_SQL = _events_sql(_TASKS_BODY + """
+, ss AS (
+  SELECT app_id, attempt_id, CAST(json_extract(json, '$."Stage Info"."Stage ID"') AS INTEGER) AS stage_id,
+         CAST(json_extract(json, '$."Stage Info"."Stage Attempt ID"') AS INTEGER) AS stage_attempt,
+         CASE WHEN event = 'SparkListenerStageCompleted' THEN 'completed' ELSE 'submitted' END AS kind,
+         CAST(json_extract(json, '$."Stage Info"."Submission Time"') AS BIGINT) AS submit_ms,
+         CAST(json_extract(json, '$."Stage Info"."Completion Time"') AS BIGINT) AS complete_ms,
+         json_extract_string(json, '$."Stage Info"."Failure Reason"') AS failure_reason, false AS declared_ended, o
+  FROM e WHERE event IN ('SparkListenerStageSubmitted', 'SparkListenerStageCompleted')),
+ended AS (SELECT DISTINCT app_id, attempt_id, CAST(json_extract(json, '$."Job ID"') AS INTEGER) AS job_id
+          FROM e WHERE event = 'SparkListenerJobEnd'),
+dj AS (SELECT app_id, attempt_id, CAST(json_extract(json, '$."Job ID"') AS INTEGER) AS job_id, o,
+              UNNEST(json_transform(json_extract(json, '$."Stage Infos"'),
+                                    '[{"Stage ID": "INTEGER", "Stage Attempt ID": "INTEGER"}]')) AS si
+       FROM e WHERE event = 'SparkListenerJobStart'),
+decl AS (
+  SELECT dj.app_id, dj.attempt_id, dj.si."Stage ID" AS stage_id, dj.si."Stage Attempt ID" AS stage_attempt,
+         'declared' AS kind, NULL::BIGINT AS submit_ms, NULL::BIGINT AS complete_ms, NULL::VARCHAR AS failure_reason,
+         ended.job_id IS NOT NULL AS declared_ended, dj.o
+  FROM dj LEFT JOIN ended ON ended.app_id = dj.app_id AND ended.attempt_id = dj.attempt_id
+    AND ended.job_id = dj.job_id),
+rows AS (SELECT * FROM ss UNION ALL SELECT * FROM decl),
+g AS (
+  SELECT app_id, attempt_id, stage_id, stage_attempt,
+         count(*) FILTER (WHERE kind = 'completed') AS nc, count(*) FILTER (WHERE kind = 'submitted') AS ns,
+         count(*) FILTER (WHERE declared_ended) AS nd,
+         arg_max_null(failure_reason, o) FILTER (WHERE kind = 'completed') AS fail,
+         arg_max(submit_ms, o) FILTER (WHERE submit_ms IS NOT NULL) AS submit_ms,
+         arg_max(complete_ms, o) FILTER (WHERE kind = 'completed' AND complete_ms IS NOT NULL) AS complete_ms
+  FROM rows GROUP BY ALL),
+ts AS (
+  SELECT app_id, attempt_id, stage_id, stage_attempt,
+         count(*) FILTER (WHERE status = 'SUCCESS') AS c, count(*) FILTER (WHERE status = 'FAILED') AS fl,
+         count(*) FILTER (WHERE status = 'KILLED') AS k, sum(run_ms) AS run, sum(gc_ms) AS gc,
+         sum(input_bytes) AS inp, sum(shuffle_read_bytes) AS sr, sum(shuffle_write_bytes) AS sw,
+         sum(memory_spill_bytes) AS ms, sum(disk_spill_bytes) AS ds
+  FROM tasks GROUP BY ALL)
+SELECT g.app_id, g.attempt_id, g.stage_id, g.stage_attempt,
+       CASE WHEN nc > 0 THEN CASE WHEN fail IS NOT NULL THEN 'FAILED' ELSE 'COMPLETE' END
+            WHEN ns > 0 THEN 'ACTIVE' WHEN nd > 0 THEN 'SKIPPED' ELSE 'PENDING' END AS status,
+       g.submit_ms, g.complete_ms, CAST(coalesce(c, 0) AS INTEGER) AS num_complete_tasks,
+       CAST(coalesce(fl, 0) AS INTEGER) AS num_failed_tasks, CAST(coalesce(k, 0) AS INTEGER) AS num_killed_tasks,
+       CAST(coalesce(run, 0) AS BIGINT) AS executor_run_ms, CAST(coalesce(gc, 0) AS BIGINT) AS jvm_gc_ms,
+       CAST(coalesce(inp, 0) AS BIGINT) AS input_bytes, CAST(coalesce(sr, 0) AS BIGINT) AS shuffle_read_bytes,
+       CAST(coalesce(sw, 0) AS BIGINT) AS shuffle_write_bytes, CAST(coalesce(ms, 0) AS BIGINT) AS memory_spill_bytes,
+       CAST(coalesce(ds, 0) AS BIGINT) AS disk_spill_bytes
+FROM g LEFT JOIN ts ON ts.app_id = g.app_id AND ts.attempt_id = g.attempt_id AND ts.stage_id = g.stage_id
+  AND ts.stage_attempt = g.stage_attempt
+""")
+
+BUILD_EXECUTORS_SQL = _events_sql(_TASKS_BODY + """
+, ad AS (SELECT app_id, attempt_id, json_extract_string(json, '$."Executor ID"') AS executor_id,
+                arg_max({'host': json_extract_string(json, '$."Executor Info".Host'),
+                         'cores': CAST(json_extract(json, '$."Executor Info"."Total Cores"') AS INTEGER),
+                         'add': CAST(json_extract(json, '$.Timestamp') AS BIGINT)}, o) AS a
+         FROM e WHERE event = 'SparkListenerExecutorAdded' GROUP BY ALL),
+rm AS (SELECT app_id, attempt_id, json_extract_string(json, '$."Executor ID"') AS executor_id,
+              arg_max({'t': CAST(json_extract(json, '$.Timestamp') AS BIGINT)}, o) AS r
+       FROM e WHERE event = 'SparkListenerExecutorRemoved' GROUP BY ALL),
+tk AS (SELECT app_id, attempt_id, executor_id, count(*) FILTER (WHERE status = 'SUCCESS') AS c,
+              count(*) FILTER (WHERE status = 'FAILED') AS fl, count(*) AS n, sum(duration_ms) AS d,
+              sum(gc_ms) AS gc, max(heap_bytes) AS heap
+       FROM tasks WHERE status <> 'RUNNING' GROUP BY ALL)
+SELECT ad.app_id, ad.attempt_id, ad.executor_id, ad.a.host AS host, ad.a.cores AS total_cores, ad.a.add AS add_ms,
+       rm.r.t AS remove_ms, rm.r IS NULL AS is_active, CAST(coalesce(tk.c, 0) AS INTEGER) AS completed_tasks,
+       CAST(coalesce(tk.fl, 0) AS INTEGER) AS failed_tasks, CAST(coalesce(tk.n, 0) AS INTEGER) AS total_tasks,
+       CAST(coalesce(tk.d, 0) AS BIGINT) AS total_duration_ms, CAST(coalesce(tk.gc, 0) AS BIGINT) AS total_gc_ms,
+       tk.heap AS peak_heap_bytes
+FROM ad LEFT JOIN rm ON rm.app_id = ad.app_id AND rm.attempt_id = ad.attempt_id AND rm.executor_id = ad.executor_id
+LEFT JOIN tk ON tk.app_id = ad.app_id AND tk.attempt_id = ad.attempt_id AND tk.executor_id = ad.executor_id
+""")
+
+BUILD_SQL_EXECUTIONS_SQL = _events_sql(_JOBS_BODY + """
+, sx AS (SELECT app_id, attempt_id, CAST(json_extract(json, '$.executionId') AS BIGINT) AS execution_id,
+                arg_max({'t': CAST(json_extract(json, '$.time') AS BIGINT),
+                         'd': json_extract_string(json, '$.description'),
+                         'p': json_extract_string(json, '$.physicalPlanDescription')}, o) AS s
+         FROM e WHERE event IN ('org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart',
+                                'SparkListenerSQLExecutionStart') GROUP BY ALL),
+ux AS (SELECT app_id, attempt_id, CAST(json_extract(json, '$.executionId') AS BIGINT) AS execution_id,
+              arg_max_null(json_extract_string(json, '$.physicalPlanDescription'), o) AS fp
+       FROM e WHERE event IN ('org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate',
+                              'SparkListenerSQLAdaptiveExecutionUpdate') GROUP BY ALL),
+nx AS (SELECT app_id, attempt_id, CAST(json_extract(json, '$.executionId') AS BIGINT) AS execution_id,
+              arg_max({'t': CAST(json_extract(json, '$.time') AS BIGINT),
+                       'err': json_extract_string(json, '$.errorMessage')}, o) AS x
+       FROM e WHERE event IN ('org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionEnd',
+                              'SparkListenerSQLExecutionEnd') GROUP BY ALL),
+lk AS (SELECT app_id, attempt_id, execution_id,
+              list_sort(list_distinct(list(job_id) FILTER (WHERE status = 'SUCCEEDED'))) AS s_ids,
+              list_sort(list_distinct(list(job_id) FILTER (WHERE status = 'FAILED'))) AS f_ids,
+              list_sort(list_distinct(list(job_id) FILTER (WHERE status = 'RUNNING'))) AS r_ids
+       FROM jobs WHERE execution_id IS NOT NULL GROUP BY ALL)
+SELECT sx.app_id, sx.attempt_id, sx.execution_id,
+       CASE WHEN nx.x IS NULL THEN 'RUNNING' WHEN coalesce(nx.x.err, '') <> '' THEN 'FAILED'
+            WHEN coalesce(len(lk.f_ids), 0) > 0 THEN 'FAILED' ELSE 'COMPLETED' END AS status,
+       sx.s.d AS description, sx.s.t AS submit_ms, nx.x.t - sx.s.t AS duration_ms, nx.x.err AS error_message,
+       coalesce(ux.fp, sx.s.p) AS plan_description, coalesce(lk.s_ids, []) AS success_job_ids,
+       coalesce(lk.f_ids, []) AS failed_job_ids, coalesce(lk.r_ids, []) AS running_job_ids
+FROM sx
+LEFT JOIN ux ON ux.app_id = sx.app_id AND ux.attempt_id = sx.attempt_id AND ux.execution_id = sx.execution_id
+LEFT JOIN nx ON nx.app_id = sx.app_id AND nx.attempt_id = sx.attempt_id AND nx.execution_id = sx.execution_id
+LEFT JOIN lk ON lk.app_id = sx.app_id AND lk.attempt_id = sx.attempt_id AND lk.execution_id = sx.execution_id
+""")
+
+BUILD_PROPERTIES_SQL = _events_sql("""
+, env AS (SELECT app_id, attempt_id, arg_max(json, o) AS j FROM e
+          WHERE event = 'SparkListenerEnvironmentUpdate' GROUP BY ALL),
+sc AS (SELECT * FROM (VALUES ('runtime', 'JVM Information'), ('spark', 'Spark Properties'),
+                             ('hadoop', 'Hadoop Properties'), ('system', 'System Properties'),
+                             ('metrics', 'Metrics Properties'), ('classpath', 'Classpath Entries')) v(scope, field)),
+m AS (SELECT env.app_id, env.attempt_id, sc.scope,
+             CAST(json_extract(env.j, '$."' || sc.field || '"') AS MAP(VARCHAR, VARCHAR)) AS kv
+      FROM env CROSS JOIN sc)
+SELECT app_id, attempt_id, scope, unnest(map_keys(kv)) AS key, unnest(map_values(kv)) AS value FROM m
+""")
+
+BUILD_RDDS_SQL = _events_sql("""
+, b AS (SELECT app_id, attempt_id, json_extract_string(json, '$."Block Updated Info"."Block ID"') AS block,
+               json_extract_string(json, '$."Block Updated Info"."Block Manager ID"."Executor ID"') AS executor_id,
+               CAST(json_extract(json, '$."Block Updated Info"."Memory Size"') AS BIGINT) AS mem,
+               CAST(json_extract(json, '$."Block Updated Info"."Disk Size"') AS BIGINT) AS disk, o
+        FROM e WHERE event = 'SparkListenerBlockUpdated'),
+l AS (SELECT app_id, attempt_id, block, executor_id, arg_max({'mem': mem, 'disk': disk}, o) AS u
+      FROM b WHERE regexp_matches(block, '^rdd_[0-9]+_[0-9]+$') GROUP BY ALL),
+c AS (SELECT * FROM l WHERE coalesce(u.mem, 0) > 0 OR coalesce(u.disk, 0) > 0)
+SELECT app_id, attempt_id, CAST(string_split(block, '_')[2] AS INTEGER) AS rdd_id,
+       CAST(count(DISTINCT string_split(block, '_')[3]) AS INTEGER) AS num_cached_partitions,
+       CAST(sum(u.mem) AS BIGINT) AS memory_used, CAST(sum(u.disk) AS BIGINT) AS disk_used
+FROM c GROUP BY ALL
+""")
+
+BUILD_PROCESSES_SQL = _events_sql("""
+, p AS (SELECT app_id, attempt_id, json_extract_string(json, '$."Process Id"') AS process_id,
+               arg_max(json_extract(json, '$.Info'), o) AS i
+        FROM e WHERE event = 'SparkListenerMiscellaneousProcessAdded' GROUP BY ALL)
+SELECT app_id, attempt_id, process_id,
+       concat_ws(':', json_extract_string(i, '$.Host'), json_extract_string(i, '$.Port')) AS host_port,
+       CAST(json_extract(i, '$."Total Cores"') AS INTEGER) AS total_cores,
+       list_sort(json_keys(i, '$."Log Urls"')) AS log_names, true AS is_active
+FROM p
+""")

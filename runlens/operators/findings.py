@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens import config as C
-from runlens.functions.keys import ATTEMPT
+from runlens.functions.keys import ATTEMPT, STAGE
 from runlens.functions.sizes import GIB, MIB
 from runlens.history import RunHistory
 from runlens.operators import diagnostics as D
@@ -32,7 +32,7 @@ RULES = {
     "shuffle_fetch_wait": ("stage", "Shuffle fetches are slow; check network, external shuffle service "
                                     "and partition sizes."),
     "spill": ("stage", "Raise executor memory or the number of shuffle partitions."),
-    "stragglers": ("task", "Check the straggler's host and input size; enable speculation."),
+    "stragglers": ("stage", "Check the stragglers' hosts and input sizes; enable speculation."),
     "shuffle_partition_sizing": ("stage", "Set shuffle partitions near the suggested count or let "
                                           "adaptive execution coalesce them."),
     "executor_sizing": ("attempt", "Keep executor memory between 4 and 16 GiB per core."),
@@ -116,9 +116,12 @@ def all_findings(spark: SparkSession, h: RunHistory) -> DataFrame:
                       F.col("disk_spill_bytes"), 0.0,
                       F.format_string("memory spill %d B, disk spill %d B", "memory_spill_bytes",
                                       "disk_spill_bytes")))
-    s = D.stragglers(spark, h)
-    f.append(_finding(s, "stragglers", F.col("task_id"), F.lit("low"), F.col("ratio"), C.STRAGGLER_FACTOR,
-                      F.format_string("%d ms, %.1fx the stage median on %s", "duration_ms", "ratio", "host")))
+    # Stragglers are reported per stage attempt, so a huge stage gives one finding, not millions.
+    s = D.stragglers(spark, h).groupBy(*STAGE).agg(
+        F.count(F.lit(1)).alias("n"), F.max("ratio").alias("worst"), F.count_distinct("host").alias("hosts"))
+    f.append(_finding(s, "stragglers", _stage_id(), F.lit("low"), F.col("worst"), C.STRAGGLER_FACTOR,
+                      F.format_string("%d stragglers on %d hosts, worst %.1fx the stage median", "n",
+                                      "hosts", "worst")))
     s = D.shuffle_partition_sizing(spark, h).where(F.col("sizing") != "ok")
     f.append(_finding(s, "shuffle_partition_sizing", _stage_id(),
                       _grade("sizing", {"too_few": "medium", "too_many": "low"}),

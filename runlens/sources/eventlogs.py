@@ -69,8 +69,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     parsed = F.from_json("line", "Event STRING, _corrupt STRING",
                          {"columnNameOfCorruptRecord": "_corrupt"})
+    event_is_text = F.regexp_extract("line", r'"Event"\s*:\s*(.)', 1) == '"'
     ok = (parsed.isNotNull() & parsed["_corrupt"].isNull() & parsed["Event"].isNotNull()
-          & F.rtrim("line").endswith("}") & F.col("line").rlike(r'"Event"\s*:\s*"'))
+          & F.rtrim("line").endswith("}") & event_is_text)
     return lines.withColumns({"event": F.when(ok, parsed["Event"]),
                               "malformed": ~F.coalesce(ok, F.lit(False))})
 
@@ -165,3 +166,48 @@ def numbered_lines(raw: DataFrame) -> DataFrame:
     return with_pos.join(splits, ["log_path", "block_start"]).select(
         "log_path", (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("line_no"),
         F.col("value").alias("line"))
+
+
+# Reference SQL (DuckDB) for the ingest: rolling files take their directory's
+# ApplicationStart, single files their own, and a log without one its name.
+EVENTS_CTE = r"""
+WITH f0 AS (
+  SELECT log_path, line_no, line,
+         regexp_extract(log_path, '^(.*/eventlog_v2_[^/]+)/events_([0-9]+)_[^/]*$', 1) AS rdir,
+         regexp_extract(log_path, '^(.*/eventlog_v2_[^/]+)/events_([0-9]+)_[^/]*$', 2) AS ridx
+  FROM log_lines),
+f AS (
+  SELECT log_path, line_no, line,
+         CASE WHEN rdir <> '' THEN rdir ELSE log_path END AS log_dir,
+         CASE WHEN rdir <> '' THEN CAST(ridx AS INTEGER) ELSE 0 END AS file_index,
+         CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' AND coalesce(json_type(line, '$.Event') = 'VARCHAR', false)
+              ELSE false END AS ok
+  FROM f0),
+st0 AS (
+  SELECT log_dir, arg_max({'a': json_extract_string(line, '$."App ID"'),
+                           'b': json_extract_string(line, '$."App Attempt ID"')},
+                          (file_index, line_no, log_path)) AS s
+  FROM f WHERE ok AND json_extract_string(line, '$.Event') = 'SparkListenerApplicationStart' GROUP BY 1),
+st AS (SELECT log_dir, s.a AS sapp, s.b AS satt, true AS has_start FROM st0),
+nm0 AS (
+  SELECT DISTINCT log_dir,
+         regexp_replace(regexp_replace(regexp_replace(string_split(log_dir, '/')[-1], '^eventlog_v2_', ''),
+                                       '\.inprogress$', ''), '\.(zstd|zst|lz4|lzf|snappy|gz)$', '') AS base
+  FROM f),
+nm AS (
+  SELECT log_dir,
+         regexp_extract(base, '^(application_[0-9]+_[0-9]+)(?:_(.+))?$', 1) AS ya,
+         regexp_extract(base, '^(application_[0-9]+_[0-9]+)(?:_(.+))?$', 2) AS yt,
+         regexp_extract(base, '^(.+?)(?:_([^_]+))?$', 1) AS oa,
+         regexp_extract(base, '^(.+?)(?:_([^_]+))?$', 2) AS ot
+  FROM nm0),
+ev AS (
+  SELECT CASE WHEN st.has_start THEN st.sapp WHEN nm.ya <> '' THEN nm.ya WHEN nm.oa <> '' THEN nm.oa END AS app_id,
+         coalesce(CASE WHEN st.has_start THEN st.satt
+                       ELSE nullif(CASE WHEN nm.ya <> '' THEN nm.yt ELSE nm.ot END, '') END, '') AS attempt_id,
+         f.log_path, f.file_index, f.line_no, json_extract_string(f.line, '$.Event') AS event, f.line AS json
+  FROM f LEFT JOIN st USING (log_dir) LEFT JOIN nm USING (log_dir)
+  WHERE f.ok)
+"""
+
+INGEST_EVENT_LOGS_SQL = EVENTS_CTE + "SELECT * FROM ev"
