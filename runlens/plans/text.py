@@ -94,3 +94,49 @@ def _plan_dot(h: RunHistory) -> DataFrame:
         F.array(F.lit("}")))
     return g.select(*PLAN, F.array_join(lines, "\n").alias("dot"))
 
+
+
+# Reference SQL (DuckDB).  Lines are numbered, a marker line opens a section,
+# and sections are numbered per kind in text order.
+_SECTIONS_CTE = r"""
+WITH s AS (SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, execution_id,
+                  coalesce(plan_description, '') AS plan FROM sql_runs),
+l AS (SELECT app_id, attempt_id, execution_id, unnest(string_split(plan, chr(10))) AS line,
+             unnest(range(1, len(string_split(plan, chr(10))) + 1)) AS pos FROM s),
+m AS (SELECT *, lower(regexp_extract(line, '^\+?-?[ \t\r\f\v]*==[ \t\r\f\v]*(Initial|Final) Plan[ \t\r\f\v]*==', 1))
+                AS kind FROM l),
+k AS (SELECT *, count(*) FILTER (WHERE kind <> '') OVER (PARTITION BY app_id, attempt_id, execution_id ORDER BY pos)
+                AS sec FROM m),
+secs AS (
+  SELECT app_id, attempt_id, execution_id, sec, max(kind) FILTER (WHERE kind <> '') AS kind,
+         string_agg(line, chr(10) ORDER BY pos) AS text
+  FROM k WHERE sec > 0 GROUP BY ALL),
+num AS (SELECT *, CAST(row_number() OVER (PARTITION BY app_id, attempt_id, execution_id, kind ORDER BY sec) AS INTEGER)
+                  AS ordinal FROM secs)
+"""
+
+PLAN_SECTIONS_SQL = _SECTIONS_CTE + """
+SELECT app_id, attempt_id, execution_id, kind, ordinal, text FROM num
+"""
+
+PLAN_VIEW_SQL = _SECTIONS_CTE + """
+, n AS (SELECT app_id, attempt_id, execution_id, count(*) AS c FROM num GROUP BY ALL)
+SELECT s.app_id, s.attempt_id, s.execution_id, 'full' AS view, s.plan AS text, coalesce(n.c, 0) > 0 AS is_adaptive,
+       CAST(coalesce(n.c, 0) AS INTEGER) AS section_count
+FROM s LEFT JOIN n USING (app_id, attempt_id, execution_id)
+"""
+
+PLAN_DOT_SQL = """
+WITH n AS (SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, execution_id, phase, node_id, parent_id,
+                  node_name FROM plan_nodes),
+lab AS (SELECT *, replace(CASE WHEN length(node_name) > 80 THEN substr(node_name, 1, 77) || '...' ELSE node_name END,
+                          '"', '\\"') AS label FROM n),
+g AS (SELECT app_id, attempt_id, execution_id, phase,
+             string_agg('n' || node_id || ' [label="' || label || '"];', chr(10) ORDER BY node_id) AS nodes,
+             string_agg(CASE WHEN parent_id IS NOT NULL THEN 'n' || node_id || ' -> n' || parent_id || ';' END,
+                        chr(10) ORDER BY parent_id, node_id) AS edges
+      FROM lab GROUP BY ALL)
+SELECT app_id, attempt_id, execution_id, phase,
+       concat_ws(chr(10), 'digraph plan_' || execution_id || ' {', nodes, edges, '}') AS dot
+FROM g
+"""

@@ -90,3 +90,23 @@ def export_plans(spark: SparkSession, source, out: str | None = None) -> DataFra
     rows.write.mode("overwrite").partitionBy("app_id").option("ignoreNullFields", "false").json(path)
     back = spark.read.schema(rows.schema).json(path)
     return back.select("app_id", "attempt_id", "execution_id", "format", "content")
+
+
+# Reference SQL (DuckDB) for the exported rows.
+def _export_sql() -> dict[str, str]:
+    from runlens.sources.capture import LOAD_API_SNAPSHOTS_SQL
+    from runlens.sources.eventlogs import EVENTS_CTE
+    lines = EVENTS_CTE.replace("  WHERE f.ok)", "  )").replace(
+        "json_extract_string(f.line, '$.Event') AS event", "f.line AS raw, f.ok")
+    return {
+        "export_json": LOAD_API_SNAPSHOTS_SQL,
+        "export_event_logs": lines + """
+, n AS (SELECT *, row_number() OVER (PARTITION BY app_id, attempt_id ORDER BY file_index, log_path, line_no) AS seq
+        FROM ev)
+SELECT app_id, attempt_id, seq, log_path, line_no, raw AS line FROM n
+""",
+    }
+
+
+EXPORT_JSON_SQL = _export_sql()["export_json"]
+EXPORT_EVENT_LOGS_SQL = _export_sql()["export_event_logs"]
