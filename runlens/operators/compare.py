@@ -466,3 +466,83 @@ WHERE key IN ('spark.executor.memory', 'spark.executor.cores', 'spark.executor.i
               'spark.plugins')
    OR starts_with(key, 'spark.sql.adaptive.') OR starts_with(key, 'spark.gluten.')
 """
+
+
+def _with(*ctes: str) -> str:
+    """Join several ``WITH ...`` blocks into one (recursive if any part is)."""
+    bodies, recursive = [], False
+    for c in ctes:
+        c = c.strip()
+        if c.startswith("WITH RECURSIVE"):
+            recursive, c = True, c[len("WITH RECURSIVE"):]
+        elif c.startswith("WITH"):
+            c = c[len("WITH"):]
+        bodies.append(c.strip().lstrip(","))
+    return ("WITH RECURSIVE " if recursive else "WITH ") + ",\n".join(bodies) + "\n"
+
+
+def _comparison_sql() -> dict[str, str]:
+    from runlens.operators.diagnostics import _SUCCESS_DURATIONS
+    from runlens.operators.summaries import APPLICATION_SUMMARY_SQL
+    from runlens.plans.rules import _PLAN_CTE
+    summary = APPLICATION_SUMMARY_SQL.strip()
+    summary_cte = "WITH summary AS (" + summary + ")"
+    queries = _SPEEDUPS_CTE
+    return {
+        "compare_summaries": _with(_PAIRS_CTE, summary_cte) + """
+SELECT x.baseline_app, x.candidate_app, x.app_name, b.duration_ms AS baseline_duration_ms,
+       c2.duration_ms AS candidate_duration_ms, b.n_jobs AS baseline_jobs, c2.n_jobs AS candidate_jobs,
+       b.n_stages AS baseline_stages, c2.n_stages AS candidate_stages, b.total_tasks AS baseline_tasks,
+       c2.total_tasks AS candidate_tasks, b.n_sql AS baseline_sql, c2.n_sql AS candidate_sql
+FROM sides x
+LEFT JOIN summary b ON b.app_id = x.baseline_app AND b.attempt_id = x.b_attempt
+LEFT JOIN summary c2 ON c2.app_id = x.candidate_app AND c2.attempt_id = x.c_attempt
+""",
+        "plan_diff": _with(_PLAN_CTE, queries) + """
+, counts AS (SELECT app_id, attempt_id, execution_id, node_name, count(*) AS n FROM kept GROUP BY ALL),
+mm AS (SELECT m.*, x.b_attempt, x.c_attempt FROM m JOIN sides x USING (baseline_app, candidate_app)
+       WHERE b_exec IS NOT NULL AND c_exec IS NOT NULL),
+bc AS (SELECT mm.baseline_app, mm.candidate_app, mm.query, k.node_name, k.n AS b_n FROM mm
+       JOIN counts k ON k.app_id = mm.baseline_app AND k.attempt_id = mm.b_attempt AND k.execution_id = mm.b_exec),
+cc AS (SELECT mm.baseline_app, mm.candidate_app, mm.query, k.node_name, k.n AS c_n FROM mm
+       JOIN counts k ON k.app_id = mm.candidate_app AND k.attempt_id = mm.c_attempt AND k.execution_id = mm.c_exec),
+d AS (SELECT * FROM bc FULL OUTER JOIN cc USING (baseline_app, candidate_app, query, node_name))
+SELECT baseline_app, candidate_app, query, node_name, coalesce(b_n, 0) AS baseline_count,
+       coalesce(c_n, 0) AS candidate_count
+FROM d WHERE coalesce(b_n, 0) <> coalesce(c_n, 0)
+""",
+        "stage_metric_diff": _with(_SUCCESS_DURATIONS, queries) + """
+, ids AS (SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, execution_id,
+                 unnest(list_concat(coalesce(success_job_ids, []), coalesce(failed_job_ids, []),
+                                    coalesce(running_job_ids, []))) AS job_id FROM sql_runs),
+js AS (SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, job_id, unnest(stage_ids) AS stage_id
+       FROM run_jobs),
+xs AS (SELECT DISTINCT i.app_id, i.attempt_id, i.execution_id, j.stage_id FROM ids i
+       JOIN js j ON j.app_id = i.app_id AND j.attempt_id = i.attempt_id AND j.job_id = i.job_id),
+st AS (SELECT xs.app_id, xs.attempt_id, xs.execution_id, s.stage_id, s.stage_attempt, s.executor_run_ms,
+              s.shuffle_read_bytes + s.shuffle_write_bytes AS shuffle_bytes,
+              s.jvm_gc_ms / nullif(s.executor_run_ms, 0) AS gc_share, q.p95 / nullif(q.p50, 0) AS skew,
+              row_number() OVER (PARTITION BY xs.app_id, xs.attempt_id, xs.execution_id
+                                 ORDER BY s.executor_run_ms DESC, s.stage_id, s.stage_attempt) AS rn
+       FROM xs JOIN run_stages s ON s.app_id = xs.app_id AND coalesce(s.attempt_id, '') = xs.attempt_id
+         AND s.stage_id = xs.stage_id
+       LEFT JOIN q ON q.app_id = s.app_id AND q.attempt_id = coalesce(s.attempt_id, '')
+         AND q.stage_id = s.stage_id AND q.stage_attempt = s.stage_attempt),
+slow AS (SELECT * FROM st WHERE rn = 1),
+mm AS (SELECT m.*, x.b_attempt, x.c_attempt FROM m JOIN sides x USING (baseline_app, candidate_app)
+       WHERE b_exec IS NOT NULL AND c_exec IS NOT NULL)
+SELECT mm.baseline_app, mm.candidate_app, mm.query, b.stage_id AS baseline_stage_id,
+       b.executor_run_ms AS baseline_run_ms, b.shuffle_bytes AS baseline_shuffle_bytes,
+       b.gc_share AS baseline_gc_share, b.skew AS baseline_skew_ratio, c2.stage_id AS candidate_stage_id,
+       c2.executor_run_ms AS candidate_run_ms, c2.shuffle_bytes AS candidate_shuffle_bytes,
+       c2.gc_share AS candidate_gc_share, c2.skew AS candidate_skew_ratio
+FROM mm
+LEFT JOIN slow b ON b.app_id = mm.baseline_app AND b.attempt_id = mm.b_attempt AND b.execution_id = mm.b_exec
+LEFT JOIN slow c2 ON c2.app_id = mm.candidate_app AND c2.attempt_id = mm.c_attempt AND c2.execution_id = mm.c_exec
+""",
+    }
+
+
+COMPARE_SUMMARIES_SQL = _comparison_sql()["compare_summaries"]
+PLAN_DIFF_SQL = _comparison_sql()["plan_diff"]
+STAGE_METRIC_DIFF_SQL = _comparison_sql()["stage_metric_diff"]
