@@ -532,3 +532,28 @@ SELECT st.app_id, coalesce(st.attempt_id, '') AS attempt_id, stage_id, stage_att
 FROM run_stages st LEFT JOIN s ON s.app_id = st.app_id AND s.attempt_id = coalesce(st.attempt_id, '')
 WHERE shuffle_read_bytes > 0 AND num_tasks > 0
 """
+
+STRAGGLER_CAUSES_SQL = _SUCCESS_DURATIONS + """
+, v AS (SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, task_id, stage_id, stage_attempt,
+               metrics.input_bytes + metrics.shuffle_local_bytes + metrics.shuffle_remote_bytes AS vol,
+               metrics.gc_ms AS gc, metrics.run_ms AS run
+        FROM task_attempts WHERE status = 'SUCCESS'),
+vr AS (SELECT *, row_number() OVER (PARTITION BY app_id, attempt_id, stage_id, stage_attempt ORDER BY vol) - 1 AS i,
+              count(*) OVER (PARTITION BY app_id, attempt_id, stage_id, stage_attempt) AS n
+       FROM v WHERE vol IS NOT NULL),
+vm AS (SELECT app_id, attempt_id, stage_id, stage_attempt,
+              max(CASE WHEN i = least(floor(0.5 * n), n - 1) THEN vol END) AS med FROM vr GROUP BY ALL),
+s AS (SELECT t.app_id, t.attempt_id, t.task_id, t.stage_id, t.stage_attempt, t.host
+      FROM t JOIN q USING (app_id, attempt_id, stage_id, stage_attempt) WHERE q.p50 > 0 AND t.d > 5 * q.p50),
+h AS (SELECT app_id, attempt_id, host, count(*) AS on_host FROM s GROUP BY ALL),
+c AS (SELECT s.app_id, s.attempt_id, s.host,
+             list_filter([CASE WHEN v.vol > 2 * vm.med THEN 'data_skew' END,
+                          CASE WHEN h.on_host >= 2 THEN 'slow_host' END,
+                          CASE WHEN v.gc > 0.2 * v.run THEN 'gc' END], lambda x: x IS NOT NULL) AS causes
+      FROM s JOIN v USING (app_id, attempt_id, stage_id, stage_attempt, task_id)
+      LEFT JOIN vm USING (app_id, attempt_id, stage_id, stage_attempt)
+      JOIN h USING (app_id, attempt_id, host)),
+x AS (SELECT app_id, attempt_id, host, unnest(CASE WHEN len(causes) > 0 THEN causes ELSE ['unknown'] END) AS cause
+      FROM c)
+SELECT app_id, attempt_id, host, cause, count(*) AS n FROM x GROUP BY ALL
+"""

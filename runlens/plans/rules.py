@@ -423,3 +423,28 @@ SELECT app_id, attempt_id, execution_id, join_id AS node_id, join_name AS node_n
 FROM pairs
 WHERE l IS NOT NULL AND r IS NOT NULL AND CAST(l AS HUGEINT) * r > 10000000000
 """
+
+
+def _aqe_opportunities_sql() -> str:
+    from runlens.operators.compare import _with
+    from runlens.operators.diagnostics import SHUFFLE_PARTITION_SIZING_SQL
+    candidates = "WITH cand AS (" + BROADCAST_CANDIDATES_SQL.strip() + ")"
+    sizing = "WITH sizing AS (" + SHUFFLE_PARTITION_SIZING_SQL.strip() + ")"
+    return _with(candidates, sizing) + """
+, conf AS (
+  SELECT app_id, coalesce(attempt_id, '') AS attempt_id,
+         max(CASE WHEN scope = 'spark' AND key = 'spark.sql.adaptive.enabled' THEN lower(trim(value)) END) AS aqe,
+         max(CASE WHEN scope = 'spark' AND key = 'spark.sql.adaptive.coalescePartitions.enabled'
+                  THEN lower(trim(value)) END) AS coal
+  FROM env_properties GROUP BY 1, 2)
+SELECT app_id, attempt_id, 'aqe_off' AS reason, CAST(1 AS BIGINT) AS evidence_count FROM conf WHERE aqe = 'false'
+UNION ALL
+SELECT app_id, attempt_id, 'small_side_smj', count(*) FROM cand GROUP BY 1, 2
+UNION ALL
+SELECT s.app_id, s.attempt_id, 'uncoalesced_small_partitions', count(*)
+FROM sizing s LEFT JOIN conf USING (app_id, attempt_id)
+WHERE s.sizing = 'too_many' AND coalesce(conf.coal, '') <> 'true' GROUP BY 1, 2
+"""
+
+
+AQE_OPPORTUNITIES_SQL = _aqe_opportunities_sql()

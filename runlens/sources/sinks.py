@@ -110,3 +110,20 @@ SELECT app_id, attempt_id, seq, log_path, line_no, raw AS line FROM n
 
 EXPORT_JSON_SQL = _export_sql()["export_json"]
 EXPORT_EVENT_LOGS_SQL = _export_sql()["export_event_logs"]
+
+
+def _export_plans_sql() -> str:
+    from runlens.plans.text import PLAN_DOT_SQL
+    return "WITH dots AS (" + PLAN_DOT_SQL.strip() + """),
+fin AS (SELECT DISTINCT app_id, attempt_id, execution_id FROM dots WHERE phase = 'final'),
+chosen AS (SELECT d.* FROM dots d LEFT JOIN fin USING (app_id, attempt_id, execution_id)
+           WHERE d.phase = 'final' OR fin.execution_id IS NULL),
+s AS (SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, execution_id, plan_description FROM sql_runs)
+SELECT app_id, attempt_id, execution_id, 'text' AS format, plan_description AS content FROM s
+UNION ALL
+SELECT s.app_id, s.attempt_id, s.execution_id, 'dot', c.dot FROM s
+LEFT JOIN chosen c USING (app_id, attempt_id, execution_id)
+"""
+
+
+EXPORT_PLANS_SQL = _export_plans_sql()
