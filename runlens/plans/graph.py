@@ -158,3 +158,73 @@ def _node_metrics(spark: SparkSession, h: RunHistory) -> DataFrame:
     return j.select(*EXECUTION, "node_id", "metric", "metric_type",
                     F.coalesce("value", F.lit(0)).cast("long").alias("value"))
 
+
+
+# Reference SQL (DuckDB): the last plan document per execution and phase is
+# walked recursively; nodes are numbered in pre-order by their child-index path.
+_TREE_BODY = """
+, docs AS (
+  SELECT app_id, attempt_id, CAST(json_extract(json, '$.executionId') AS BIGINT) AS execution_id,
+         CASE WHEN ends_with(event, 'SparkListenerSQLExecutionStart') THEN 'initial' ELSE 'final' END AS phase,
+         arg_max_null(json_extract(json, '$.sparkPlanInfo'), o) AS plan
+  FROM e WHERE event IN ('org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart',
+                         'SparkListenerSQLExecutionStart',
+                         'org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate',
+                         'SparkListenerSQLAdaptiveExecutionUpdate')
+  GROUP BY ALL),
+tree(app_id, attempt_id, execution_id, phase, path, node, reused, ppath, child_pos) AS (
+  SELECT app_id, attempt_id, execution_id, phase, [0], plan,
+         coalesce(json_extract_string(plan, '$.nodeName') = 'ReusedExchange', false), NULL::INTEGER[], 0
+  FROM docs WHERE plan IS NOT NULL AND json_type(plan) = 'OBJECT'
+  UNION ALL
+  SELECT t.app_id, t.attempt_id, t.execution_id, t.phase, list_append(t.path, CAST(r.i AS INTEGER)),
+         json_extract(t.node, '$.children[' || r.i || ']'),
+         t.reused OR coalesce(json_extract_string(json_extract(t.node, '$.children[' || r.i || ']'), '$.nodeName')
+                              = 'ReusedExchange', false),
+         t.path, CAST(r.i AS INTEGER)
+  FROM tree t, unnest(range(CAST(coalesce(json_array_length(t.node, '$.children'), 0) AS BIGINT))) AS r(i)),
+num AS (SELECT *, CAST(row_number() OVER (PARTITION BY app_id, attempt_id, execution_id, phase ORDER BY path) - 1
+                       AS INTEGER) AS node_id FROM tree)
+"""
+
+
+def _graph_sql(body: str) -> str:
+    from runlens.operators.entities import _events_sql
+    return _events_sql(_TREE_BODY + body).replace("WITH f0 AS", "WITH RECURSIVE f0 AS", 1)
+
+
+BUILD_PLAN_GRAPH_SQL = _graph_sql("""
+SELECT n.app_id, n.attempt_id, n.execution_id, n.phase, n.node_id, p.node_id AS parent_id, n.child_pos,
+       CAST((SELECT max(d.node_id) FROM num d WHERE d.app_id = n.app_id AND d.attempt_id = n.attempt_id
+               AND d.execution_id = n.execution_id AND d.phase = n.phase AND d.path[1:len(n.path)] = n.path)
+            AS INTEGER) AS last_descendant_id,
+       json_extract_string(n.node, '$.nodeName') AS node_name, json_extract_string(n.node, '$.simpleString') AS detail,
+       n.reused
+FROM num n LEFT JOIN num p ON p.app_id = n.app_id AND p.attempt_id = n.attempt_id
+  AND p.execution_id = n.execution_id AND p.phase = n.phase AND p.path = n.ppath
+""")
+
+BUILD_NODE_METRICS_SQL = _graph_sql("""
+, fin AS (SELECT DISTINCT app_id, attempt_id, execution_id FROM num WHERE phase = 'final'),
+chosen AS (SELECT n.* FROM num n LEFT JOIN fin USING (app_id, attempt_id, execution_id)
+           WHERE n.phase = 'final' OR fin.execution_id IS NULL),
+m AS (SELECT app_id, attempt_id, execution_id, node_id,
+             unnest(json_transform(json_extract(node, '$.metrics'),
+                    '[{"name": "VARCHAR", "accumulatorId": "BIGINT", "metricType": "VARCHAR"}]')) AS x
+      FROM chosen),
+dl AS (SELECT DISTINCT app_id, attempt_id, json FROM e
+       WHERE event IN ('org.apache.spark.sql.execution.ui.SparkListenerDriverAccumUpdates',
+                       'SparkListenerDriverAccumUpdates')),
+du AS (SELECT app_id, attempt_id, unnest(CAST(json_extract(json, '$.accumUpdates') AS BIGINT[][])) AS u FROM dl),
+tl AS (SELECT DISTINCT app_id, attempt_id, json FROM e WHERE event = 'SparkListenerTaskEnd' AND contains(json, '"sql"')),
+tu AS (SELECT app_id, attempt_id,
+              unnest(json_transform(json_extract(json, '$."Task Info".Accumulables'),
+                     '[{"ID": "BIGINT", "Update": "VARCHAR", "Metadata": "VARCHAR"}]')) AS a FROM tl),
+up AS (SELECT app_id, attempt_id, u[1] AS acc, u[2] AS v FROM du
+       UNION ALL
+       SELECT app_id, attempt_id, a.ID, TRY_CAST(a.Update AS BIGINT) FROM tu WHERE a.Metadata = 'sql'),
+tot AS (SELECT app_id, attempt_id, acc, sum(v) AS value FROM up GROUP BY ALL)
+SELECT m.app_id, m.attempt_id, m.execution_id, m.node_id, m.x.name AS metric, m.x.metricType AS metric_type,
+       CAST(coalesce(tot.value, 0) AS BIGINT) AS value
+FROM m LEFT JOIN tot ON tot.app_id = m.app_id AND tot.attempt_id = m.attempt_id AND tot.acc = m.x.accumulatorId
+""")
