@@ -30,9 +30,14 @@ def gc_severity(share: Column) -> Column:
 
 
 def _durations(h: RunHistory) -> DataFrame:
+    """Successful tasks with duration, plus the measures straggler causes need."""
+    m = "metrics."
     return successful_tasks(h).select(
         *STAGE, "task_id", "executor_id", "host",
-        (F.col("finish_ms") - F.col("launch_ms")).alias("duration_ms"))
+        (F.col("finish_ms") - F.col("launch_ms")).alias("duration_ms"),
+        (F.col(m + "input_bytes") + F.col(m + "shuffle_local_bytes")
+         + F.col(m + "shuffle_remote_bytes")).alias("volume"),
+        F.col(m + "gc_ms").alias("gc_ms"), F.col(m + "run_ms").alias("run_ms"))
 
 
 def stage_duration_quantiles(h: RunHistory) -> DataFrame:
@@ -122,31 +127,28 @@ def spill(spark: SparkSession, source) -> DataFrame:
 def stragglers(spark: SparkSession, source) -> DataFrame:
     """Successful tasks lasting more than five times their stage attempt's median."""
     h = RunHistory.of(spark, source)
-    return h.derived("stragglers", lambda: _stragglers(h))
+    return _straggler_rows(h).select(
+        *ATTEMPT, "task_id", "stage_id", "stage_attempt", "executor_id", "host", "duration_ms",
+        "p50_ms", "ratio")
 
 
-def _stragglers(h: RunHistory) -> DataFrame:
-    med = stage_duration_quantiles(h).select(*STAGE, "p50_ms")
-    d = _durations(h).join(med, STAGE)
-    slow = d.where((F.col("p50_ms") > 0)
-                   & (F.col("duration_ms") > F.col("p50_ms") * C.STRAGGLER_FACTOR))
-    return slow.select(*ATTEMPT, "task_id", "stage_id", "stage_attempt", "executor_id", "host",
-                       "duration_ms", F.col("p50_ms").cast("long").alias("p50_ms"),
-                       ratio(F.col("duration_ms"), F.col("p50_ms")).alias("ratio"))
+def _straggler_rows(h: RunHistory) -> DataFrame:
+    """Stragglers with their volume, GC and run time, computed once per history."""
+    def build():
+        med = stage_duration_quantiles(h).select(*STAGE, "p50_ms")
+        d = _durations(h).join(med, STAGE)
+        slow = d.where((F.col("p50_ms") > 0)
+                       & (F.col("duration_ms") > F.col("p50_ms") * C.STRAGGLER_FACTOR))
+        return slow.withColumns({"p50_ms": F.col("p50_ms").cast("long"),
+                                 "ratio": ratio(F.col("duration_ms"), F.col("p50_ms"))})
+    return h.derived("straggler_rows", build)
 
 
 def straggler_causes(spark: SparkSession, source) -> DataFrame:
     """Stragglers per host and likely cause: data skew, slow host or GC."""
     h = RunHistory.of(spark, source)
-    m = "metrics."
-    volume = (F.col(m + "input_bytes") + F.col(m + "shuffle_local_bytes")
-              + F.col(m + "shuffle_remote_bytes"))
-    tasks = successful_tasks(h).select(*STAGE, "task_id", volume.alias("volume"),
-                                       F.col(m + "gc_ms").alias("gc_ms"),
-                                       F.col(m + "run_ms").alias("run_ms"))
-    vol_med = quantile_columns(tasks, STAGE, "volume", {"volume_p50": 0.5})
-    s = (stragglers(spark, h).select(*STAGE, "task_id", "host")
-         .join(tasks, STAGE + ["task_id"]).join(vol_med, STAGE, "left"))
+    vol_med = quantile_columns(_durations(h), STAGE, "volume", {"volume_p50": 0.5})
+    s = _straggler_rows(h).join(vol_med, STAGE, "left")
     per_host = s.groupBy(*ATTEMPT, "host").agg(F.count(F.lit(1)).alias("_on_host"))
     s = s.join(per_host, ATTEMPT + ["host"])
     causes = F.array_compact(F.array(
