@@ -7,9 +7,11 @@ record each subtree's last pre-order number.  A subtree is then the id range
 ``[pre, last]``, and "first node below X having metric M" becomes a range
 join on the plan key.
 
-The walk runs in ``applyInPandas`` with one group per plan: a plan holds at
-most a few thousand nodes however large the fleet, so no group grows with the
-data.  Everything else about plans is ordinary DataFrame work.
+The walk runs in ``mapInPandas`` over partitions that hold whole plans (rows
+hash-partitioned and sorted by plan): a plan holds at most a few thousand
+nodes however large the fleet, so no unit of work grows with the data, and
+the Python worker is called per Arrow batch rather than per plan.  Everything
+else about plans is ordinary DataFrame work.
 """
 
 from __future__ import annotations
@@ -75,18 +77,58 @@ def preorder(nodes: pd.DataFrame, id_col: str = "node_id") -> pd.DataFrame:
         "depth": [depth[i] for i in ids], "reused": [reused[i] for i in ids]})
 
 
-def _walk_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    out = preorder(pdf[["node_id", "parent_id", "child_pos", "node_name"]])
-    for c in PLAN:
-        out[c] = pdf[c].iloc[0]
-    return out[["app_id", "attempt_id", "execution_id", "phase", "node_id", "pre", "last",
-                "depth", "reused"]]
+_WALK_COLUMNS = ["app_id", "attempt_id", "execution_id", "phase", "node_id", "pre", "last", "depth",
+                 "reused"]
+
+
+def _walk_plans(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Walk every plan in ``pdf`` (rows of whole plans)."""
+    out = []
+    for key, plan in pdf.groupby(PLAN, sort=False, dropna=False):
+        walked = preorder(plan[["node_id", "parent_id", "child_pos", "node_name"]])
+        for c, v in zip(PLAN, key):
+            walked[c] = v
+        out.append(walked)
+    if not out:
+        return pd.DataFrame(columns=_WALK_COLUMNS)
+    return pd.concat(out, ignore_index=True)[_WALK_COLUMNS]
+
+
+def _walk_partitions(batches):
+    """Walk the plans of one partition, rows clustered and sorted by plan.
+
+    A plan cut by an Arrow batch boundary is carried into the next batch, so
+    every plan is walked whole and the Python worker is called once per
+    batch, not once per plan.
+    """
+    carry = None
+    for pdf in batches:
+        if carry is not None:
+            pdf = pd.concat([carry, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last = pdf.iloc[-1]
+        tail = pd.Series(True, index=pdf.index)
+        for c in PLAN:
+            tail &= pdf[c] == last[c]
+        carry = pdf[tail]
+        done = pdf[~tail]
+        if not done.empty:
+            yield _walk_plans(done)
+    if carry is not None and not carry.empty:
+        yield _walk_plans(carry)
 
 
 def annotate(nodes: DataFrame) -> DataFrame:
-    """Add ``pre``, ``last``, ``depth`` and ``reused`` to plan node rows."""
-    skeleton = nodes.select(*PLAN, "node_id", "parent_id", "child_pos", "node_name")
-    walked = skeleton.groupBy(*PLAN).applyInPandas(_walk_group, _WALK_SCHEMA)
+    """Add ``pre``, ``last``, ``depth`` and ``reused`` to plan node rows.
+
+    Rows are hash-partitioned by plan and sorted within partitions, so every
+    plan sits whole in one partition; a partition holds many plans and is
+    walked in a few Arrow batches.
+    """
+    skeleton = (nodes.select(*PLAN, "node_id", "parent_id", "child_pos", "node_name")
+                .repartition(*PLAN).sortWithinPartitions(*PLAN))
+    walked = skeleton.mapInPandas(_walk_partitions, _WALK_SCHEMA)
     return nodes.join(walked, PLAN + ["node_id"])
 
 
