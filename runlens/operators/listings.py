@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.formatting import clip, duration_text, size_text, utc_time
+from runlens.functions.formatting import clip, duration_text, size_text, status_mark, utc_time
 from runlens.functions.keys import ATTEMPT, STAGE
 from runlens.history import RunHistory
 
@@ -407,3 +407,54 @@ SELECT s.app_id, coalesce(s.attempt_id, '') AS attempt_id, s.stage_id, s.stage_a
 FROM run_stages s LEFT JOIN n ON n.app_id = s.app_id AND n.attempt_id = coalesce(s.attempt_id, '')
   AND n.stage_id = s.stage_id AND n.stage_attempt = s.stage_attempt
 """
+
+
+def display_applications(spark: SparkSession, source) -> DataFrame:
+    """Report-ready applications: status mark, clipped name, readable times and duration."""
+    h = RunHistory.of(spark, source)
+    a = h.latest_attempts()
+    status = F.when(F.col("completed"), F.lit("COMPLETED")).otherwise(F.lit("RUNNING"))
+    return a.select(
+        "app_id", clip(F.col("app_name"), 40).alias("name"),
+        F.concat_ws(" ", status_mark(status), status).alias("status"),
+        utc_time(F.col("start_ms")).alias("started"), utc_time(F.col("end_ms")).alias("ended"),
+        duration_text(F.col("duration_ms")).alias("duration"), "spark_user", "n_attempts")
+
+
+def display_jobs(spark: SparkSession, source) -> DataFrame:
+    """Report-ready jobs: status mark, clipped display name, times and task progress."""
+    h = RunHistory.of(spark, source)
+    j = h.table("run_jobs")
+    name = F.when(F.trim("name") != "", F.col("name")).otherwise(F.col("description"))
+    return j.select(
+        *ATTEMPT, "job_id", F.concat_ws(" ", status_mark(F.col("status")), F.col("status")).alias("status"),
+        clip(name, 50).alias("name"), utc_time(F.col("submit_ms")).alias("submitted"),
+        duration_text(F.col("complete_ms") - F.col("submit_ms")).alias("duration"),
+        F.concat_ws("/", F.format_number("num_completed_tasks", 0),
+                    F.format_number("num_tasks", 0)).alias("tasks"))
+
+
+def display_executors(spark: SparkSession, source) -> DataFrame:
+    """Report-ready executors: clipped host, task counts, task and GC time, storage memory."""
+    h = RunHistory.of(spark, source)
+    e = h.table("run_executors")
+    return e.select(
+        *ATTEMPT, "executor_id", clip(F.col("host_port"), 20).alias("host"),
+        F.when(F.col("is_active"), F.lit("active")).otherwise(F.lit("dead")).alias("state"),
+        "total_cores", "total_tasks", "failed_tasks",
+        duration_text(F.col("total_duration_ms")).alias("task_time"),
+        duration_text(F.col("total_gc_ms")).alias("gc_time"),
+        F.concat_ws(" / ", size_text(F.col("memory_used")), size_text(F.col("max_memory"))).alias("storage"))
+
+
+def display_sql(spark: SparkSession, source) -> DataFrame:
+    """Report-ready SQL executions: status mark, clipped description, duration, job lists."""
+    from runlens.operators.links import job_ids_union
+    h = RunHistory.of(spark, source)
+    s = h.table("sql_runs")
+    jobs = job_ids_union(F.col("success_job_ids"), F.col("failed_job_ids"), F.col("running_job_ids"))
+    return s.select(
+        *ATTEMPT, "execution_id", F.concat_ws(" ", status_mark(F.col("status")), F.col("status")).alias("status"),
+        clip(F.col("description"), 50).alias("description"),
+        duration_text(F.col("duration_ms")).alias("duration"),
+        F.when(F.size(jobs) > 0, F.array_join(jobs, ", ")).otherwise(F.lit("None")).alias("jobs"))
