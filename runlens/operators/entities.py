@@ -182,7 +182,9 @@ def _tasks(h: RunHistory) -> DataFrame:
 
     def metric(path: str) -> Column:
         return F.when(ended, F.col(tm + path))
-    duration = F.when(ended, F.col("finish_ms") - F.col("launch_ms"))
+    # Duration and scheduler delay follow their formulas for every row; a
+    # running task has no finish time yet (0) and no metrics.
+    duration = F.col("finish_ms") - F.col("launch_ms")
     delay = F.greatest(F.lit(0), duration - F.col(tm + "`Executor Run Time`")
                        - F.col(tm + "`Executor Deserialize Time`")
                        - F.col(tm + "`Result Serialization Time`") - F.col("getting_result_ms"))
@@ -192,7 +194,7 @@ def _tasks(h: RunHistory) -> DataFrame:
         *ATTEMPT, "task_id", "stage_id", "stage_attempt", "task_index", "task_attempt",
         status.alias("status"), "executor_id", "host", "speculative", "launch_ms",
         duration.alias("duration_ms"), metric("`Executor Run Time`").alias("run_ms"),
-        metric("`JVM GC Time`").alias("gc_ms"), F.when(ended, delay).alias("scheduler_delay_ms"),
+        metric("`JVM GC Time`").alias("gc_ms"), delay.alias("scheduler_delay_ms"),
         metric("`Shuffle Read Metrics`.`Fetch Wait Time`").alias("fetch_wait_ms"),
         metric("`Input Metrics`.`Bytes Read`").alias("input_bytes"),
         F.when(ended, read).alias("shuffle_read_bytes"),
@@ -552,9 +554,9 @@ tasks AS (
          CASE WHEN NOT ended THEN 'RUNNING' WHEN reason = 'Success' THEN 'SUCCESS'
               WHEN reason = 'TaskKilled' THEN 'KILLED' ELSE 'FAILED' END AS status,
          executor_id, host, speculative, launch AS launch_ms,
-         CASE WHEN ended THEN finish - launch END AS duration_ms,
+         finish - launch AS duration_ms,
          CASE WHEN ended THEN run END AS run_ms, CASE WHEN ended THEN gc END AS gc_ms,
-         CASE WHEN ended THEN greatest(0, finish - launch - run - deser - ser - getting) END AS scheduler_delay_ms,
+         greatest(0, finish - launch - run - deser - ser - getting) AS scheduler_delay_ms,
          CASE WHEN ended THEN wait END AS fetch_wait_ms, CASE WHEN ended THEN input END AS input_bytes,
          CASE WHEN ended THEN local + remote END AS shuffle_read_bytes,
          CASE WHEN ended THEN sw END AS shuffle_write_bytes, CASE WHEN ended THEN ms END AS memory_spill_bytes,
