@@ -341,7 +341,7 @@ def comparison_advice(spark: SparkSession, source, pairs=None) -> DataFrame:
     return rows.select(*PAIR, "case", "evidence", advice[F.col("case")].alias("advice"))
 
 
-# Reference SQL (DuckDB) stating which run of each benchmark query is kept
+# Expected-result SQL (DuckDB) stating which run of each benchmark query is kept
 # (first successful run).
 QUERY_RUNS_SQL = """
 WITH s AS (

@@ -313,7 +313,7 @@ def bulk_replace(spark: SparkSession, source) -> DataFrame:
             .where(F.col("share") > C.BULK_REPLACE_SHARE))
 
 
-# Reference SQL (DuckDB) stating what the rules return.  Task rules read the
+# Expected-result SQL (DuckDB) stating what the rules return.  Task rules read the
 # distinct task rows; quantiles take the element at min(floor(q * n), n - 1).
 _SUCCESS_DURATIONS = """
 WITH t AS (

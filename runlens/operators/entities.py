@@ -472,7 +472,7 @@ def build_processes(spark: SparkSession, source) -> DataFrame:
         F.array_sort(F.map_keys("i.`Log Urls`")).alias("log_names"), F.lit(True).alias("is_active"))
 
 
-# Reference SQL (DuckDB) for the builders, over the events of the ingest SQL.
+# Expected-result SQL (DuckDB) for the builders, over the events of the ingest SQL.
 # ``o`` is an event's position in its attempt's logs; the last event wins.
 def _events_sql(body: str) -> str:
     from runlens.sources.eventlogs import EVENTS_CTE

@@ -68,7 +68,7 @@ def task_locality(spark: SparkSession, source) -> DataFrame:
         (F.col("n_tasks") - F.col("process_local")).cast("double"), F.col("n_tasks").cast("double")))
 
 
-# Reference SQL (DuckDB) stating what the jobs above return.
+# Expected-result SQL (DuckDB) stating what the jobs above return.
 EXECUTOR_LOSSES_SQL = """
 SELECT app_id, coalesce(attempt_id, '') AS attempt_id, remove_reason, count(*) AS n_executors,
        CAST(sum(failed_tasks) AS BIGINT) AS failed_tasks, CAST(sum(total_tasks) AS BIGINT) AS total_tasks

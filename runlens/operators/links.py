@@ -81,7 +81,7 @@ def link_coverage(spark: SparkSession, source) -> DataFrame:
                       state.alias("state"), "missing_ids")
 
 
-# Reference SQL (DuckDB) stating what the link queries return.
+# Expected-result SQL (DuckDB) stating what the link queries return.
 JOB_STAGES_SQL = """
 WITH j AS (SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, job_id,
                   unnest(stage_ids) AS stage_id FROM run_jobs)

@@ -244,7 +244,7 @@ def stage_detail(spark: SparkSession, source) -> DataFrame:
             .withColumn("tasks", F.coalesce("tasks", empty)))
 
 
-# Reference SQL (DuckDB, tables registered under their names) stating what
+# Expected-result SQL (DuckDB, tables registered under their names) stating what
 # the listings above return; the test suite compares each query with it.
 _ATTEMPTS_CTE = """
 WITH c AS (

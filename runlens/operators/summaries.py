@@ -205,7 +205,7 @@ def executor_balance(spark: SparkSession, source) -> DataFrame:
         F.col("max_task_ms").cast("double"), F.nullif(F.col("mean_task_ms"), F.lit(0.0))))
 
 
-# Reference SQL (DuckDB) stating what the summaries return.
+# Expected-result SQL (DuckDB) stating what the summaries return.
 SLOWEST_STAGE_SQL = """
 WITH r AS (
   SELECT *, row_number() OVER (PARTITION BY app_id, coalesce(attempt_id, '')

@@ -160,7 +160,7 @@ def _node_metrics(spark: SparkSession, h: RunHistory) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB): the last plan document per execution and phase is
+# Expected-result SQL (DuckDB): the last plan document per execution and phase is
 # walked recursively; nodes are numbered in pre-order by their child-index path.
 _TREE_BODY = """
 , docs AS (

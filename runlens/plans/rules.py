@@ -232,7 +232,7 @@ def columnar_transitions(spark: SparkSession, source) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) stating what the plan rules return.  The effective
+# Expected-result SQL (DuckDB) stating what the plan rules return.  The effective
 # plan is the final phase when an execution has one, else the initial phase;
 # ``reused`` holds every ReusedExchange node and its descendants; ``paths``
 # numbers nodes in pre-order by the path of (child_pos, node_id) from the root.

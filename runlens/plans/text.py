@@ -96,7 +96,7 @@ def _plan_dot(h: RunHistory) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB).  Lines are numbered, a marker line opens a section,
+# Expected-result SQL (DuckDB).  Lines are numbered, a marker line opens a section,
 # and sections are numbered per kind in text order.
 _SECTIONS_CTE = r"""
 WITH s AS (SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, execution_id,

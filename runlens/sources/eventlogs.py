@@ -168,7 +168,7 @@ def numbered_lines(raw: DataFrame) -> DataFrame:
         F.col("value").alias("line"))
 
 
-# Reference SQL (DuckDB) for the ingest: rolling files take their directory's
+# Expected-result SQL (DuckDB) for the ingest: rolling files take their directory's
 # ApplicationStart, single files their own, and a log without one its name.
 EVENTS_CTE = r"""
 WITH f0 AS (

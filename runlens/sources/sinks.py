@@ -92,7 +92,7 @@ def export_plans(spark: SparkSession, source, out: str | None = None) -> DataFra
     return back.select("app_id", "attempt_id", "execution_id", "format", "content")
 
 
-# Reference SQL (DuckDB) for the exported rows.
+# Expected-result SQL (DuckDB) for the exported rows.
 def _export_sql() -> dict[str, str]:
     from runlens.sources.capture import LOAD_API_SNAPSHOTS_SQL
     from runlens.sources.eventlogs import EVENTS_CTE
