@@ -93,17 +93,24 @@ def attempt_of_directories(lines: DataFrame) -> DataFrame:
         "log_dir", "s.start_app", "s.start_attempt", F.lit(True).alias("_has_start"))
 
 
-def tag_lines(lines: DataFrame, directories: DataFrame) -> DataFrame:
-    """Parse and tag every line with its attempt; malformed lines keep a flag."""
-    parsed = parse_lines(with_log_dir(lines))
-    j = parsed.join(directories, "log_dir", "left")
+def attempt_columns() -> tuple[Column, Column]:
+    """``app_id`` and ``attempt_id`` of a line joined with its directory's start event.
+
+    The start event wins; without one, the ids spelled in the directory name.
+    """
     name_app, name_attempt = ids_from_name(F.col("log_dir"))
     app = F.when(F.col("_has_start"), F.col("start_app")).otherwise(name_app)
     attempt = F.when(F.col("_has_start"), F.col("start_attempt")).otherwise(
         F.when(name_attempt != "", name_attempt))
-    return j.select(app.alias("app_id"), F.coalesce(attempt, F.lit("")).alias("attempt_id"),
-                    "log_path", "file_index", "line_no", "event", F.col("line").alias("json"),
-                    "malformed")
+    return app.alias("app_id"), F.coalesce(attempt, F.lit("")).alias("attempt_id")
+
+
+def tag_lines(lines: DataFrame, directories: DataFrame) -> DataFrame:
+    """Parse and tag every line with its attempt; malformed lines keep a flag."""
+    parsed = parse_lines(with_log_dir(lines))
+    j = parsed.join(directories, "log_dir", "left")
+    return j.select(*attempt_columns(), "log_path", "file_index", "line_no", "event",
+                    F.col("line").alias("json"), "malformed", "log_dir")
 
 
 def event_lines(h: RunHistory) -> DataFrame:
@@ -115,7 +122,7 @@ def event_lines(h: RunHistory) -> DataFrame:
     """
     def build():
         lines = h.raw("log_lines")
-        tagged = tag_lines(lines, attempt_of_directories(lines))
+        tagged = tag_lines(lines, attempt_of_directories(lines)).drop("log_dir")
         return tagged.sortWithinPartitions("malformed", "app_id", "attempt_id", "event",
                                            "file_index", "line_no")
     return h.stored("event_lines", build, partition_by=["malformed", "app_id", "attempt_id"])
