@@ -60,8 +60,8 @@ class RunHistory:
 
     def attempts(self) -> DataFrame:
         """Current state of every attempt: its latest capture."""
-        return self.derived("current_attempts",
-                            lambda: snapshots.latest_captures(self.table("app_attempts")))
+        return self.stored("current_attempts",
+                           lambda: snapshots.latest_captures(self.table("app_attempts")))
 
     def latest_attempts(self) -> DataFrame:
         """Each application's latest attempt: largest start, ties by attempt id descending."""
@@ -71,7 +71,7 @@ class RunHistory:
                 F.max_by("attempt_id", F.struct("start_ms", "attempt_id")).alias("attempt_id"),
                 F.count(F.lit(1)).cast("int").alias("n_attempts"))
             return a.join(best, ATTEMPT)
-        return self.derived("latest_attempts", build)
+        return self.stored("latest_attempts", build)
 
     def derived(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A table computed once per history (kept as a lazy plan)."""

@@ -71,7 +71,7 @@ def query_name(description: Column) -> Column:
 def query_runs(spark: SparkSession, source, policy: str = "first_success") -> DataFrame:
     """One run per benchmark query and attempt: first successful or fastest."""
     h = RunHistory.of(spark, source)
-    return h.derived(f"query_runs:{policy}", lambda: _query_runs(h, policy))
+    return h.stored(f"query_runs_{policy}", lambda: _query_runs(h, policy))
 
 
 def _query_runs(h: RunHistory, policy: str) -> DataFrame:

@@ -148,7 +148,7 @@ def effective_plan(h: RunHistory) -> DataFrame:
         finals = t.where(F.col("phase") == "final").select(*EXECUTION).distinct()
         initial = t.where(F.col("phase") == "initial").join(finals, EXECUTION, "left_anti")
         return t.where(F.col("phase") == "final").unionByName(initial)
-    return h.derived("effective_plan", build)
+    return h.stored("effective_plan", build)
 
 
 def metric(name: str) -> Column:
