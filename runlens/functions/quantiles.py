@@ -7,8 +7,9 @@ is computed here from counts.
 
 The values are first counted per ``(group, value)``; that aggregation is
 partial on the map side, so a stage with a billion tasks but ten thousand
-distinct durations ships ten thousand rows to one reducer, not a billion.
-A running sum of the counts over the distinct values then locates each rank.
+distinct durations ships ten thousand rows, not a billion.  Ranks are then
+located in two steps (value bins, then values inside the chosen bins), so no
+window ever holds all of a huge stage's distinct values.
 """
 
 from __future__ import annotations
@@ -26,22 +27,49 @@ def quantile_index(q: Column, n: Column) -> Column:
     return F.least(F.floor(q * n), n - 1)
 
 
+# Bins per doubling of |value|: a bin spans about 1% of its values, so a bin
+# holds few distinct values however many tasks share a stage.
+BINS_PER_OCTAVE = 64
+
+
+def value_bin(value: Column) -> Column:
+    """A bin number that never decreases as ``value`` grows (log scale, sign aware)."""
+    v = value.cast("double")
+    b = F.floor(F.log2(F.abs(v) + 1) * BINS_PER_OCTAVE).cast("long")
+    return F.when(v < 0, -b - 1).otherwise(b)
+
+
 def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
                     quantiles: Sequence[float] = DEFAULT_QUANTILES) -> DataFrame:
-    """Long rows ``(*group, quantile, value)``; null values are ignored."""
+    """Long rows ``(*group, quantile, value)``; null values are ignored.
+
+    Two levels keep every window small.  Values are counted per
+    ``(group, value)`` (map-side partial aggregation), and the counts are
+    summed per value bin.  A running sum over a group's bins (a few thousand
+    rows at most) locates, for each quantile, the bin holding its rank and
+    the rank inside that bin.  Only values in those bins are then ranked,
+    one window per ``(group, bin)``.  The result is exact.
+    """
     counted = (df.where(F.col(value).isNotNull())
-               .groupBy(*group, value).agg(F.count(F.lit(1)).alias("_cnt")))
+               .groupBy(*group, value).agg(F.count(F.lit(1)).alias("_cnt"))
+               .withColumn("_bin", value_bin(F.col(value))))
+    bins = counted.groupBy(*group, "_bin").agg(F.sum("_cnt").alias("_bcnt"))
     by_group = Window.partitionBy(*group)
-    running = by_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.select(
-        *group, value, "_cnt",
-        F.sum("_cnt").over(running).alias("_upto"),
-        F.sum("_cnt").over(by_group).alias("_n"),
-    )
+    upto = by_group.orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bins = bins.select(*group, "_bin", "_bcnt", F.sum("_bcnt").over(upto).alias("_upto"),
+                       F.sum("_bcnt").over(by_group).alias("_n"))
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    picked = (ranked.withColumn("quantile", F.explode(qs))
-              .withColumn("_idx", quantile_index(F.col("quantile"), F.col("_n")))
-              .where((F.col("_upto") - F.col("_cnt") <= F.col("_idx")) & (F.col("_idx") < F.col("_upto"))))
+    targets = (bins.withColumn("quantile", F.explode(qs))
+               .withColumn("_idx", quantile_index(F.col("quantile"), F.col("_n")))
+               .where((F.col("_upto") - F.col("_bcnt") <= F.col("_idx")) & (F.col("_idx") < F.col("_upto")))
+               .select(*group, "_bin", "quantile",
+                       (F.col("_idx") - (F.col("_upto") - F.col("_bcnt"))).alias("_rank")))
+    in_targets = counted.join(targets.select(*group, "_bin").distinct(), [*group, "_bin"], "left_semi")
+    by_bin = Window.partitionBy(*group, "_bin").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = in_targets.withColumn("_upto2", F.sum("_cnt").over(by_bin))
+    picked = ranked.join(targets, [*group, "_bin"]).where(
+        (F.col("_upto2") - F.col("_cnt") <= F.col("_rank")) & (F.col("_rank") < F.col("_upto2")))
     return picked.select(*group, "quantile", F.col(value).alias("value"))
 
 
