@@ -33,25 +33,36 @@ def export_json(spark: SparkSession, source, out: str | None = None) -> DataFram
     return write_json(current_attempts(h.table("app_attempts")), out or fresh_dir(spark, "json"))
 
 
-def numbered_attempt_lines(h: RunHistory, app_ids: Iterable[str] | None = None) -> DataFrame:
+def numbered_attempt_lines(h: RunHistory, app_ids: Iterable[str] | None = None,
+                           partitions: int | None = None) -> DataFrame:
     """All lines of the chosen attempts, malformed included, with ``seq`` in file order.
 
-    Each file's lines are numbered within the file; a file's offset is the
-    line count of the attempt's earlier files, computed on a table of one row
-    per file.  No task holds more than one file.
+    Lines are range-partitioned and sorted by (attempt, rolling index, path,
+    line number) and stored with their partition and position, so a large
+    attempt spreads over many partitions.  An attempt's offset in each
+    partition is the count of its lines in earlier partitions, taken from a
+    table of one row per (attempt, partition); no task ever holds a whole
+    attempt or a whole file.
     """
+    spark = h.spark
     lines = event_lines(h)
     if app_ids is not None:
         lines = lines.where(F.col("app_id").isin(list(app_ids)))
-    lines = lines.select(*ATTEMPT, "log_path", "file_index", "line_no", F.col("json").alias("line"))
-    in_file = F.row_number().over(Window.partitionBy("log_path").orderBy("line_no"))
-    lines = lines.withColumn("_in_file", in_file)
-    files = lines.groupBy(*ATTEMPT, "file_index", "log_path").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*ATTEMPT).orderBy("file_index", "log_path").rowsBetween(
-        Window.unboundedPreceding, -1)
-    files = files.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return lines.join(files.drop("_n"), ATTEMPT + ["file_index", "log_path"]).select(
-        *ATTEMPT, (F.col("_offset") + F.col("_in_file")).alias("seq"), "log_path", "line_no", "line")
+    order = [*ATTEMPT, "file_index", "log_path", "line_no"]
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    staged = (lines.select(*order, F.col("json").alias("line"))
+              .repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumns({"_part": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}))
+    path = fresh_dir(spark, "numbered_lines")
+    staged.write.parquet(path)
+    stored = spark.read.schema(staged.schema).parquet(path)
+    spans = stored.groupBy(*ATTEMPT, "_part").agg(F.count(F.lit(1)).alias("_n"),
+                                                  F.min("_pos").alias("_first"))
+    earlier = Window.partitionBy(*ATTEMPT).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    return stored.join(spans, [*ATTEMPT, "_part"]).select(
+        *ATTEMPT, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("seq"),
+        "log_path", "line_no", "line")
 
 
 def export_event_logs(spark: SparkSession, source, app_ids: Iterable[str] | None = None,
@@ -63,9 +74,9 @@ def export_event_logs(spark: SparkSession, source, app_ids: Iterable[str] | None
     an attempt's files in name order yields its lines in original order.
     """
     h = RunHistory.of(spark, source)
-    rows = numbered_attempt_lines(h, app_ids)
-    path = out or fresh_dir(spark, "event_logs")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = numbered_attempt_lines(h, app_ids, n)
+    path = out or fresh_dir(spark, "event_logs")
     (rows.repartitionByRange(n, *ATTEMPT, "seq").sortWithinPartitions(*ATTEMPT, "seq")
      .select(*ATTEMPT, "line").write.mode("overwrite").partitionBy(*ATTEMPT)
      .option("compression", "gzip").text(path))

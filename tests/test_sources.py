@@ -51,3 +51,38 @@ def test_unsupported_codec_is_rejected():
         assert "codec" in str(e)
     else:
         raise AssertionError("lz4 entry was accepted")
+
+
+def test_exported_logs_read_back_in_original_order(spark):
+    import glob
+    import gzip
+
+    from runlens.sources.sinks import export_event_logs
+    from tests.helpers import history
+
+    # Made-up logs: a rolling log in two files and a single-file log with a torn line.
+    roll = "s3a://x/eventlog_v2_app-5_1"
+    rows = []
+    for index in (2, 1):
+        for n in range(1, 41):
+            rows.append({"log_path": f"{roll}/events_{index}_app-5_1", "line_no": n,
+                         "line": json.dumps({"Event": "E", "file": index, "n": n})})
+    rows += [{"log_path": "hdfs:///y/app-6", "line_no": n, "line": json.dumps({"Event": "E", "n": n})}
+             for n in range(1, 11)]
+    rows.append({"log_path": "hdfs:///y/app-6", "line_no": 11, "line": '{"Event":"E","n":'})
+    out = tempfile.mkdtemp(prefix="runlens-export-") + "/out"
+    got = export_event_logs(spark, history(spark, log_lines=rows), out=out, partitions=5)
+    seqs = {(r["app_id"], r["seq"]): r["line"] for r in got.collect()}
+    assert sorted(k[1] for k in seqs if k[0] == "app-5") == list(range(1, 81))
+
+    def read_back(folder):
+        text = []
+        for f in sorted(glob.glob(os.path.join(folder, "part-*"))):
+            with gzip.open(f, "rt") as g:
+                text += g.read().splitlines()
+        return text
+
+    app5 = read_back(os.path.join(out, "app_id=app-5", "attempt_id=1"))
+    assert app5 == [json.dumps({"Event": "E", "file": i, "n": n}) for i in (1, 2) for n in range(1, 41)]
+    app6 = read_back(os.path.join(out, "app_id=app-6", "attempt_id=__HIVE_DEFAULT_PARTITION__"))
+    assert app6[-1] == '{"Event":"E","n":' and len(app6) == 11
