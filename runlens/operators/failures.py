@@ -68,6 +68,39 @@ def task_locality(spark: SparkSession, source) -> DataFrame:
         (F.col("n_tasks") - F.col("process_local")).cast("double"), F.col("n_tasks").cast("double")))
 
 
+# A task is slow on its host when it takes more than this multiple of its stage median.
+SLOW_TASK_FACTOR = 2.0
+
+
+def failed_stage_reasons(spark: SparkSession, source) -> DataFrame:
+    """Per attempt and failure reason (its first line), failed stage attempts and the jobs they failed."""
+    h = RunHistory.of(spark, source)
+    st = h.table("run_stages").where(F.col("status") == "FAILED").select(
+        *STAGE, F.coalesce(F.nullif(F.trim(F.substring_index("failure_reason", "\n", 1)), F.lit("")),
+                           F.lit("unknown")).alias("reason"))
+    jobs = h.table("run_jobs").where(F.col("status") == "FAILED").select(
+        *ATTEMPT, "job_id", F.explode(F.array_distinct("stage_ids")).alias("stage_id"))
+    j = st.join(jobs, ATTEMPT + ["stage_id"], "left")
+    return j.groupBy(*ATTEMPT, "reason").agg(
+        F.count_distinct("stage_id", "stage_attempt").alias("n_stage_attempts"),
+        F.array_sort(F.collect_set("stage_id")).alias("stage_ids"),
+        F.count_distinct("job_id").alias("n_failed_jobs"))
+
+
+def slow_hosts(spark: SparkSession, source) -> DataFrame:
+    """Per attempt and host, successful tasks slower than twice their stage median."""
+    from runlens.operators.diagnostics import _durations, stage_duration_quantiles
+    h = RunHistory.of(spark, source)
+    med = stage_duration_quantiles(h).select(*STAGE, "p50_ms")
+    d = _durations(h).join(med, STAGE)
+    slow = (F.col("p50_ms") > 0) & (F.col("duration_ms") > F.col("p50_ms") * SLOW_TASK_FACTOR)
+    agg = d.groupBy(*ATTEMPT, "host").agg(
+        F.count(F.lit(1)).alias("n_tasks"), F.count_if(slow).alias("n_slow"),
+        F.count_distinct(F.when(slow, F.struct("stage_id", "stage_attempt"))).alias("n_stages_slow"))
+    return agg.withColumn("slow_share", F.try_divide(F.col("n_slow").cast("double"),
+                                                     F.col("n_tasks").cast("double")))
+
+
 # Expected-result SQL (DuckDB) stating what the jobs above return.
 EXECUTOR_LOSSES_SQL = """
 SELECT app_id, coalesce(attempt_id, '') AS attempt_id, remove_reason, count(*) AS n_executors,
@@ -111,3 +144,31 @@ SELECT app_id, attempt_id, stage_id, stage_attempt, count(*) AS n_tasks,
        (count(*) - count(*) FILTER (WHERE locality = 'PROCESS_LOCAL')) / count(*) AS remote_share
 FROM t GROUP BY ALL
 """
+
+
+FAILED_STAGE_REASONS_SQL = """
+WITH st AS (SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, stage_id, stage_attempt,
+                   coalesce(nullif(trim(split_part(failure_reason, chr(10), 1)), ''), 'unknown') AS reason
+            FROM run_stages WHERE status = 'FAILED'),
+j AS (SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, job_id, unnest(stage_ids) AS stage_id
+      FROM run_jobs WHERE status = 'FAILED')
+SELECT st.app_id, st.attempt_id, st.reason, count(DISTINCT (st.stage_id, st.stage_attempt)) AS n_stage_attempts,
+       list_sort(list_distinct(list(st.stage_id))) AS stage_ids, count(DISTINCT j.job_id) AS n_failed_jobs
+FROM st LEFT JOIN j ON j.app_id = st.app_id AND j.attempt_id = st.attempt_id AND j.stage_id = st.stage_id
+GROUP BY 1, 2, 3
+"""
+
+
+def _slow_hosts_sql() -> str:
+    from runlens.operators.diagnostics import _SUCCESS_DURATIONS
+    return _SUCCESS_DURATIONS + """
+, x AS (SELECT t.*, q.p50 > 0 AND t.d > 2 * q.p50 AS slow
+        FROM t JOIN q USING (app_id, attempt_id, stage_id, stage_attempt))
+SELECT app_id, attempt_id, host, count(*) AS n_tasks, count(*) FILTER (WHERE slow) AS n_slow,
+       count(DISTINCT (stage_id, stage_attempt)) FILTER (WHERE slow) AS n_stages_slow,
+       count(*) FILTER (WHERE slow) / count(*) AS slow_share
+FROM x GROUP BY 1, 2, 3
+"""
+
+
+SLOW_HOSTS_SQL = _slow_hosts_sql()
