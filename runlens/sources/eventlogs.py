@@ -144,17 +144,49 @@ def ingest_event_logs(spark: SparkSession, source) -> DataFrame:
     return events(RunHistory.of(spark, source))
 
 
-def read_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read plain or zstd event-log files under ``path`` as ``(log_path, line_no, line)``.
+# Compressed logs still being written: Spark's text reader cannot decode them.
+LIVE_COMPRESSED = r"\.(zstd|zst)\.inprogress$"
+# Codecs this reader does not decode.
+UNSUPPORTED_CODECS = r"\.(lz4|lzf|snappy)(\.inprogress)?$"
+LINE_SCHEMA = "log_path string, line_no bigint, line string"
+
+
+def _decode_live(batches):
+    """Lines of in-progress zstd logs; a cut final frame yields what it holds."""
+    import pandas as pd
+    import zstandard
+    for pdf in batches:
+        rows = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            text = zstandard.ZstdDecompressor().decompressobj().decompress(bytes(content))
+            lines = text.decode("utf-8", errors="replace").split("\n")
+            if lines and lines[-1] == "":
+                lines.pop()
+            rows += [(path, i, line) for i, line in enumerate(lines, start=1)]
+        yield pd.DataFrame(rows, columns=["log_path", "line_no", "line"])
+
 
-    A compressed file cannot be split, so parallelism comes from the number
-    of files; a large plain file is read in several splits and still numbered
-    correctly (see :func:`numbered_lines`).
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read event-log files under ``path`` as ``(log_path, line_no, line)``.
+
+    Plain and finished zstd files are read by Spark's text reader; a
+    compressed file cannot be split, so parallelism comes from the number of
+    files, and a large plain file is read in several splits and still
+    numbered correctly (see :func:`numbered_lines`).  In-progress zstd files
+    are decoded from their bytes, one file per row.  Logs in other codecs are
+    rejected rather than read as garbage.
     """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    unsupported = files.where(F.col("path").rlike(UNSUPPORTED_CODECS)).select("path").limit(1).collect()
+    if unsupported:
+        raise ValueError(f"event log {unsupported[0][0]} uses a codec this reader does not decode")
     raw = (spark.read.option("recursiveFileLookup", "true").text(path)
            .select(F.col("_metadata.file_path").alias("log_path"),
-                   F.col("_metadata.file_block_start").alias("block_start"), "value"))
-    return numbered_lines(raw)
+                   F.col("_metadata.file_block_start").alias("block_start"), "value")
+           .where(~F.col("log_path").rlike(LIVE_COMPRESSED)))
+    live = (files.where(F.col("path").rlike(LIVE_COMPRESSED)).select("path", "content")
+            .mapInPandas(_decode_live, LINE_SCHEMA))
+    return numbered_lines(raw).unionByName(live)
 
 
 def numbered_lines(raw: DataFrame) -> DataFrame:

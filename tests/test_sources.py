@@ -86,3 +86,37 @@ def test_exported_logs_read_back_in_original_order(spark):
     assert app5 == [json.dumps({"Event": "E", "file": i, "n": n}) for i in (1, 2) for n in range(1, 41)]
     app6 = read_back(os.path.join(out, "app_id=app-6", "attempt_id=__HIVE_DEFAULT_PARTITION__"))
     assert app6[-1] == '{"Event":"E","n":' and len(app6) == 11
+
+
+def test_zstd_logs_finished_and_in_progress(spark):
+    folder = tempfile.mkdtemp(prefix="runlens-zstd-") + "/eventlog_v2_app-8_1"
+    os.makedirs(folder)
+    # Made-up rolling log: a finished zstd file and a live one whose last frame is cut.
+    text = "\n".join(json.dumps({"Event": "E", "n": i}) for i in range(100)) + "\n"
+    with open(os.path.join(folder, "events_1_app-8_1.zstd"), "wb") as f:
+        f.write(zstandard.ZstdCompressor().compress(text.encode()))
+    # A live writer flushes whole blocks as it goes and has not finished the frame.
+    writer = zstandard.ZstdCompressor().compressobj()
+    live = b""
+    for start in range(0, 100, 10):
+        chunk = "".join(json.dumps({"Event": "E", "n": i}) + "\n" for i in range(start, start + 10))
+        live += writer.compress(chunk.encode()) + writer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    with open(os.path.join(folder, "events_2_app-8_1.zstd.inprogress"), "wb") as f:
+        f.write(live[:-3])
+    rows = read_log_files(spark, os.path.dirname(folder)).collect()
+    first = sorted((r["line_no"], r["line"]) for r in rows if r["log_path"].endswith(".zstd"))
+    assert first == [(i + 1, json.dumps({"Event": "E", "n": i})) for i in range(100)]
+    second = sorted(r["line_no"] for r in rows if r["log_path"].endswith(".inprogress"))
+    assert second and second == list(range(1, len(second) + 1))
+
+
+def test_unsupported_codec_files_are_rejected(spark):
+    folder = tempfile.mkdtemp(prefix="runlens-lz4-")
+    with open(os.path.join(folder, "app-9.lz4"), "wb") as f:
+        f.write(b"\x04\x22\x4d\x18")
+    try:
+        read_log_files(spark, folder)
+    except ValueError as e:
+        assert "codec" in str(e)
+    else:
+        raise AssertionError("lz4 log was accepted")
