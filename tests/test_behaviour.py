@@ -197,3 +197,30 @@ def test_preorder_with_unordered_ids():
     assert out.loc[0, "pre"] == 0 and out.loc[5, "pre"] == 1 and out.loc[1, "pre"] == 2
     assert out.loc[0, "last"] == 4 and out.loc[1, "last"] == 4 and out.loc[5, "last"] == 1
     assert bool(out.loc[5, "reused"]) and not bool(out.loc[1, "reused"])
+
+
+def test_scorecard_bands_at_their_edges(spark):
+    from runlens.operators.findings import grade
+    cases = [("gc_share", 0.05, "ok"), ("gc_share", 0.0501, "warning"), ("gc_share", 0.15, "warning"),
+             ("gc_share", 0.1501, "critical"), ("partition_mb", 64.0, "ok"), ("partition_mb", 63.9, "warning"),
+             ("partition_mb", 16.0, "warning"), ("partition_mb", 15.9, "critical"),
+             ("partition_mb", 1024.0, "warning"), ("partition_mb", 1024.1, "critical"),
+             ("executor_memory_use", 0.7, "ok"), ("executor_memory_use", 0.95, "warning"),
+             ("executor_memory_use", 0.951, "critical"), ("executor_memory_use", 0.5, "warning"),
+             ("executor_memory_use", 0.49, "critical"), ("mean_file_mb", 64.0, "ok"),
+             ("mean_file_mb", 3.0, "warning"), ("mean_file_mb", 2.9, "critical"),
+             ("memory_spill_share", 0.0, "ok"), ("memory_spill_share", 0.01, "warning"),
+             ("files_replaced_share", 0.61, "critical")]
+    df = spark.createDataFrame([(m, v) for m, v, _ in cases], "metric string, value double")
+    got = [r[0] for r in df.select(grade(F.col("metric"), F.col("value"))).collect()]
+    assert got == [g for _, _, g in cases]
+
+
+def test_comparison_advice_cases(spark):
+    h = history(spark, app_attempts=[_attempt("b", "bench", 1), _attempt("c", "bench", 2)],
+                sql_runs=[_sql("b", 1, "q1", 100), _sql("c", 1, "q1", 200),
+                          _sql("b", 2, "q2", 300), _sql("c", 2, "q2", 100)],
+                env_properties=[{"app_id": "c", "attempt_id": None, "scope": "spark",
+                                 "key": "spark.sql.shuffle.partitions", "value": "10"}])
+    cases = {r["case"] for r in compare.comparison_advice(spark, h).collect()}
+    assert cases == {"mixed_result", "config_change"}
