@@ -250,3 +250,18 @@ ev AS (
 """
 
 INGEST_EVENT_LOGS_SQL = EVENTS_CTE + "SELECT * FROM ev"
+
+
+def read_event_logs(spark: SparkSession, path: str, quarantine_to: str | None = None) -> DataFrame:
+    """Typed, attempt-tagged events of every event-log file under ``path``.
+
+    Plain, zstd, rolling and in-progress logs are read with
+    :func:`read_log_files`; malformed lines are written to ``quarantine_to``
+    (JSON, with path and line number) when a folder is given.
+    """
+    lines = read_log_files(spark, path)
+    tagged = tag_lines(lines, attempt_of_directories(lines))
+    if quarantine_to is not None:
+        (tagged.where(F.col("malformed")).select("log_path", "line_no", F.col("json").alias("line"))
+         .write.mode("overwrite").json(quarantine_to))
+    return tagged.where(~F.col("malformed")).select(*EVENT_COLUMNS)

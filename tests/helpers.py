@@ -19,8 +19,12 @@ def table(spark: SparkSession, name: str, rows: list[dict]):
     return spark.createDataFrame(full, s)
 
 
-def history(spark: SparkSession, **tables: list[dict]) -> RunHistory:
+def history(spark: SparkSession, repartition: dict[str, int] | None = None,
+            **tables: list[dict]) -> RunHistory:
+    """A history of the given rows; ``repartition`` spreads a table over n partitions."""
     frames = {name: table(spark, name, tables.get(name, [])) for name in SCHEMAS}
+    for name, n in (repartition or {}).items():
+        frames[name] = frames[name].repartition(n)
     return RunHistory(spark, None, frames)
 
 

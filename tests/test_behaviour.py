@@ -224,3 +224,15 @@ def test_comparison_advice_cases(spark):
                                  "key": "spark.sql.shuffle.partitions", "value": "10"}])
     cases = {r["case"] for r in compare.comparison_advice(spark, h).collect()}
     assert cases == {"mixed_result", "config_change"}
+
+
+def test_repartitioning_and_equal_ids_across_applications(spark):
+    # Two applications reuse the same stage and task ids; their rows must never mix.
+    tasks = [task(app=app, task_id=i, stage=1, launch=0, finish=(i + 1) * scale)
+             for app, scale in (("a", 10), ("b", 1000)) for i in range(10)]
+    h = history(spark, task_attempts=tasks)
+    base = {(r["app_id"], r["p50_ms"]) for r in diagnostics.task_skew(spark, h).collect()}
+    assert base == {("a", 60), ("b", 6000)}
+    moved = history(spark, task_attempts=tasks,
+                    repartition={"task_attempts": 7})
+    assert {(r["app_id"], r["p50_ms"]) for r in diagnostics.task_skew(spark, moved).collect()} == base

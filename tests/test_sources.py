@@ -120,3 +120,19 @@ def test_unsupported_codec_files_are_rejected(spark):
         assert "codec" in str(e)
     else:
         raise AssertionError("lz4 log was accepted")
+
+
+def test_read_event_logs_tags_and_quarantines(spark):
+    from runlens.sources.eventlogs import read_event_logs
+    folder = tempfile.mkdtemp(prefix="runlens-read-")
+    # Made-up single-file log with a torn last line.
+    with open(os.path.join(folder, "app-4_2.inprogress"), "w") as f:
+        f.write(json.dumps({"Event": "SparkListenerLogStart", "Spark Version": "4.1.2"}) + "\n")
+        f.write(json.dumps({"Event": "SparkListenerApplicationStart", "App ID": "app-4",
+                            "App Attempt ID": "2", "App Name": "n", "Timestamp": 1, "User": "u"}) + "\n")
+        f.write('{"Event":"SparkListenerJobSta\n')
+    bad = os.path.join(folder + "-bad")
+    rows = read_event_logs(spark, folder, quarantine_to=bad).collect()
+    assert [(r["app_id"], r["attempt_id"], r["line_no"]) for r in sorted(rows, key=lambda r: r["line_no"])] == [
+        ("app-4", "2", 1), ("app-4", "2", 2)]
+    assert [r["line_no"] for r in spark.read.json(bad).collect()] == [3]
