@@ -40,6 +40,20 @@ class RunHistory:
             _OPEN[key] = cls(spark, str(source))
         return _OPEN[key]
 
+    @classmethod
+    def forget(cls, spark: SparkSession, source: str) -> None:
+        """Drop the session's cached history of a folder, so the next use re-reads it."""
+        _OPEN.pop((spark.sparkContext.applicationId, str(source)), None)
+
+    def release(self) -> None:
+        """Delete the folders this history stored in this run and forget its tables."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for key in [k for k in self._cache if k.endswith("@path")]:
+            path = jvm.org.apache.hadoop.fs.Path(self._cache[key])
+            path.getFileSystem(conf).delete(path, True)
+        self._cache.clear()
+
     def raw(self, name: str) -> DataFrame:
         """A captured table as stored, with its fixed schema."""
         if name in self._given:

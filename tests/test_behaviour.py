@@ -236,3 +236,14 @@ def test_repartitioning_and_equal_ids_across_applications(spark):
     moved = history(spark, task_attempts=tasks,
                     repartition={"task_attempts": 7})
     assert {(r["app_id"], r["p50_ms"]) for r in diagnostics.task_skew(spark, moved).collect()} == base
+
+
+def test_release_removes_only_stored_folders(spark):
+    import os
+    h = history(spark, task_attempts=[task(task_id=1)])
+    h.table("task_attempts").count()
+    path = h.stored_path("table_task_attempts")
+    local = path.replace("file:", "")
+    assert os.path.isdir(local)
+    h.release()
+    assert not os.path.exists(local)
