@@ -84,7 +84,7 @@ def latest_attempt(spark: SparkSession, source) -> DataFrame:
 def latest_applications(spark: SparkSession, source, n: int = 1) -> DataFrame:
     """The ``n`` most recently started applications, ranked from 1."""
     h = RunHistory.of(spark, source)
-    top = (h.latest_attempts().select("app_id", "app_name", "start_ms")
+    top = (h.latest_attempts().select("app_id", F.col("captured_name").alias("app_name"), "start_ms")
            .orderBy(F.col("start_ms").desc(), "app_id").limit(n))
     rank = F.row_number().over(Window.orderBy(F.col("start_ms").desc(), "app_id"))
     return top.select(rank.cast("int").alias("rank"), "app_id", "app_name", "start_ms")
@@ -253,7 +253,7 @@ WITH c AS (
                             ORDER BY fetched_at DESC, last_updated_ms DESC NULLS LAST) AS rn
   FROM app_attempts),
 a AS (
-  SELECT app_id, attempt_id, trim(app_name) AS app_name, spark_user, start_ms,
+  SELECT app_id, attempt_id, trim(app_name) AS app_name, app_name AS captured_name, spark_user, start_ms,
          CASE WHEN end_ms = -1 THEN NULL ELSE end_ms END AS end_ms, last_updated_ms, duration_ms,
          completed, spark_version, log_source
   FROM c WHERE rn = 1),
@@ -277,7 +277,7 @@ FROM l
 
 LATEST_APPLICATIONS_SQL = _ATTEMPTS_CTE + """
 SELECT CAST(row_number() OVER (ORDER BY start_ms DESC, app_id) AS INTEGER) AS rank,
-       app_id, app_name, start_ms
+       app_id, captured_name AS app_name, start_ms
 FROM l WHERE latest_rank = 1
 ORDER BY start_ms DESC, app_id LIMIT 1
 """

@@ -126,8 +126,9 @@ def latest_captures(app_attempts: DataFrame) -> DataFrame:
     """One row per attempt: the capture with the largest ``fetched_at``.
 
     Ties go to the larger ``last_updated_ms``.  ``end_ms`` of -1 (still
-    running) becomes null and ``app_name`` is trimmed.  The capture count and
-    the first and last capture times are kept.
+    running) becomes null and ``app_name`` is trimmed (the name as captured is
+    kept in ``captured_name``).  The capture count and the first and last
+    capture times are kept.
     """
     cols = [c for c in app_attempts.columns if c not in ATTEMPT]
     latest = app_attempts.groupBy(*ATTEMPT).agg(
@@ -139,6 +140,7 @@ def latest_captures(app_attempts: DataFrame) -> DataFrame:
     return latest.select(*ATTEMPT, "r.*", "n_captures", "first_seen", "last_seen").withColumns(
         {
             "end_ms": F.when(F.col("end_ms") != -1, F.col("end_ms")),
+            "captured_name": F.col("app_name"),
             "app_name": F.trim("app_name"),
         }
     )
