@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runlens.sources.storage import materialize
+
 DEFAULT_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 
 
@@ -44,16 +46,23 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
     """Long rows ``(*group, quantile, value)``; null values are ignored.
 
     Two levels keep every window small.  Values are counted per
-    ``(group, value)`` (map-side partial aggregation), and the counts are
-    summed per value bin.  A running sum over a group's bins (a few thousand
-    rows at most) locates, for each quantile, the bin holding its rank and
-    the rank inside that bin.  Only values in those bins are then ranked,
-    one window per ``(group, bin)``.  The result is exact.
+    ``(group, value)`` (map-side partial aggregation); a running count inside
+    each value bin is taken in one window partitioned by ``(group, bin)`` and
+    stored, since both levels read it.  A running sum over a group's bin
+    totals (a few thousand rows at most) then locates, for each quantile, the
+    bin holding its rank and the rank inside that bin, and the stored values
+    of those bins give the answer.  The result is exact.
     """
     counted = (df.where(F.col(value).isNotNull())
                .groupBy(*group, value).agg(F.count(F.lit(1)).alias("_cnt"))
                .withColumn("_bin", value_bin(F.col(value))))
-    bins = counted.groupBy(*group, "_bin").agg(F.sum("_cnt").alias("_bcnt"))
+    in_bin = Window.partitionBy(*group, "_bin")
+    ranked = materialize(counted.select(
+        *group, value, "_bin", "_cnt",
+        F.sum("_cnt").over(in_bin.orderBy(value).rowsBetween(Window.unboundedPreceding,
+                                                             Window.currentRow)).alias("_upto2"),
+        F.sum("_cnt").over(in_bin).alias("_bcnt")), "value_counts")
+    bins = ranked.where(F.col("_upto2") == F.col("_bcnt")).select(*group, "_bin", "_bcnt")
     by_group = Window.partitionBy(*group)
     upto = by_group.orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bins = bins.select(*group, "_bin", "_bcnt", F.sum("_bcnt").over(upto).alias("_upto"),
@@ -64,10 +73,6 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
                .where((F.col("_upto") - F.col("_bcnt") <= F.col("_idx")) & (F.col("_idx") < F.col("_upto")))
                .select(*group, "_bin", "quantile",
                        (F.col("_idx") - (F.col("_upto") - F.col("_bcnt"))).alias("_rank")))
-    in_targets = counted.join(targets.select(*group, "_bin").distinct(), [*group, "_bin"], "left_semi")
-    by_bin = Window.partitionBy(*group, "_bin").orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = in_targets.withColumn("_upto2", F.sum("_cnt").over(by_bin))
     picked = ranked.join(targets, [*group, "_bin"]).where(
         (F.col("_upto2") - F.col("_cnt") <= F.col("_rank")) & (F.col("_rank") < F.col("_upto2")))
     return picked.select(*group, "quantile", F.col(value).alias("value"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.keys import ATTEMPT, STAGE
@@ -77,11 +77,10 @@ def task_quantiles(spark: SparkSession, source,
     q = exact_quantiles(long, STAGE + ["metric"], "value", quantiles)
     group = F.regexp_extract("metric", r"^(input|output|shuffle_read|shuffle_write)_(bytes|records)$", 1)
     q = q.withColumn("_group", group)
-    positive = (q.where((F.col("_group") != "") & F.col("metric").endswith("_bytes")
-                        & (F.col("value") > 0))
-                .select(*STAGE, "_group").distinct().withColumn("_shown", F.lit(True)))
-    shown = q.join(positive, STAGE + ["_group"], "left").where(
-        (F.col("_group") == "") | F.col("_shown").isNotNull())
+    positive = F.max(F.when(F.col("metric").endswith("_bytes") & (F.col("value") > 0), F.lit(1))).over(
+        Window.partitionBy(*STAGE, "_group"))
+    shown = q.withColumn("_positive", positive).where(
+        (F.col("_group") == "") | F.col("_positive").isNotNull())
     return shown.select(*STAGE, "metric", "quantile", "value")
 
 
