@@ -458,3 +458,98 @@ def display_sql(spark: SparkSession, source) -> DataFrame:
         clip(F.col("description"), 50).alias("description"),
         duration_text(F.col("duration_ms")).alias("duration"),
         F.when(F.size(jobs) > 0, F.array_join(jobs, ", ")).otherwise(F.lit("None")).alias("jobs"))
+
+
+def job_detail(spark: SparkSession, source) -> DataFrame:
+    """Per job: readable times, its stage ids, and stage and task counts by state."""
+    h = RunHistory.of(spark, source)
+    j = h.table("run_jobs")
+    name = F.when(F.trim("name") != "", F.col("name")).otherwise(F.col("description"))
+    return j.select(
+        *ATTEMPT, "job_id", name.alias("name"), "status",
+        utc_time(F.col("submit_ms")).alias("submitted"), utc_time(F.col("complete_ms")).alias("completed"),
+        duration_text(F.col("complete_ms") - F.col("submit_ms")).alias("duration"),
+        F.array_join("stage_ids", ", ").alias("stage_ids_text"),
+        "num_active_stages", "num_completed_stages", "num_skipped_stages", "num_failed_stages",
+        "num_tasks", "num_active_tasks", "num_completed_tasks", "num_skipped_tasks", "num_failed_tasks",
+        "num_killed_tasks")
+
+
+def sql_detail(spark: SparkSession, source) -> DataFrame:
+    """Per SQL execution: status, duration, job id lists (``None`` when empty), error, plan size."""
+    from runlens.plans.tree import effective_plan
+    h = RunHistory.of(spark, source)
+    s = h.table("sql_runs")
+    nodes = effective_plan(h).where(~F.col("reused")).groupBy(*EXECUTION_KEY).agg(
+        F.count(F.lit(1)).alias("n_plan_nodes"))
+
+    def ids(c: str):
+        return F.when(F.coalesce(F.size(c), F.lit(0)) > 0, F.array_join(F.array_sort(c), ", ")) \
+            .otherwise(F.lit("None"))
+    return s.join(nodes, EXECUTION_KEY, "left").select(
+        *EXECUTION_KEY, "status", "description", duration_text(F.col("duration_ms")).alias("duration"),
+        ids("success_job_ids").alias("succeeded_jobs"), ids("failed_job_ids").alias("failed_jobs"),
+        ids("running_job_ids").alias("running_jobs"), "error_message",
+        F.coalesce("n_plan_nodes", F.lit(0)).alias("n_plan_nodes"))
+
+
+EXECUTION_KEY = ["app_id", "attempt_id", "execution_id"]
+
+
+def list_rdds(spark: SparkSession, source) -> DataFrame:
+    """Cached RDDs per attempt, from the event logs, with readable sizes."""
+    from runlens.operators.entities import build_rdds
+    r = build_rdds(spark, RunHistory.of(spark, source))
+    return r.select(*ATTEMPT, "rdd_id", "num_cached_partitions",
+                    size_text(F.col("memory_used")).alias("memory"), size_text(F.col("disk_used")).alias("disk"))
+
+
+def list_processes(spark: SparkSession, source) -> DataFrame:
+    """Auxiliary processes per attempt, from the event logs, with the names of their logs."""
+    from runlens.operators.entities import build_processes
+    p = build_processes(spark, RunHistory.of(spark, source))
+    return p.select(*ATTEMPT, "process_id", "host_port", "total_cores", "is_active",
+                    F.array_join("log_names", ", ").alias("logs"))
+
+
+JOB_DETAIL_SQL = """
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, job_id,
+       CASE WHEN trim(name) <> '' THEN name ELSE description END AS name, status,
+       CASE WHEN submit_ms IS NULL OR submit_ms = 0 THEN 'N/A'
+            ELSE strftime(make_timestamp(submit_ms * 1000), '%Y-%m-%d %H:%M:%S') || ' UTC' END AS submitted,
+       CASE WHEN complete_ms IS NULL OR complete_ms = 0 THEN 'N/A'
+            ELSE strftime(make_timestamp(complete_ms * 1000), '%Y-%m-%d %H:%M:%S') || ' UTC' END AS completed,
+       {duration} AS duration,
+       array_to_string(stage_ids, ', ') AS stage_ids_text, num_active_stages, num_completed_stages,
+       num_skipped_stages, num_failed_stages, num_tasks, num_active_tasks, num_completed_tasks,
+       num_skipped_tasks, num_failed_tasks, num_killed_tasks
+FROM (SELECT *, complete_ms - submit_ms AS d FROM run_jobs)
+"""
+
+_DURATION_SQL = """CASE WHEN d IS NULL OR d < 0 THEN 'N/A'
+            WHEN d < 1000 THEN CAST(d AS VARCHAR) || 'ms'
+            WHEN d < 60000 THEN CAST((d * 20 + 1000) // 2000 // 10 AS VARCHAR) || '.'
+                                || CAST((d * 20 + 1000) // 2000 % 10 AS VARCHAR) || 's'
+            WHEN d < 3600000 THEN CAST(d // 60000 AS VARCHAR) || 'm ' || CAST(d % 60000 // 1000 AS VARCHAR) || 's'
+            ELSE CAST(d // 3600000 AS VARCHAR) || 'h ' || CAST(d % 3600000 // 60000 AS VARCHAR) || 'm' END"""
+
+JOB_DETAIL_SQL = JOB_DETAIL_SQL.replace("{duration}", _DURATION_SQL)
+
+
+def _sql_detail_sql() -> str:
+    from runlens.plans.rules import _PLAN_CTE
+    ids = ("CASE WHEN coalesce(len({c}), 0) > 0 THEN array_to_string(list_sort({c}), ', ') "
+           "ELSE 'None' END")
+    return _PLAN_CTE + f"""
+, pn AS (SELECT app_id, attempt_id, execution_id, count(*) AS n FROM kept GROUP BY ALL),
+x AS (SELECT *, coalesce(attempt_id, '') AS att, duration_ms AS d FROM sql_runs)
+SELECT x.app_id, x.att AS attempt_id, x.execution_id, x.status, x.description,
+       {_DURATION_SQL} AS duration,
+       {ids.format(c='x.success_job_ids')} AS succeeded_jobs, {ids.format(c='x.failed_job_ids')} AS failed_jobs,
+       {ids.format(c='x.running_job_ids')} AS running_jobs, x.error_message,
+       coalesce(pn.n, 0) AS n_plan_nodes
+FROM x LEFT JOIN pn ON pn.app_id = x.app_id AND pn.attempt_id = x.att AND pn.execution_id = x.execution_id
+"""
+
+
+SQL_DETAIL_SQL = _sql_detail_sql()
