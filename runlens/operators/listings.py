@@ -553,3 +553,23 @@ FROM x LEFT JOIN pn ON pn.app_id = x.app_id AND pn.attempt_id = x.att AND pn.exe
 
 
 SQL_DETAIL_SQL = _sql_detail_sql()
+
+
+def _log_listing_sql() -> dict[str, str]:
+    from runlens.operators.compare import _with
+    from runlens.operators.entities import BUILD_PROCESSES_SQL, BUILD_RDDS_SQL
+    return {
+        "list_rdds": _with("WITH r AS (" + BUILD_RDDS_SQL.strip() + ")") + f"""
+SELECT app_id, attempt_id, rdd_id, num_cached_partitions, {_size_sql('CAST(memory_used AS HUGEINT)')} AS memory,
+       {_size_sql('CAST(disk_used AS HUGEINT)')} AS disk
+FROM r
+""",
+        "list_processes": _with("WITH p AS (" + BUILD_PROCESSES_SQL.strip() + ")") + """
+SELECT app_id, attempt_id, process_id, host_port, total_cores, is_active, array_to_string(log_names, ', ') AS logs
+FROM p
+""",
+    }
+
+
+LIST_RDDS_SQL = _log_listing_sql()["list_rdds"]
+LIST_PROCESSES_SQL = _log_listing_sql()["list_processes"]
