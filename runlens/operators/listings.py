@@ -526,12 +526,14 @@ SELECT app_id, coalesce(attempt_id, '') AS attempt_id, job_id,
 FROM (SELECT *, complete_ms - submit_ms AS d FROM run_jobs)
 """
 
-_DURATION_SQL = """CASE WHEN d IS NULL OR d < 0 THEN 'N/A'
-            WHEN d < 1000 THEN CAST(d AS VARCHAR) || 'ms'
-            WHEN d < 60000 THEN CAST((d * 20 + 1000) // 2000 // 10 AS VARCHAR) || '.'
-                                || CAST((d * 20 + 1000) // 2000 % 10 AS VARCHAR) || 's'
-            WHEN d < 3600000 THEN CAST(d // 60000 AS VARCHAR) || 'm ' || CAST(d % 60000 // 1000 AS VARCHAR) || 's'
-            ELSE CAST(d // 3600000 AS VARCHAR) || 'h ' || CAST(d % 3600000 // 60000 AS VARCHAR) || 'm' END"""
+# Duration text in SQL: the same rules as ``duration_text``; {d} is the milliseconds.
+_DURATION_TEMPLATE = """CASE WHEN {d} IS NULL OR {d} < 0 THEN 'N/A'
+            WHEN {d} < 1000 THEN CAST({d} AS VARCHAR) || 'ms'
+            WHEN {d} < 60000 THEN CAST(({d} * 20 + 1000) // 2000 // 10 AS VARCHAR) || '.'
+                                || CAST(({d} * 20 + 1000) // 2000 % 10 AS VARCHAR) || 's'
+            WHEN {d} < 3600000 THEN CAST({d} // 60000 AS VARCHAR) || 'm ' || CAST({d} % 60000 // 1000 AS VARCHAR) || 's'
+            ELSE CAST({d} // 3600000 AS VARCHAR) || 'h ' || CAST({d} % 3600000 // 60000 AS VARCHAR) || 'm' END"""
+_DURATION_SQL = _DURATION_TEMPLATE.format(d="d")
 
 JOB_DETAIL_SQL = JOB_DETAIL_SQL.replace("{duration}", _DURATION_SQL)
 
@@ -573,3 +575,56 @@ FROM p
 
 LIST_RDDS_SQL = _log_listing_sql()["list_rdds"]
 LIST_PROCESSES_SQL = _log_listing_sql()["list_processes"]
+
+
+def _display_sql() -> dict[str, str]:
+    from runlens.functions.formatting import STATUS_MARKS
+    marks = "CASE upper({s}) " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in STATUS_MARKS.items()) + \
+        " ELSE ' ' END"
+
+    def mark(col: str) -> str:
+        return f"concat_ws(' ', coalesce({marks.format(s=col)}, ' '), {col})"
+
+    def utc(col: str) -> str:
+        return (f"CASE WHEN {col} IS NULL OR {col} = 0 THEN 'N/A' "
+                f"ELSE strftime(make_timestamp({col} * 1000), '%Y-%m-%d %H:%M:%S') || ' UTC' END")
+
+    def dur(col: str) -> str:
+        return _DURATION_TEMPLATE.format(d=f"({col})")
+    return {
+        "display_applications": _ATTEMPTS_CTE + f"""
+SELECT app_id, substr(app_name, 1, 40) AS name,
+       {mark("CASE WHEN completed THEN 'COMPLETED' ELSE 'RUNNING' END")} AS status,
+       {utc('start_ms')} AS started, {utc('end_ms')} AS ended, {dur('duration_ms')} AS duration,
+       spark_user, CAST(n_attempts AS INTEGER) AS n_attempts
+FROM l WHERE latest_rank = 1
+""",
+        "display_jobs": f"""
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, job_id, {mark('status')} AS status,
+       substr(CASE WHEN trim(name) <> '' THEN name ELSE description END, 1, 50) AS name,
+       {utc('submit_ms')} AS submitted, {dur('complete_ms - submit_ms')} AS duration,
+       concat_ws('/', format('{{:,}}', num_completed_tasks), format('{{:,}}', num_tasks)) AS tasks
+FROM run_jobs
+""",
+        "display_executors": f"""
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, executor_id, substr(host_port, 1, 20) AS host,
+       CASE WHEN is_active THEN 'active' ELSE 'dead' END AS state, total_cores, total_tasks, failed_tasks,
+       {dur('total_duration_ms')} AS task_time, {dur('total_gc_ms')} AS gc_time,
+       concat_ws(' / ', {_size_sql('CAST(memory_used AS HUGEINT)')}, {_size_sql('CAST(max_memory AS HUGEINT)')})
+         AS storage
+FROM run_executors
+""",
+        "display_sql": f"""
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, execution_id, {mark('status')} AS status,
+       substr(description, 1, 50) AS description, {dur('duration_ms')} AS duration,
+       coalesce(nullif(array_to_string(list_sort(list_distinct(list_concat(coalesce(success_job_ids, []),
+         coalesce(failed_job_ids, []), coalesce(running_job_ids, [])))), ', '), ''), 'None') AS jobs
+FROM sql_runs
+""",
+    }
+
+
+DISPLAY_APPLICATIONS_SQL = _display_sql()["display_applications"]
+DISPLAY_JOBS_SQL = _display_sql()["display_jobs"]
+DISPLAY_EXECUTORS_SQL = _display_sql()["display_executors"]
+DISPLAY_SQL_SQL = _display_sql()["display_sql"]
