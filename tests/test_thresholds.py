@@ -68,3 +68,62 @@ def test_small_files_need_more_than_100_files_under_3_mib(spark):
                                    _scan(2, 101, 101 * 3 * MIB - 1)])
     got = [r["node_id"] for r in rules.small_files_read(spark, h).collect()]
     assert got == [2]
+
+
+def _env(app, **settings):
+    return [{"app_id": app, "attempt_id": "1", "scope": "spark", "key": k, "value": v} for k, v in settings.items()]
+
+
+def test_memory_per_core_bands(spark):
+    env = (_env("a", **{"spark.executor.memory": "16g", "spark.executor.cores": "4"})
+           + _env("b", **{"spark.executor.memory": "15g", "spark.executor.cores": "4"})
+           + _env("c", **{"spark.executor.memory": "65g", "spark.executor.cores": "4",
+                          "spark.executor.instances": "2"}))
+    h = history(spark, env_properties=env)
+    got = {r["app_id"]: (r["verdict"], r["total_memory_gb"]) for r in diagnostics.executor_sizing(spark, h).collect()}
+    assert got == {"a": ("ok", None), "b": ("pressure", None), "c": ("waste", 130.0)}
+
+
+def test_executor_heap_use_bands(spark):
+    env = [row for app in "abcd" for row in _env(app, **{"spark.executor.memory": "100m"})]
+    peaks = {"a": 70 * MIB, "b": 70 * MIB - 1, "c": 95 * MIB, "d": 95 * MIB + 1}
+    ex = [{"app_id": app, "attempt_id": "1", "executor_id": "1", "peak_heap_bytes": p} for app, p in peaks.items()]
+    h = history(spark, env_properties=env, run_executors=ex)
+    got = {r["app_id"]: (r["verdict"], r["suggested_bytes"]) for r in diagnostics.executor_memory(spark, h).collect()}
+    assert got == {"a": ("ok", None), "b": ("over", -(-(70 * MIB - 1) * 12 // 10)), "c": ("ok", None),
+                   "d": ("under", 120 * MIB)}
+
+
+def test_idle_core_share_is_strictly_above_half(spark):
+    ex = [{"app_id": app, "attempt_id": "1", "executor_id": "1", "total_cores": 2, "add_ms": 0, "remove_ms": 100,
+           "total_duration_ms": busy} for app, busy in (("a", 100), ("b", 99))]
+    h = history(spark, run_executors=ex)
+    got = {r["app_id"]: (r["idle_rate"], r["flagged"]) for r in diagnostics.wasted_cores(spark, h).collect()}
+    assert got["a"] == (0.5, False) and got["b"][1] is True
+
+
+def _commit(node_id, op, before, replaced, records, changed):
+    return {"app_id": "a", "attempt_id": "1", "execution_id": 1, "node_id": node_id, "table_name": "t",
+            "operation": op, "files_before": before, "files_replaced": replaced, "records_before": records,
+            "records_changed": changed}
+
+
+def test_table_commit_shares(spark):
+    h = history(spark, table_commits=[_commit(1, "ReplaceData", 10, 3, 10, 1), _commit(2, "ReplaceData", 10, 4, 10, 2),
+                                      _commit(3, "ReplaceData", 10, 4, 10, 3), _commit(4, "delete", 10, 6, 10, 1),
+                                      _commit(5, "merge", 10, 7, None, None)])
+    assert [r["node_id"] for r in diagnostics.inefficient_replace(spark, h).collect()] == [2]
+    assert [r["node_id"] for r in diagnostics.bulk_replace(spark, h).collect()] == [5]
+
+
+def test_broadcast_size_and_filter_length_are_strict(spark):
+    def node(node_id, name, detail, metrics):
+        return {"app_id": "a", "attempt_id": "1", "execution_id": 1, "phase": "initial", "node_id": node_id,
+                "parent_id": None if node_id == 0 else 0, "child_pos": node_id, "node_name": name,
+                "detail": detail, "metrics": metrics}
+    h = history(spark, plan_nodes=[
+        node(0, "BroadcastExchange", "x", [{"name": "data size", "value": GIB}]),
+        node(1, "BroadcastExchange", "x", [{"name": "data size", "value": GIB + 1}]),
+        node(2, "Filter", "Filter " + "c" * 1000, []), node(3, "Filter", "Filter " + "c" * 1001, [])])
+    assert [r["node_id"] for r in rules.broadcast_too_large(spark, h).collect()] == [1]
+    assert [r["node_id"] for r in rules.long_filter(spark, h).collect()] == [3]
