@@ -60,9 +60,11 @@ def size_text(b: Column) -> Column:
 
 
 def status_mark(status: Column) -> Column:
+    """A mark shown before a status (see ``STATUS_MARKS``); a blank for unknown statuses."""
     marks = F.create_map(*[F.lit(x) for kv in STATUS_MARKS.items() for x in kv])
     return F.coalesce(F.try_element_at(marks, F.upper(status)), F.lit(" "))
 
 
 def clip(text: Column, width: int) -> Column:
+    """The first ``width`` characters of a text."""
     return F.substring(text, 1, width)

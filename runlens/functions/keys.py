@@ -15,6 +15,7 @@ PLAN = EXECUTION + ["phase"]
 
 
 def attempt_id_col(col: str = "attempt_id") -> Column:
+    """The attempt id with null replaced by ''."""
     return F.coalesce(F.col(col), F.lit(""))
 
 

@@ -263,6 +263,7 @@ def config_diff(spark: SparkSession, source, pairs=None) -> DataFrame:
 
 
 def is_performance_key(key: Column) -> Column:
+    """Whether a setting key is one that changes performance."""
     cond = key.isin(*PERFORMANCE_KEYS)
     for p in PERFORMANCE_PREFIXES:
         cond = cond | key.startswith(p)

@@ -25,6 +25,7 @@ def ratio(num: Column, den: Column) -> Column:
 
 
 def gc_severity(share: Column) -> Column:
+    """'severe' above 20% GC, 'concern' above 10%, else 'ok'."""
     return (F.when(share > C.GC_SEVERE, F.lit("severe"))
             .when(share > C.GC_CONCERN, F.lit("concern")).otherwise(F.lit("ok")))
 
@@ -100,6 +101,7 @@ def shuffle_overhead(spark: SparkSession, source) -> DataFrame:
 
 
 def tasks_with_metrics(h: RunHistory) -> DataFrame:
+    """Distinct task attempts that reported metrics (running tasks have none)."""
     return h.table("task_attempts").where(F.col("metrics").isNotNull())
 
 
@@ -206,6 +208,7 @@ def serializer_check(spark: SparkSession, source) -> DataFrame:
 
 
 def dynamic_allocation_setting(h: RunHistory) -> DataFrame:
+    """Per attempt, the dynamic allocation setting trimmed and lower-cased."""
     s = settings_by_attempt(h, {"_dyn": "spark.dynamicAllocation.enabled"})
     return s.select(*ATTEMPT, F.lower("_dyn").alias("_dyn"))
 

@@ -81,6 +81,7 @@ def of_type(h: RunHistory, *names: str) -> DataFrame:
 
 
 def parsed(h: RunHistory, names: tuple[str, ...], schema: str) -> DataFrame:
+    """Events of the given types with their JSON parsed by a fixed schema into ``p``."""
     return of_type(h, *names).select(*ATTEMPT, "event", "file_index", "line_no", "log_path",
                                      F.from_json("json", schema).alias("p"))
 
@@ -118,6 +119,7 @@ JOB_COLUMNS = ["app_id", "attempt_id", "job_id", "status", "submit_ms", "complet
 
 
 def jobs_table(spark: SparkSession, h: RunHistory) -> DataFrame:
+    """Jobs from the logs, stored once, with description and job group."""
     return h.stored("jobs_from_logs", lambda: _jobs(h))
 
 
@@ -239,6 +241,7 @@ TASK_COLUMNS = ["app_id", "attempt_id", "task_id", "stage_id", "stage_attempt",
 
 
 def stages_table(spark: SparkSession, h: RunHistory) -> DataFrame:
+    """Stage attempts from the logs, stored once, in the captured-table shape."""
     return h.stored("stages_from_logs", lambda: _stages(spark, h))
 
 
@@ -323,6 +326,7 @@ STAGE_COLUMNS = ["app_id", "attempt_id", "stage_id", "stage_attempt", "status",
 
 
 def executors_table(spark: SparkSession, h: RunHistory) -> DataFrame:
+    """Executors from the logs, stored once, with removal reason and log links."""
     return h.stored("executors_from_logs", lambda: _executors(spark, h))
 
 
@@ -368,6 +372,7 @@ EXECUTOR_COLUMNS = ["app_id", "attempt_id", "executor_id", "host", "total_cores"
 
 
 def sql_table(spark: SparkSession, h: RunHistory) -> DataFrame:
+    """SQL executions from the logs, stored once, with the root execution id."""
     return h.stored("sql_from_logs", lambda: _sql(spark, h))
 
 

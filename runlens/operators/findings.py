@@ -240,6 +240,7 @@ def _within(value: Column, lo, hi) -> Column:
 
 
 def grade(metric_col: Column, value: Column) -> Column:
+    """'ok', 'warning' or 'critical' for a scorecard measure (null when the value is)."""
     out = F.when(value.isNull(), F.lit(None))
     for name, (ol, oh, wl, wh) in BANDS.items():
         is_metric = metric_col == name

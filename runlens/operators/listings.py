@@ -192,6 +192,7 @@ def spark_properties(spark: SparkSession, source) -> DataFrame:
 
 
 def is_secret(key) -> F.Column:
+    """Whether a setting key names a secret (see ``SECRET_WORDS``)."""
     k = F.lower(key)
     cond = F.lit(False)
     for w in SECRET_WORDS:

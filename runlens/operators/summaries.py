@@ -17,10 +17,6 @@ from runlens.functions.quantiles import DEFAULT_QUANTILES, exact_quantiles
 from runlens.history import RunHistory
 
 
-def task_duration(tasks: DataFrame) -> Column:
-    return F.col("finish_ms") - F.col("launch_ms")
-
-
 def scheduler_delay() -> Column:
     """max(0, duration - run - deserialize - result serialization - getting result)."""
     m = "metrics."

@@ -54,6 +54,7 @@ def long_filter(spark: SparkSession, source) -> DataFrame:
 
 
 def table_layouts(h: RunHistory) -> DataFrame:
+    """The catalog of table layouts: partition, cluster and z-order columns per table."""
     return h.table("table_layouts")
 
 
