@@ -29,6 +29,7 @@ class RunHistory:
         self.root = root
         self._given = dict(tables or {})
         self._cache: dict[str, DataFrame] = {}
+        self._related: dict[str, RunHistory] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: str | RunHistory) -> RunHistory:
@@ -53,6 +54,9 @@ class RunHistory:
             path = jvm.org.apache.hadoop.fs.Path(self._cache[key])
             path.getFileSystem(conf).delete(path, True)
         self._cache.clear()
+        for other in self._related.values():
+            other.release()
+        self._related.clear()
 
     def raw(self, name: str) -> DataFrame:
         """A captured table as stored, with its fixed schema."""
@@ -93,6 +97,12 @@ class RunHistory:
             self._cache[name] = build()
         return self._cache[name]
 
+    def related(self, name: str, build: Callable[[], RunHistory]) -> RunHistory:
+        """Another history derived from this one (such as the whole fleet's), built once."""
+        if name not in self._related:
+            self._related[name] = build()
+        return self._related[name]
+
     def stored(self, name: str, build: Callable[[], DataFrame],
                partition_by: list[str] | None = None) -> DataFrame:
         """A table computed once, written to the shared folder and read back.

@@ -74,4 +74,4 @@ def fleet_history(spark: SparkSession, h: RunHistory) -> RunHistory:
 def fleet_diagnosis(spark: SparkSession, source) -> DataFrame:
     """Events to entity tables to every rule to one ranked findings table."""
     h = RunHistory.of(spark, source)
-    return ranked_findings(spark, fleet_history(spark, h))
+    return ranked_findings(spark, h.related("fleet", lambda: fleet_history(spark, h)))
