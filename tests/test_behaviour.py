@@ -247,3 +247,13 @@ def test_release_removes_only_stored_folders(spark):
     assert os.path.isdir(local)
     h.release()
     assert not os.path.exists(local)
+
+
+def test_query_run_policies(spark):
+    runs = [_sql("b", 1, "Query - q5", 300), _sql("b", 2, "q5 [i:2]", 100), _sql("b", 3, "Q5 again", 100),
+            {**_sql("b", 4, "q5 [i:4]", 50), "status": "FAILED"}, _sql("b", 5, "no query here", 1)]
+    h = history(spark, app_attempts=[_attempt("b", "bench", 1)], sql_runs=runs)
+    first = compare.query_runs(spark, h).collect()
+    assert [(r["query"], r["execution_id"], r["duration_ms"], r["n_runs"]) for r in first] == [("q5", 1, 300, 4)]
+    fastest = compare.query_runs(spark, h, policy="fastest").collect()
+    assert [(r["execution_id"], r["duration_ms"]) for r in fastest] == [(2, 100)]
