@@ -257,3 +257,21 @@ def test_query_run_policies(spark):
     assert [(r["query"], r["execution_id"], r["duration_ms"], r["n_runs"]) for r in first] == [("q5", 1, 300, 4)]
     fastest = compare.query_runs(spark, h, policy="fastest").collect()
     assert [(r["execution_id"], r["duration_ms"]) for r in fastest] == [(2, 100)]
+
+
+def test_list_applications_filters_and_limit(spark):
+    rows = [_attempt("a", "x", 100, end=200), _attempt("b", "y", 300, completed=False),
+            {**_attempt("c", "z", 50, end=60), "attempt_id": "1"},
+            {**_attempt("c", "z", 500, end=900), "attempt_id": "2"}]
+    h = history(spark, app_attempts=rows)
+
+    def ids(**kw):
+        return [r["app_id"] for r in listings.list_applications(spark, h, **kw).collect()]
+    assert ids() == ["b", "c", "a"]
+    assert ids(status="completed") == ["c", "a"]
+    assert ids(status="running") == ["b"]
+    assert ids(min_start=40, max_start=70) == ["c"]
+    assert ids(min_end=150, max_end=250) == ["a"]
+    assert ids(limit=2) == ["b", "c"]
+    c = [r for r in listings.list_applications(spark, h).collect() if r["app_id"] == "c"][0]
+    assert (c["n_attempts"], c["start_ms"], c["status"]) == (2, 500, "COMPLETED")
