@@ -275,3 +275,12 @@ def test_list_applications_filters_and_limit(spark):
     assert ids(limit=2) == ["b", "c"]
     c = [r for r in listings.list_applications(spark, h).collect() if r["app_id"] == "c"][0]
     assert (c["n_attempts"], c["start_ms"], c["status"]) == (2, 500, "COMPLETED")
+
+
+def test_top_changes_order_and_n(spark):
+    base = [(1, 100, 300), (2, 100, 500), (3, 100, 200), (4, 900, 100), (5, 500, 100), (6, 100, 100)]
+    sql = [s for q, b, c in base for s in (_sql("b", q, f"q{q}", b), _sql("c", q, f"q{q}", c))]
+    h = history(spark, app_attempts=[_attempt("b", "bench", 1), _attempt("c", "bench", 2)], sql_runs=sql)
+    got = [(r["kind"], r["rank"], r["query"]) for r in compare.top_changes(spark, h, n=2).orderBy("kind", "rank").collect()]
+    assert got == [("improvement", 1, "q4"), ("improvement", 2, "q5"), ("regression", 1, "q2"),
+                   ("regression", 2, "q1")]
