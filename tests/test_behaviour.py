@@ -284,3 +284,16 @@ def test_top_changes_order_and_n(spark):
     got = [(r["kind"], r["rank"], r["query"]) for r in compare.top_changes(spark, h, n=2).orderBy("kind", "rank").collect()]
     assert got == [("improvement", 1, "q4"), ("improvement", 2, "q5"), ("regression", 1, "q2"),
                    ("regression", 2, "q1")]
+
+
+def test_task_page_sorts_and_offset(spark):
+    runs = {1: 50, 2: 10, 3: 30, 4: 10}
+    tasks = [task(task_id=t, stage=1, launch=0, finish=r) for t, r in runs.items()]
+    tasks.append({**task(task_id=5, stage=1), "status": "RUNNING", "metrics": None})
+    h = history(spark, task_attempts=tasks + tasks[:1])
+
+    def page(**kw):
+        return [r["task_id"] for r in listings.list_tasks(spark, h, **kw).orderBy("rank").collect()]
+    assert page() == [1, 3, 2, 4, 5]
+    assert page(sort="runtime") == [2, 4, 3, 1, 5]
+    assert page(sort="ID", offset=1, length=2) == [2, 3]
