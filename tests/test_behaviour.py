@@ -297,3 +297,29 @@ def test_task_page_sorts_and_offset(spark):
     assert page() == [1, 3, 2, 4, 5]
     assert page(sort="runtime") == [2, 4, 3, 1, 5]
     assert page(sort="ID", offset=1, length=2) == [2, 3]
+
+
+def test_upsert_is_independent_of_batch_order(spark):
+    import tempfile
+    from runlens.sources.capture import upsert_attempts
+    from tests.helpers import table
+
+    def capture(day, updated, end, name):
+        return {"app_id": "a", "attempt_id": None, "app_name": name, "spark_user": "u", "start_ms": 1,
+                "end_ms": end, "last_updated_ms": updated, "completed": end != -1, "spark_version": "4",
+                "fetched_at": datetime.datetime(2026, 11, day, tzinfo=datetime.timezone.utc)}
+    batches = [[capture(1, 10, -1, "run")], [capture(2, 20, -1, "run "), capture(3, 25, -1, "run")],
+               [capture(3, 30, 40, " Run")]]
+    frames = [table(spark, "app_attempts", b) for b in batches]
+
+    def merged(order):
+        current, root = None, tempfile.mkdtemp(prefix="runlens-upsert-")
+        for i in order:
+            current = upsert_attempts(spark, current, frames[i], f"{root}/v{i}")
+        return [tuple(r) for r in current.collect()]
+    forward, backward = merged([0, 1, 2]), merged([2, 1, 0])
+    single = [tuple(r) for r in upsert_attempts(
+        spark, None, frames[0].unionByName(frames[1]).unionByName(frames[2]),
+        tempfile.mkdtemp(prefix="runlens-upsert-")).collect()]
+    assert forward == backward == single
+    assert forward[0][2:7] == (" Run", 1, 40, 30, True)
