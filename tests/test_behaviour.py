@@ -323,3 +323,24 @@ def test_upsert_is_independent_of_batch_order(spark):
         tempfile.mkdtemp(prefix="runlens-upsert-")).collect()]
     assert forward == backward == single
     assert forward[0][2:7] == (" Run", 1, 40, 30, True)
+
+
+def test_performance_report_sections(spark):
+    import tempfile
+    from runlens.operators import reports
+    stage = {"app_id": "b", "attempt_id": None, "stage_id": 2, "stage_attempt": 0, "status": "COMPLETE",
+             "num_tasks": 1, "executor_run_ms": 10, "jvm_gc_ms": 0, "input_bytes": 0, "output_bytes": 0,
+             "shuffle_read_bytes": 0, "shuffle_write_bytes": 0, "memory_spill_bytes": 5, "disk_spill_bytes": 7}
+    h = history(spark, app_attempts=[{**_attempt("b", "bench", 1, end=61_000), "duration_ms": 60_000}],
+                run_stages=[stage],
+                sql_runs=[_sql("b", 1, "q3", 1500)],
+                env_properties=[{"app_id": "b", "attempt_id": None, "scope": "spark",
+                                 "key": "spark.sql.shuffle.partitions", "value": "64"}])
+    report = reports.performance_report(spark, h, out=tempfile.mkdtemp(prefix="runlens-report-") + "/r")
+    text = report.collect()[0]["report"]
+    for heading in ("# Performance report: bench", "## Overview", "## Findings", "## Performance settings",
+                    "## Queries", "## Recommendations"):
+        assert heading in text
+    assert "- [high] spill 2.0: memory spill 5 B, disk spill 7 B" in text
+    assert "`spark.sql.shuffle.partitions` = `64`" in text and "| q3 | 1 | 1.5s | 1 |" in text
+    assert "duration 1m 0s" in text
