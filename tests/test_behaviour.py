@@ -344,3 +344,20 @@ def test_performance_report_sections(spark):
     assert "- [high] spill 2.0: memory spill 5 B, disk spill 7 B" in text
     assert "`spark.sql.shuffle.partitions` = `64`" in text and "| q3 | 1 | 1.5s | 1 |" in text
     assert "duration 1m 0s" in text
+
+
+def test_comparison_report_sections(spark):
+    import tempfile
+    from runlens.operators import reports
+    h = history(spark, app_attempts=[_attempt("b", "bench", 1), _attempt("c", "bench", 2)],
+                sql_runs=[_sql("b", 1, "q1", 72_000), _sql("c", 1, "q1", 85_000)],
+                env_properties=[{"app_id": "c", "attempt_id": None, "scope": "spark",
+                                 "key": "spark.serializer", "value": "x.KryoSerializer"}])
+    out = tempfile.mkdtemp(prefix="runlens-compare-") + "/r"
+    rows = reports.compare_benchmark_runs(spark, h, out=out).collect()
+    assert [(r["baseline_app"], r["candidate_app"]) for r in rows] == [("b", "c")]
+    text = rows[0]["report"]
+    assert text.startswith("# Run comparison: bench")
+    assert "- regression 1: q1 (+13.0 s, speedup 0.85)" in text
+    assert "- `spark.serializer`: unset → x.KryoSerializer (added)" in text
+    assert "- overall_regression:" in text and "- config_change:" in text
