@@ -361,3 +361,19 @@ def test_comparison_report_sections(spark):
     assert "- regression 1: q1 (+13.0 s, speedup 0.85)" in text
     assert "- `spark.serializer`: unset → x.KryoSerializer (added)" in text
     assert "- overall_regression:" in text and "- config_change:" in text
+
+
+def test_health_scorecard_measures(spark):
+    from runlens.operators import findings
+    stage = {"app_id": "a", "attempt_id": "1", "stage_id": 1, "stage_attempt": 0, "status": "COMPLETE",
+             "num_tasks": 4, "executor_run_ms": 1000, "jvm_gc_ms": 200, "input_bytes": 100, "output_bytes": 0,
+             "shuffle_read_bytes": 200 * 1024 ** 2, "shuffle_write_bytes": 0, "memory_spill_bytes": 0,
+             "disk_spill_bytes": 0}
+    h = history(spark, run_stages=[stage], run_executors=[
+        {"app_id": "a", "attempt_id": "1", "executor_id": "driver", "peak_heap_bytes": 85, "max_heap_bytes": 100}])
+    got = {r["metric"]: (round(r["value"], 6), r["grade"]) for r in findings.health_scorecard(spark, h).collect()}
+    assert got["gc_share"] == (0.2, "critical")
+    assert got["memory_spill_share"] == (0.0, "ok")
+    assert got["partition_mb"] == (50.0, "warning")
+    assert got["driver_heap_use"] == (0.85, "warning")
+    assert "files_replaced_share" not in got
