@@ -377,3 +377,24 @@ def test_health_scorecard_measures(spark):
     assert got["partition_mb"] == (50.0, "warning")
     assert got["driver_heap_use"] == (0.85, "warning")
     assert "files_replaced_share" not in got
+
+
+def test_ranked_findings_order(spark):
+    from runlens.operators import findings
+
+    def stage(stage_id, **v):
+        row = {"app_id": "a", "attempt_id": "1", "stage_id": stage_id, "stage_attempt": 0, "status": "COMPLETE",
+               "num_tasks": 1, "executor_run_ms": 10, "jvm_gc_ms": 0, "input_bytes": 100, "output_bytes": 0,
+               "shuffle_read_bytes": 0, "shuffle_write_bytes": 0, "memory_spill_bytes": 0, "disk_spill_bytes": 0}
+        row.update(v)
+        return row
+    h = history(spark, run_stages=[stage(1, disk_spill_bytes=5), stage(2, memory_spill_bytes=5),
+                                   stage(3, shuffle_write_bytes=500)],
+                env_properties=[{"app_id": "a", "attempt_id": "1", "scope": "spark", "key": "spark.app.name",
+                                 "value": "x"}])
+    rows = sorted(findings.ranked_findings(spark, h).collect(), key=lambda r: r["rank"])
+    assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+    order = {"high": 0, "medium": 1, "low": 2}
+    assert [order[r["severity"]] for r in rows] == sorted(order[r["severity"]] for r in rows)
+    assert (rows[0]["rule"], rows[0]["entity_id"]) == ("spill", "1.0")
+    assert {r["rule"] for r in rows} >= {"spill", "shuffle_overhead", "serializer_check"}
