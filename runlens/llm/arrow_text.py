@@ -75,10 +75,11 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return np.flatnonzero(starts), np.flatnonzero(ends)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, bounds: tuple[np.ndarray, np.ndarray] | None = None
+                ) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and each text's offset in that array."""
     offsets = offsets - offsets[0]
-    starts, ends = word_bounds(data, offsets)
+    starts, ends = bounds or word_bounds(data, offsets)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUE[LOWER[data]] * _powers_of(_BASE, len(data)), out=sums[1:])
     inverse = _powers_of(pow(_BASE, -1, 1 << 64), len(data) + 1)
@@ -86,6 +87,21 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return hashes, np.searchsorted(starts, offsets)
 
 
+def run_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of the ``length`` bytes from every position that has so many."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUE[data] * _powers_of(_BASE, len(data)), out=sums[1:])
+    return mix((sums[length:] - sums[:-length]) * _powers_of(pow(_BASE, -1, 1 << 64), len(data) + 1)[:len(data) + 1 - length])
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values."""
+    values = np.sort(values)
+    keep = np.ones(len(values), dtype=bool)
+    np.not_equal(values[1:], values[:-1], out=keep[1:])
+    return values[keep]
+
+
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's runs of ``width`` words, and each text's offset.
 
@@ -117,7 +133,7 @@ def text_shingles(column: pa.Array, width: int) -> Iterator[np.ndarray]:
         own = offsets[lo:hi + 1]
         hashes, bounds = shingle_hashes(*word_hashes(data[own[0]:own[-1]], own), width)
         for a, b in zip(bounds[:-1], bounds[1:]):
-            yield np.unique(hashes[a:b])
+            yield distinct(hashes[a:b])
 
 
 def groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:

@@ -21,7 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from runlens.llm.arrow_text import LOWER, chunks, groups, text_buffer
+from runlens.llm.arrow_text import LOWER, chunks, groups, text_buffer, word_bounds, word_hashes
 from runlens.sources.storage import materialize
 
 #: The id that ends every document.
@@ -83,32 +83,36 @@ class WordIds:
         return ids
 
     def forget(self) -> None:
-        self.place: dict[bytes, int] = {}
+        self.place: dict[int, int] = {}
         self.known: dict[str, list[int]] = {}
         self.ids, self.starts, self.lengths = (np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64))
 
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        """The ids of each text, with ``END`` after them."""
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        """The ids of each text of a buffer, with ``END`` after them."""
+        if b"<|" in data.tobytes():  # special tokens keep their case, so words are taken as they are
+            texts = (data[a:b].tobytes() for a, b in zip(offsets, offsets[1:]))
+            return [np.array([i for w in t.split() for i in self.word(w.decode())] + [END], np.uint32) for t in texts]
         if len(self.place) > REMEMBERED:
             self.forget()
-        words = [t.split() for t in texts]
-        new = list(set().union(*words).difference(self.place)) if words else []
-        if new:
-            coded = [self.word(w.decode()) for w in new]
+        starts, ends = word_bounds(data, offsets)
+        hashes, bounds = word_hashes(data, offsets, (starts, ends))
+        names, first, where = np.unique(hashes, return_index=True, return_inverse=True)
+        at = np.fromiter((self.place.get(n, -1) for n in names.tolist()), np.int64, len(names))
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            raw = LOWER[data].tobytes()
+            coded = [self.word(raw[a:b].decode()) for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
             lengths = np.fromiter(map(len, coded), np.int64, len(coded))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.ids = np.concatenate([self.ids, np.fromiter((i for c in coded for i in c), np.uint32, int(lengths.sum()))])
-            self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
-        out = []
-        for own in words:
-            at = np.fromiter(map(self.place.__getitem__, own), np.int64, len(own))
-            lengths = self.lengths[at]
-            ends = np.cumsum(lengths)
-            ids = np.full(int(ends[-1]) + 1 if len(own) else 1, END, np.uint32)
-            ids[:-1] = self.ids[np.repeat(self.starts[at] - ends + lengths, lengths) + np.arange(len(ids) - 1)]
-            out.append(ids)
-        return out
+            at[new] = len(self.place) + np.arange(len(new))
+            self.place.update(zip(names[new].tolist(), at[new].tolist()))
+        at = at[where]
+        lengths = self.lengths[at]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        flat = self.ids[np.repeat(self.starts[at] - ends[:-1], lengths) + np.arange(ends[-1])]
+        return [np.append(flat[a:b], np.uint32(END)) for a, b in zip(ends[bounds[:-1]], ends[bounds[1:]])]
 
 
 PIECE = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long", pa.schema(
@@ -125,11 +129,8 @@ def _cut(path: str, capacity: int, with_ids: bool):
             docs = batch.column(0).to_pylist()
             for low, high in chunks(offsets):
                 own = data[offsets[low]:offsets[high]]
-                own = (own if b"<|" in own.tobytes() else LOWER[own]).tobytes()  # special tokens keep their case
-                ends = (offsets[low:high + 1] - offsets[low]).tolist()
-                texts = [own[a:b] for a, b in zip(ends, ends[1:])]
                 rows = []
-                for doc, ids in zip(docs[low:high], words.encode(texts)):
+                for doc, ids in zip(docs[low:high], words.encode(own, offsets[low:high + 1] - offsets[low])):
                     for start in range(0, len(ids), capacity):
                         piece = ids[start:start + capacity]
                         rows.append((doc, start, len(piece), zlib.crc32(piece.astype("<u4").tobytes()), len(ids))

@@ -18,7 +18,14 @@ TEXTS = ["Plain words, and MORE words.", "it's we'll they'd 'quoted' don't", "É
 
 def test_word_ids_equal_the_whole_tokenizer():
     whole, words = Tokenizer.from_file(VOCABULARY), WordIds(VOCABULARY)
-    for text, ids in zip(TEXTS, words.encode([t.encode() for t in TEXTS])):
+    for part in (TEXTS, [t for t in TEXTS if "<|" not in t], TEXTS[:1]):
+        check_ids(part, whole, words)
+
+
+def check_ids(texts, whole, words):
+    raw = [t.encode() for t in texts]
+    offsets = np.cumsum([0, *map(len, raw)])
+    for text, ids in zip(texts, words.encode(np.frombuffer(b"".join(raw), np.uint8), offsets)):
         assert ids.tolist() == whole.encode(text, add_special_tokens=False).ids + [1], text
 
 
