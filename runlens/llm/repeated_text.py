@@ -221,15 +221,16 @@ def find_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     texts = documents.select(F.xxhash64(text).alias("text_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"),
                              "text").where(F.octet_length("text") >= length)
     copies = materialize(texts.groupBy("text_id").agg(F.count("*").alias("copies"), F.min("doc_id").alias("doc_id")), "texts")
-    one_each = texts.join(copies.select("text_id", "doc_id"), ["text_id", "doc_id"], "left_semi")
-    grams = one_each.mapInArrow(_list_grams(length), "text_id long, doc_id long, grams array<long>")
+    grams = (texts.mapInArrow(_list_grams(length), "text_id long, doc_id long, grams array<long>")
+             .join(copies.select("text_id", "doc_id"), ["text_id", "doc_id"], "left_semi"))
     shared = (grams.select("text_id", "doc_id", F.explode("grams").alias("gram"))
               .withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
               .groupBy("text_id", "doc_id", "gram").agg(F.max("n").alias("n"))
               .groupBy("text_id", "doc_id").agg(F.collect_list(F.struct("gram", F.least(
                   F.lit(length), 1 + F.floor(F.col("n") / SLICE_ENTRIES)).alias("slices"))).alias("found")))
     shared = materialize(shared, "shared-grams")
-    around = (texts.join(shared, ["text_id", "doc_id"]).select("text_id", "text", "found.gram", "found.slices")
+    able = materialize(texts.join(shared, ["text_id", "doc_id"]), "texts-with-shared-grams")
+    around = (able.select("text_id", "text", "found.gram", "found.slices")
               .mapInArrow(_surroundings(length),
                           "gram long, slice long, text_id long, start long, doubled boolean, around binary"))
     salted = F.when(F.col("slice") < 0, F.col("text_id")).otherwise(0)
@@ -238,7 +239,7 @@ def find_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     lone = copies.where("copies = 1").drop("copies")
     spans = (spans.groupBy("text_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")).join(lone, "text_id")
              .select("text_id", "doc_id", "spans"))
-    cut = (texts.join(spans, ["text_id", "doc_id"]).select("text_id", "text", "spans.start", "spans.stop")
+    cut = (able.join(spans, ["text_id", "doc_id"]).select("text_id", "text", "spans.start", "spans.stop")
            .mapInArrow(_cut(), "text_id long, n_removed long, n_spans long, kept_sha256 string, kept string"))
     whole = copies.where("copies > 1").select(
         "text_id", F.lit(-1).cast("long").alias("n_removed"), F.lit(1).cast("long").alias("n_spans"),
