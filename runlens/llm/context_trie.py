@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from runlens.llm.arrow_text import LOWER, SPACE, chunks, groups, text_buffer, word_hashes
+from runlens.llm.arrow_text import LOWER, chunks, distinct, groups, text_buffer, word_hashes
 from runlens.sources.storage import materialize
 
 #: Bytes of context, the byte that ends a text, and bytes of text in a block.
@@ -35,30 +35,18 @@ END_WORD = 1
 
 def byte_codes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Context and next byte of every symbol, packed into a number, and each text's offset."""
-    offsets = offsets - offsets[0]
-    raw, space = LOWER[data], SPACE[data]
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    first = np.zeros(len(data), bool)
-    first[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
-    after = np.ones(len(data), bool)  # white space that follows white space or nothing goes
-    after[1:] = space[:-1]
-    keep = ~space | ~(after | first)
-    last = np.zeros(len(data), bool)
-    last[offsets[1:][offsets[:-1] < offsets[1:]] - 1] = True
-    kept = np.where(space, 32, raw)[keep]
-    counts = np.bincount(text[keep], minlength=len(offsets) - 1)
-    open_word = np.bincount(text[last & ~space], minlength=len(offsets) - 1)  # texts that end in a word need its space
-    sizes = counts + open_word + 1
-    ends = np.cumsum(sizes + ORDER)
-    out = np.full(int(ends[-1]) if len(ends) else 0, END, np.uint64)
-    begin = ends - sizes
-    out[np.arange(len(kept)) + np.repeat(begin - np.cumsum(counts) + counts, counts)] = kept
-    closing = (begin + counts)[open_word > 0]
-    out[closing] = 32
-    codes = out.copy()
+    raw, ends = LOWER[data].tobytes(), (offsets - offsets[0]).tolist()
+    texts = [b" ".join(raw[a:b].split()) for a, b in zip(ends, ends[1:])]
+    flat = np.frombuffer(b"".join([b"\n" * ORDER + t + b" \n" if t else b"\n" * (ORDER + 1) for t in texts]), np.uint8)
+    sizes = np.array([len(t) + 2 if t else 1 for t in texts], np.int64)
+    codes = flat.astype(np.uint64)
     for k in range(1, ORDER + 1):
-        codes[k:] |= out[:-k] << np.uint64(8 * k)
-    return codes[np.arange(int(sizes.sum())) + np.repeat(begin - np.cumsum(sizes) + sizes, sizes)], np.concatenate([[0], np.cumsum(sizes)])
+        codes[k:] |= flat[:-k].astype(np.uint64) << np.uint64(8 * k)
+    real = np.ones(len(flat), bool)
+    begin = np.cumsum(sizes + ORDER) - sizes
+    for k in range(1, ORDER + 1):
+        real[begin - k] = False
+    return codes[real], np.concatenate([[0], np.cumsum(sizes)])
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,28 +55,74 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(words, bounds[1:], np.uint64(END_WORD)), bounds + np.arange(len(bounds))
 
 
+def counted(codes: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes, and how often each occurs, or the sum of its weights."""
+    if weights is not None:
+        order = np.argsort(codes)
+        codes, weights = codes[order], weights[order]
+    else:
+        codes = np.sort(codes)
+    first = np.flatnonzero(np.concatenate([codes[:1] == codes[:1], codes[1:] != codes[:-1]]))
+    if weights is None:
+        return codes[first], np.diff(np.append(first, len(codes)))
+    return codes[first], np.add.reduceat(weights, first) if len(first) else weights
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(kind, code, count in training texts) of byte codes (0) and words (1)."""
     for batch in batches:
         data, offsets = text_buffer(batch.column(0))
         trained = batch.column(1).to_numpy(zero_copy_only=False)
-        held: list[list[np.ndarray]] = [[], []]
-        ones: list[list[np.ndarray]] = [[], []]
+        held: tuple[list, list] = ([], [])
         for low, high in chunks(offsets):
             own, raw = offsets[low:high + 1], data[offsets[low]:offsets[high]]
             for kind, (codes, bounds) in enumerate((byte_codes(raw, own), tokens(raw, own))):
-                use = np.repeat(trained[low:high], np.diff(bounds)).astype(np.int64)
-                names, where = np.unique(codes, return_inverse=True)
-                held[kind].append(names)
-                ones[kind].append(np.bincount(where, use).astype(np.int64))
-        for kind in (0, 1):
-            if held[kind]:
-                names, where = np.unique(np.concatenate(held[kind]), return_inverse=True)
-                counts = np.bincount(where, np.concatenate(ones[kind])).astype(np.int64)
+                use = np.repeat(trained[low:high], np.diff(bounds))
+                held[kind].append(counted(codes[use]))
+                rest = distinct(codes[~use])
+                held[kind].append((rest, np.zeros(len(rest), np.int64)))
+        for kind, parts in enumerate(held):
+            if parts:
+                names, counts = counted(*(np.concatenate(p) for p in zip(*parts)))
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(names), kind)), pa.array(names.view(np.int64)), pa.array(counts)],
                                                  names=["kind", "code", "n"])
 
 
+class Lookup:
+    """Values of 64-bit keys, for many keys at a time: a few hash tables, each for what found no place in the last."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.tables = []
+        for seed in range(64):
+            if not len(keys):
+                break
+            shift, factor = np.uint64(63 - (2 * len(keys)).bit_length()), np.uint64(0x9E3779B97F4A7C15 + 2 * seed * 0x5851F42D4C957F2D & (1 << 64) - 1)
+            slots = np.full(1 << (64 - int(shift)), -1, np.int32)
+            place = keys * factor >> shift
+            slots[place] = np.arange(len(keys), dtype=np.int32)
+            taken = slots[place] == np.arange(len(keys))
+            own_keys, own_values = np.zeros(len(slots), np.uint64), np.zeros(len(slots))
+            own_keys[place[taken]], own_values[place[taken]] = keys[taken], values[taken]
+            self.tables.append((shift, factor, slots >= 0, own_keys, own_values))
+            keys, values = keys[~taken], values[~taken]
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        out, left = np.zeros(len(keys)), None
+        for shift, factor, used, own_keys, own_values in self.tables:
+            asked = keys if left is None else keys[left]
+            place = asked * factor >> shift
+            hit = (own_keys[place] == asked) & used[place]
+            if left is None:
+                out[hit] = own_values[place[hit]]
+                left = np.flatnonzero(~hit)
+            else:
+                out[left[hit]] = own_values[place[hit]]
+                left = left[~hit]
+            if not len(left):
+                break
+        return out
+
+
 def _sums(keys: np.ndarray, values: np.ndarray, at: np.ndarray) -> np.ndarray:
     """For each of ``at``, the sum of ``values`` whose key it equals."""
     names, where = np.unique(keys, return_inverse=True)
@@ -166,9 +200,8 @@ def _needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in groups(batches, "block"):
         data, offsets = text_buffer(block["text"].combine_chunks())
         for kind, function in enumerate((byte_codes, tokens)):
-            names = np.empty(0, np.uint64)
-            for low, high in chunks(offsets, 8 << 20):
-                names = np.union1d(names, function(data[offsets[low]:offsets[high]], offsets[low:high + 1])[0])
+            names = distinct(np.concatenate([distinct(function(data[offsets[low]:offsets[high]], offsets[low:high + 1])[0])
+                                             for low, high in chunks(offsets)]))
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(names), block["block"][0].as_py())), pa.array(np.full(len(names), kind)),
                                               pa.array(names.view(np.int64))], names=["block", "kind", "code"])
 
@@ -178,19 +211,15 @@ def _score(total: int, words: int):
         if not texts.num_rows:
             return texts.select([]).from_pydict({c: [] for c in SCORES.names}, schema=SCORES)
         kinds, codes, values = (table[c].to_numpy() for c in ("kind", "code", "value"))
-        model = []
-        for kind in (0, 1):
-            own = codes[kinds == kind].view(np.uint64)
-            order = np.argsort(own)
-            model.append((own[order], values[kinds == kind][order]))
+        model = [Lookup(codes[kinds == kind].view(np.uint64), values[kinds == kind]) for kind in (0, 1)]
         data, offsets = text_buffer(texts["text"].combine_chunks())
         parts = []
         for low, high in chunks(offsets):
             raw, own = data[offsets[low]:offsets[high]], offsets[low:high + 1]
             codes, bounds = byte_codes(raw, own)
-            score = np.add.reduceat(model[0][1][np.searchsorted(model[0][0], codes)], bounds[:-1])
+            score = np.add.reduceat(model[0](codes), bounds[:-1])
             codes, bounds = tokens(raw, own)
-            count = model[1][1][np.searchsorted(model[1][0], codes)]
+            count = model[1](codes)
             base = np.log10((count + SMOOTHING) / (total + SMOOTHING * (words + 1)))
             parts.append((np.diff(bounds), np.add.reduceat((count > 0).astype(np.int64), bounds[:-1]),
                           np.add.reduceat(base, bounds[:-1]), score))
@@ -227,7 +256,7 @@ def score_texts(texts: DataFrame, trained: Column, row: Column) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
     dealt = texts.select("row", "text", F.pmod(F.xxhash64("row", F.octet_length("text")), F.lit(blocks)).alias("block")).repartition(blocks, "block")
-    needed = (dealt.select("block", "text").sortWithinPartitions("block").mapInArrow(_needed, "block long, kind long, code long")
+    needed = (dealt.sortWithinPartitions("block").mapInArrow(_needed, "block long, kind long, code long")
               .join(values, ["kind", "code"]).select("block", "kind", "code", "value").repartition(blocks, "block"))
     return dealt.groupBy("block").cogroup(needed.groupBy("block")).applyInArrow(
         _score(int(total), int(words)),
