@@ -12,7 +12,7 @@ Assistant: A part of a table.
 It has: two things
 
 - one
-Is it big?
+Human: Is it big?
 AI: No.
 """
 
@@ -21,7 +21,7 @@ def test_turns_do_not_depend_on_blocks(spark):
     rows = [(c, i * 10, line, "x") for c in (1, 2, None) for i, line in enumerate(CHAT.split("\n"))]
     table = spark.createDataFrame(rows, "conv_id long, line_no long, line string, role string")
     expected = [(0, "system", "Be brief."), (10, "user", "What is a shard?\nI read about it."),
-                (40, "assistant", "A part of a table.\nIt has: two things\n\n- one\nIs it big?"), (90, "assistant", "No.")]
+                (40, "assistant", "A part of a table.\nIt has: two things\n\n- one"), (80, "user", "Is it big?"), (90, "assistant", "No.")]
     for block in (4096, 30, 10):
         found = recover_turns(table, block).collect()
         for conv in (1, 2, None):
