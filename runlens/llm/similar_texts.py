@@ -41,6 +41,10 @@ SEEDS = mix(np.arange(1, KEYS + 1, dtype=np.uint64)) | np.uint64(1)
 BLOCK_BYTES = 32_000_000
 #: Pairs in a group of exact comparisons, on average, where a cluster is cut.
 BLOCK_PAIRS = 20_000
+#: Bits that tell tasks which texts are asked for (2 MB).
+MARKS = 1 << 24
+#: Keys that a set must share with a bucket's leader to be compared with it first.
+LEADING = KEYS // 2
 #: Sets in a leaf of the signature tree.
 LEAF = 8
 
@@ -79,18 +83,37 @@ def _describe(width: int):
     return run
 
 
-def _with_sets(width: int):
+def _with_sets(width: int, wanted: np.ndarray):
+    """The shingle sets of texts whose mark is among the ``wanted`` bits."""
     schema = pa.schema([("doc_id", pa.int64()), ("a_set", pa.int64()), ("shingles", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(text_shingles(batch.column(1), width))
-            names = np.array([np.add.reduce(s) for s in sets], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names), pa.array([s.tobytes() for s in sets], pa.binary())], schema=schema)
+            mark = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((wanted[mark >> 6] >> (mark & 63)) & 1 == 1))
+            for low in range(0, batch.num_rows, 500):
+                part = batch.slice(low, 500)
+                sets = list(text_shingles(part.column(1), width))
+                names = np.array([np.add.reduce(s) for s in sets], np.uint64).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(names), pa.array([s.tobytes() for s in sets], pa.binary())], schema=schema)
     return run
 
 
+def _sets_of(texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """The shingle sets of all texts in ``pairs``, and of a few others, without moving the texts.
+
+    Which texts are asked for goes to the tasks as ``MARKS`` bits, whatever their number.
+    """
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(mark.alias("mark"))
+    wanted = np.zeros(MARKS // 64, np.int64)
+    for place, bits in asked.groupBy(F.shiftright("mark", 6)).agg(F.expr("bit_or(shiftleft(1L, cast(mark & 63 as int)))")).toLocalIterator():
+        wanted[place] = bits
+    return texts.select("doc_id", "text", mark.alias("mark")).where("doc_id is not null").mapInArrow(
+        _with_sets(width, wanted), "doc_id long, a_set long, shingles binary")
+
+
 class SignatureTree:
     """Sets ordered by size, under nodes with OR-combined bitmaps and size ranges.
 
@@ -250,24 +273,20 @@ def similar_texts(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
 def _links(texts: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     neighbour = Window.partitionBy("key").orderBy("class_id", "set_a")
     shared = materialize(
-        classes.select(F.explode("keys").alias("key"), "class_id", "set_a")
+        classes.select(F.explode("keys").alias("key"), "class_id", "set_a", "n_shingles")
         .withColumns({"before": F.lag("class_id").over(neighbour), "after": F.lead("class_id").over(neighbour)})
         .where("before is not null or after is not null").drop("before", "after"), "shared-shingles")
-    members = materialize(texts.join(shared.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                          .mapInArrow(_with_sets(width), "doc_id long, a_set long, shingles binary"), "shingle-sets")
-
     leaders = shared.groupBy("key").agg(F.min(F.struct("class_id", "set_a")).alias("leader"))
     nearest = (shared.join(leaders, "key").where("class_id != leader.class_id or set_a != leader.set_a")
-               .groupBy("class_id", "set_a", "leader").count()
+               .groupBy("class_id", "set_a", "leader").count().where(F.col("count") >= LEADING)
                .groupBy("class_id", "set_a").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
                .select(F.col("class_id").alias("a"), F.col("set_a").alias("a_set"),
                        F.col("leader.class_id").alias("b"), F.col("leader.set_a").alias("b_set")))
-    first = materialize(_similar(nearest, members, percent), "similar")
+    first = materialize(_similar(nearest, texts, width, percent), "similar")
     teams = connected_components(first)
 
     seen = (shared.join(teams, F.col("class_id") == F.col("node"), "left")
-            .select("key", "class_id", "set_a", F.coalesce("component", "class_id").alias("team"))
-            .join(classes.select("class_id", "set_a", "n_shingles", "bitmap"), ["class_id", "set_a"]))
+            .select("key", "class_id", "set_a", "n_shingles", F.coalesce("component", "class_id").alias("team")))
     seen = materialize(seen, "buckets")
     buckets = (seen.groupBy("key")
                .agg(F.count("*").alias("n"), F.min("class_id").alias("first"), F.max("class_id").alias("last"),
@@ -275,7 +294,7 @@ def _links(texts: DataFrame, classes: DataFrame, width: int, percent: int) -> Da
                     F.min("team").alias("low"), F.max("team").alias("high"))
                .where("low != high").groupBy("n", "first", "last", "who", "weight").agg(F.min("key").alias("key"))
                .select("key", F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    placed = (seen.join(buckets, "key").withColumn("block", F.expr("cast(pmod(xxhash64(class_id, 7), blocks) as int)"))
+    placed = (seen.join(buckets, "key").join(classes.select("class_id", "set_a", "bitmap"), ["class_id", "set_a"]).withColumn("block", F.expr("cast(pmod(xxhash64(class_id, 7), blocks) as int)"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select(F.col("key").alias("bucket"), F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high"), F.expr("if(block > other, 1, 0)").alias("side"),
@@ -285,10 +304,10 @@ def _links(texts: DataFrame, classes: DataFrame, width: int, percent: int) -> Da
     ordered = [F.least(F.struct("a", "a_set"), F.struct(F.col("b").alias("a"), F.col("b_set").alias("a_set"))).alias("x"),
                F.greatest(F.struct("a", "a_set"), F.struct(F.col("b").alias("a"), F.col("b_set").alias("a_set"))).alias("y")]
     pairs = pairs.select(*ordered).distinct().select("x.a", "x.a_set", F.col("y.a").alias("b"), F.col("y.a_set").alias("b_set"))
-    return first.union(_similar(pairs, members, percent))
+    return first.union(_similar(pairs, texts, width, percent))
 
 
-def _similar(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links that join the sets of similar pairs, compared exactly.
 
     Pairs that hang together form a cluster, so each set travels to its
@@ -296,9 +315,10 @@ def _similar(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """
     pairs = materialize(pairs, "pairs")
     clusters = connected_components(pairs)
-    own = (members.join(clusters, F.col("doc_id") == F.col("node"))
+    own = (_sets_of(texts, pairs, width).join(clusters, F.col("doc_id") == F.col("node"))
            .select(F.col("component").alias("cluster"), F.col("doc_id").alias("a"), "a_set", "shingles"))
     asked = pairs.join(clusters, F.col("a") == F.col("node")).withColumnRenamed("component", "cluster")
+    own = materialize(own, "shingle-sets")
     sizes = (own.groupBy("cluster").agg(F.sum(F.length("shingles")).alias("bytes"))
              .join(asked.groupBy("cluster").count(), "cluster")
              .select("cluster", F.ceil(F.greatest(F.col("bytes") / BLOCK_BYTES, F.sqrt(F.col("count") / BLOCK_PAIRS)))
