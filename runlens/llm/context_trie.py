@@ -27,7 +27,7 @@ from runlens.sources.storage import materialize
 #: Bytes of context, the byte that ends a text, and bytes of text in a block.
 ORDER = 5
 END = 10
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 12_000_000
 #: Constant added to every word count, and the hash that stands for a text's end among words.
 SMOOTHING = 0.1
 END_WORD = 1
