@@ -202,10 +202,25 @@ def _search_buckets(percent: int):
                 p, q = side(group, left, words), side(group, right, words)
             else:
                 continue
-            pairs = list(candidate_pairs(p, q, percent, team[left], team[right]))
-            if pairs:
+            keys = np.array(group["keys"].combine_chunks().flatten()).reshape(len(ids), KEYS)
+            bucket = group["bucket"][0].as_py()
+
+            def here_first(pairs):
+                """The pairs that meet in no bucket with a smaller key."""
                 x, y = left[np.concatenate([x for x, _ in pairs])], right[np.concatenate([y for _, y in pairs])]
-                yield pa.RecordBatch.from_arrays([pa.array(v) for v in (ids[x], sets[x], ids[y], sets[y])], schema=schema)
+                first = np.where(keys[x] == keys[y], keys[x], np.iinfo(np.int64).max).min(axis=1) == bucket
+                x, y = x[first], y[first]
+                return pa.RecordBatch.from_arrays([pa.array(v) for v in (ids[x], sets[x], ids[y], sets[y])], schema=schema)
+
+            pairs, size = [], 0
+            for pair in candidate_pairs(p, q, percent, team[left], team[right]):
+                pairs.append(pair)
+                size += len(pair[0])
+                if size > 20_000:
+                    yield here_first(pairs)
+                    pairs, size = [], 0
+            if pairs:
+                yield here_first(pairs)
     return run
 
 
@@ -294,11 +309,11 @@ def _links(texts: DataFrame, classes: DataFrame, width: int, percent: int) -> Da
                     F.min("team").alias("low"), F.max("team").alias("high"))
                .where("low != high").groupBy("n", "first", "last", "who", "weight").agg(F.min("key").alias("key"))
                .select("key", F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    placed = (seen.join(buckets, "key").join(classes.select("class_id", "set_a", "bitmap"), ["class_id", "set_a"]).withColumn("block", F.expr("cast(pmod(xxhash64(class_id, 7), blocks) as int)"))
+    placed = (seen.join(buckets, "key").join(classes.select("class_id", "set_a", "bitmap", "keys"), ["class_id", "set_a"]).withColumn("block", F.expr("cast(pmod(xxhash64(class_id, 7), blocks) as int)"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select(F.col("key").alias("bucket"), F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high"), F.expr("if(block > other, 1, 0)").alias("side"),
-                      "class_id", "set_a", "team", "n_shingles", "bitmap"))
+                      "class_id", "set_a", "team", "n_shingles", "bitmap", "keys"))
     pairs = (placed.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
              .mapInArrow(_search_buckets(percent), "a long, a_set long, b long, b_set long"))
     ordered = [F.least(F.struct("a", "a_set"), F.struct(F.col("b").alias("a"), F.col("b_set").alias("a_set"))).alias("x"),
