@@ -78,6 +78,8 @@ class WordIds:
         """The ids of one stretch that the pattern leaves whole."""
         ids = self.known.get(part)
         if ids is None:
+            if len(self.known) > REMEMBERED // 4:
+                self.known.clear()
             letters = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(self.letters)
             ids = self.known[part] = [t.id for t in self.merge(letters)]
         return ids
