@@ -121,8 +121,10 @@ def fit(text: np.ndarray, feature: np.ndarray, labels: np.ndarray, before: np.nd
 def fit_chain(features: list[np.ndarray], labels: np.ndarray) -> tuple[list[Linear], float]:
     """One model for each label column in order, and the last one's best limit out of fold (out of reach without positive labels)."""
     count = len(features)
-    text = np.repeat(np.arange(count), [len(f) for f in features])
-    feature = np.concatenate([*features, np.empty(0, np.int64)]).astype(np.int64)
+    text = np.repeat(np.arange(count, dtype=np.int32), [len(f) for f in features])
+    feature = np.concatenate([*features, np.empty(0, np.int32)]).astype(np.int32)
+    common = np.bincount(feature, minlength=HASHED)[feature] >= 3
+    text, feature = text[common], feature[common]
     fold = np.arange(count) % FOLDS
     before, models, held_out = np.zeros((count, 0)), [], np.zeros(count)
     for column in labels.T:
@@ -130,7 +132,7 @@ def fit_chain(features: list[np.ndarray], labels: np.ndarray) -> tuple[list[Line
         held_out = np.zeros(count)
         for k in range(FOLDS):
             own, train = np.flatnonzero(fold == k), np.flatnonzero(fold != k)
-            number = np.full(count, -1)
+            number = np.full(count, -1, np.int32)
             number[train] = np.arange(len(train))
             inside = number[text] >= 0
             model = fit(number[text[inside]], feature[inside], column[train], before[train])
@@ -165,7 +167,7 @@ def _score(models: list[Linear]):
 
 
 def score_toxicity(documents: DataFrame, labelled: DataFrame, labels: DataFrame,
-                   categories: tuple[str, ...] = ("quality", "toxic"), sample: int = 20_000) -> DataFrame:
+                   categories: tuple[str, ...] = ("quality", "toxic"), sample: int = 8_000) -> DataFrame:
     """``documents`` with ``scores`` (one probability for each category, in order) and ``is_toxic``.
 
     ``documents`` needs ``text`` and keeps all its columns.  The chain is fitted
