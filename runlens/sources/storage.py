@@ -8,6 +8,7 @@ its own and register it as the checkpoint folder.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -17,11 +18,13 @@ _CONF = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for written tables (created locally if unset)."""
+    """The cluster-wide folder for written tables (created if unset in a local session)."""
     path = spark.conf.get(_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {_CONF} to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="runlens-")
         spark.sparkContext.setCheckpointDir(path)
         path = spark.sparkContext.getCheckpointDir() or path
