@@ -67,12 +67,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A well-formed line is one JSON object, with nothing after it, whose
     ``Event`` field is a string.
     """
-    parsed = F.from_json("line", "Event STRING, _corrupt STRING",
-                         {"columnNameOfCorruptRecord": "_corrupt"})
-    event_is_text = F.regexp_extract("line", r'"Event"\s*:\s*(.)', 1) == '"'
-    ok = (parsed.isNotNull() & parsed["_corrupt"].isNull() & parsed["Event"].isNotNull()
-          & F.rtrim("line").endswith("}") & event_is_text)
-    return lines.withColumns({"event": F.when(ok, parsed["Event"]),
+    # inside brackets, anything before or after the object makes the line invalid or a longer array
+    objects = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), "array<struct<Event: variant>>")
+    event = F.get(objects, 0)["Event"]
+    ok = (F.size(objects) == 1) & (F.schema_of_variant(event) == "STRING")
+    return lines.withColumns({"event": F.when(ok, F.try_variant_get(event, "$", "string")),
                               "malformed": ~F.coalesce(ok, F.lit(False))})
 
 
