@@ -12,7 +12,8 @@
    the OR of its members' bitmaps and the range of their sizes.  The tree is
    walked against itself, and a pair of nodes is left as soon as the largest
    overlap that bitmaps and sizes allow is too small, or when both lie in one
-   group.  The pairs that remain are compared exactly.
+   group.  There is one tree for each width of bitmap.  The pairs that remain are
+   compared exactly.
 
 A large bucket is cut into blocks, and every pair of blocks is one group of
 work, so no task holds a large bucket and no link is lost.
@@ -21,6 +22,7 @@ work, so no task holds a large bucket and no link is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -117,8 +119,9 @@ def _sets_of(texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
 class SignatureTree:
     """Sets ordered by size, under nodes with OR-combined bitmaps and size ranges.
 
-    Bitmaps of fewer bits are repeated up to the widest: a repeated bit stands
-    for every place that its elements may take, so bounds stay safe.
+    ``words`` is the width of the wider of the two trees that are compared.
+    Narrower bitmaps are repeated up to it: a repeated bit stands for every place
+    that its elements may take, so bounds stay safe.
     """
 
     def __init__(self, bitmaps: list[np.ndarray], sizes: np.ndarray, words: int):
@@ -184,41 +187,41 @@ def candidate_pairs(p: SignatureTree, q: SignatureTree, percent: int, of_p: np.n
 def _search_buckets(percent: int):
     schema = pa.schema([(c, pa.int64()) for c in ("a", "a_set", "b", "b_set")])
 
-    def side(group: pa.Table, own: np.ndarray, words: int):
+    def tree(group: pa.Table, own: np.ndarray, width: int) -> SignatureTree:
         maps = group["bitmap"].take(pa.array(own))
-        sizes = group["n_shingles"].to_numpy()[own]
-        return SignatureTree([np.frombuffer(m.as_buffer(), np.uint64) for m in maps], sizes, words)
+        return SignatureTree([np.frombuffer(m.as_buffer(), np.uint64) for m in maps],
+                             group["n_shingles"].to_numpy()[own], width // 64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, "bucket", "low", "high"):
             ids, sets, team, at, sizes = (group[c].to_numpy() for c in ("class_id", "set_a", "team", "side", "n_shingles"))
             order = np.lexsort((ids, team, sizes))
-            left, right = order[at[order] == 0], order[at[order] == 1]
-            words = _width_of(int(sizes.max())) // 64
-            if group["low"][0] == group["high"][0]:
-                p = q = side(group, left, words)
-                right = left
-            elif len(left) and len(right):
-                p, q = side(group, left, words), side(group, right, words)
-            else:
-                continue
+            widths = np.array([_width_of(int(n)) for n in sizes])
+            sides = [{int(w): order[(at[order] == k) & (widths[order] == w)] for w in np.unique(widths[at == k])} for k in (0, 1)]
+            alone = group["low"][0] == group["high"][0]
             keys = np.array(group["keys"].combine_chunks().flatten()).reshape(len(ids), KEYS)
             bucket = group["bucket"][0].as_py()
 
             def here_first(pairs):
                 """The pairs that meet in no bucket with a smaller key."""
-                x, y = left[np.concatenate([x for x, _ in pairs])], right[np.concatenate([y for _, y in pairs])]
+                x, y = (np.concatenate(side) for side in zip(*pairs))
                 first = np.where(keys[x] == keys[y], keys[x], np.iinfo(np.int64).max).min(axis=1) == bucket
                 x, y = x[first], y[first]
                 return pa.RecordBatch.from_arrays([pa.array(v) for v in (ids[x], sets[x], ids[y], sets[y])], schema=schema)
 
             pairs, size = [], 0
-            for pair in candidate_pairs(p, q, percent, team[left], team[right]):
-                pairs.append(pair)
-                size += len(pair[0])
-                if size > 20_000:
-                    yield here_first(pairs)
-                    pairs, size = [], 0
+            for (v, left), (w, right) in product(sides[0].items(), sides[0 if alone else 1].items()):
+                if (alone and v > w or 100 * sizes[left[-1]] < percent * sizes[right[0]]
+                        or 100 * sizes[right[-1]] < percent * sizes[left[0]]):
+                    continue
+                p = tree(group, left, max(v, w))
+                q = p if alone and v == w else tree(group, right, max(v, w))
+                for x, y in candidate_pairs(p, q, percent, team[left], team[right]):
+                    pairs.append((left[x], right[y]))
+                    size += len(x)
+                    if size > 20_000:
+                        yield here_first(pairs)
+                        pairs, size = [], 0
             if pairs:
                 yield here_first(pairs)
     return run

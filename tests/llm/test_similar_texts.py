@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from runlens.llm import similar_texts as st
@@ -63,3 +65,16 @@ def test_empty_table_repeated_rows_and_missing_ids(spark):
             (5, "same words in all of these"), (None, "nothing alike"), (8, None)]
     found = st.similar_texts(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 3), (3, 3), (3, 3), (5, 3), (8, 8)]
+
+
+def test_a_long_text_in_a_bucket_does_not_make_unlike_texts_candidates():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 1 << 63, n).astype(np.uint64)) for n in [150] * 20 + [40_000]]
+    sets.append(np.append(sets[0][:-4], rng.integers(0, 1 << 63, 4).astype(np.uint64)))  # like the first
+    n = len(sets)
+    keys = [[7, *(100 * k + i for i in range(1, st.KEYS))] for k in range(n)]
+    bucket = pa.RecordBatch.from_pydict({
+        "bucket": [7] * n, "low": [0] * n, "high": [0] * n, "side": [0] * n, "class_id": range(n), "set_a": [0] * n,
+        "team": range(n), "n_shingles": [len(s) for s in sets], "bitmap": [st.bitmap(s) for s in sets], "keys": keys})
+    found = pa.Table.from_batches(st._search_buckets(85)(iter([bucket])))
+    assert [sorted((r["a"], r["b"])) for r in found.to_pylist()] == [[0, n - 1]]
