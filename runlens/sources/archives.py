@@ -2,13 +2,12 @@
 
 The run-history service hands out an application's logs as one ZIP archive.
 Many archives are read as binary files, one archive per row; each is opened
-on an executor (``mapInPandas``) and its entries are decompressed and split
-into lines.  The lines then go through exactly the same parsing and attempt
-tagging as :mod:`runlens.sources.eventlogs`.
+on an executor (``mapInPandas``), and its entries are decompressed and split
+into lines as they are read.  The lines then go through exactly the same
+parsing and attempt tagging as :mod:`runlens.sources.eventlogs`.
 
-Entries ending in ``.zstd``/``.zst`` are zstd streams; plain entries are
-text.  Other Spark codecs (lz4, lzf, snappy) are rejected with a clear error
-rather than parsed as garbage.
+Entries may be plain or zstd, finished or still in progress.  Other Spark codecs
+(lz4, lzf, snappy) are rejected with a clear error rather than parsed as garbage.
 """
 
 from __future__ import annotations
@@ -19,27 +18,9 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from runlens.sources.eventlogs import EVENT_COLUMNS, attempt_of_directories, tag_lines
-from runlens.sources.storage import fresh_dir
-
-LINE_SCHEMA = "log_path string, line_no bigint, line string"
-UNSUPPORTED = (".lz4", ".lzf", ".snappy")
-
-
-class UnsupportedCodec(ValueError):
-    pass
-
-
-def entry_text(name: str, data: bytes) -> str:
-    """Decoded text of one archive entry."""
-    if name.endswith(UNSUPPORTED):
-        raise UnsupportedCodec(f"event log {name!r} uses a codec this reader does not decode")
-    if name.endswith((".zstd", ".zst")):
-        import zstandard
-        data = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(data)).read()
-    return data.decode("utf-8", errors="replace")
+from runlens.sources.eventlogs import LINE_SCHEMA, decoded_lines, line_blocks, typed_events
+from runlens.sources.storage import materialize
 
 
 def archive_lines(archive_path: str, content: bytes) -> Iterator[tuple[str, int, str]]:
@@ -48,20 +29,16 @@ def archive_lines(archive_path: str, content: bytes) -> Iterator[tuple[str, int,
         for info in z.infolist():
             if info.is_dir():
                 continue
-            text = entry_text(info.filename, z.read(info))
-            lines = text.split("\n")
-            if lines and lines[-1] == "":
-                lines.pop()
             path = f"{archive_path.rstrip('/')}/{info.filename}"
-            for i, line in enumerate(lines, start=1):
-                yield path, i, line
+            with z.open(info) as entry:
+                for i, line in enumerate(decoded_lines(path, entry), start=1):
+                    yield path, i, line
 
 
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        rows = [row for path, content in zip(pdf["path"], pdf["content"])
-                for row in archive_lines(path, bytes(content))]
-        yield pd.DataFrame(rows, columns=["log_path", "line_no", "line"])
+        for path, content in zip(pdf["path"], pdf["content"]):
+            yield from line_blocks(archive_lines(path, content))
 
 
 def archive_log_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -71,16 +48,13 @@ def archive_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return files.mapInPandas(_expand, LINE_SCHEMA)
 
 
-def read_log_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Typed events of every archive under ``path``; malformed lines are dropped.
+def read_log_archives(spark: SparkSession, path: str, quarantine_to: str | None = None) -> DataFrame:
+    """Typed events of every archive under ``path``.
 
     The archive root is an archive's own folder, so a rolling log inside an
     archive keeps its ``eventlog_v2_...`` directory and is tagged as a whole.
     Expanded lines are staged once in the shared folder, so archives are
-    decompressed a single time however often the lines are read.
+    decompressed a single time however often the lines are read.  Malformed lines
+    are written to ``quarantine_to`` (JSON, with path and line number) when a folder is given.
     """
-    staged = fresh_dir(spark, "archive_lines")
-    archive_log_lines(spark, path).write.parquet(staged)
-    lines = spark.read.schema(LINE_SCHEMA).parquet(staged)
-    tagged = tag_lines(lines, attempt_of_directories(lines))
-    return tagged.where(~F.col("malformed")).select(*EVENT_COLUMNS)
+    return typed_events(materialize(archive_log_lines(spark, path), "archive_lines"), quarantine_to)

@@ -24,6 +24,13 @@ in one task.
 
 from __future__ import annotations
 
+import io
+import re
+from collections.abc import Iterator
+from itertools import islice
+from typing import BinaryIO
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -75,23 +82,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                               "malformed": ~F.coalesce(ok, F.lit(False))})
 
 
-def attempt_of_directories(lines: DataFrame) -> DataFrame:
-    """One row per log directory holding an ApplicationStart: its app and attempt ids.
-
-    Only lines naming the start event are parsed; when a start repeats, the
-    last one in file order counts.
-    """
+def start_events(lines: DataFrame) -> DataFrame:
+    """Every ApplicationStart with its log directory and place; only lines naming the event are parsed."""
     starts = with_log_dir(lines.where(F.col("line").contains(APP_START)))
     p = F.from_json("line", "Event STRING, `App ID` STRING, `App Attempt ID` STRING")
-    starts = starts.select("log_dir", "file_index", "line_no", "log_path", p.alias("p")).where(
-        F.col("p.Event") == APP_START)
+    return starts.withColumn("p", p).where(F.col("p.Event") == APP_START).select(
+        "log_dir", "file_index", "line_no", "log_path",
+        F.col("p.`App ID`").alias("start_app"), F.col("p.`App Attempt ID`").alias("start_attempt"))
+
+
+def last_starts(starts: DataFrame) -> DataFrame:
+    """One row per log directory: the ids of its last ApplicationStart in file order."""
     return starts.groupBy("log_dir").agg(F.max_by(
-        F.struct(F.col("p.`App ID`").alias("start_app"),
-                 F.col("p.`App Attempt ID`").alias("start_attempt")),
-        F.struct("file_index", "line_no", "log_path")).alias("s")).select(
+        F.struct("start_app", "start_attempt"), F.struct("file_index", "line_no", "log_path")).alias("s")).select(
         "log_dir", "s.start_app", "s.start_attempt", F.lit(True).alias("_has_start"))
 
 
+def attempt_of_directories(lines: DataFrame) -> DataFrame:
+    """One row per log directory holding an ApplicationStart: its app and attempt ids."""
+    return last_starts(start_events(lines))
+
+
 def attempt_columns() -> tuple[Column, Column]:
     """``app_id`` and ``attempt_id`` of a line joined with its directory's start event.
 
@@ -148,21 +159,36 @@ LIVE_COMPRESSED = r"\.(zstd|zst)\.inprogress$"
 # Codecs this reader does not decode.
 UNSUPPORTED_CODECS = r"\.(lz4|lzf|snappy)(\.inprogress)?$"
 LINE_SCHEMA = "log_path string, line_no bigint, line string"
+#: Lines handed to Spark at a time.
+BLOCK_LINES = 10_000
 
 
-def _decode_live(batches):
-    """Lines of in-progress zstd logs; a cut final frame yields what it holds."""
-    import pandas as pd
-    import zstandard
+def decoded_lines(name: str, log: BinaryIO) -> Iterator[str]:
+    """The lines of one log, decoded while it is read.
+
+    The name tells the codec.  A zstd log may hold several frames, and one still
+    being written may end in a cut frame: it gives the lines it holds.
+    """
+    if re.search(UNSUPPORTED_CODECS, name):
+        raise ValueError(f"event log {name} uses a codec this reader does not decode")
+    if re.search(r"\.(zstd|zst)(\.inprogress)?$", name):
+        import zstandard
+        log = zstandard.ZstdDecompressor().stream_reader(log, read_across_frames=True)
+    for line in io.TextIOWrapper(log, encoding="utf-8", errors="replace", newline="\n"):
+        yield line.removesuffix("\n")
+
+
+def line_blocks(rows: Iterator[tuple[str, int, str]]) -> Iterator[pd.DataFrame]:
+    """``(log_path, line_no, line)`` rows in blocks, so that no log is held as a whole."""
+    while block := list(islice(rows, BLOCK_LINES)):
+        yield pd.DataFrame(block, columns=["log_path", "line_no", "line"])
+
+
+def _decode_live(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Lines of in-progress zstd logs."""
     for pdf in batches:
-        rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            text = zstandard.ZstdDecompressor().decompressobj().decompress(bytes(content))
-            lines = text.decode("utf-8", errors="replace").split("\n")
-            if lines and lines[-1] == "":
-                lines.pop()
-            rows += [(path, i, line) for i, line in enumerate(lines, start=1)]
-        yield pd.DataFrame(rows, columns=["log_path", "line_no", "line"])
+            yield from line_blocks((path, n, line) for n, line in enumerate(decoded_lines(path, io.BytesIO(content)), 1))
 
 
 def read_log_files(spark: SparkSession, path: str) -> DataFrame:
@@ -258,7 +284,11 @@ def read_event_logs(spark: SparkSession, path: str, quarantine_to: str | None =
     :func:`read_log_files`; malformed lines are written to ``quarantine_to``
     (JSON, with path and line number) when a folder is given.
     """
-    lines = read_log_files(spark, path)
+    return typed_events(read_log_files(spark, path), quarantine_to)
+
+
+def typed_events(lines: DataFrame, quarantine_to: str | None) -> DataFrame:
+    """Typed events of raw lines; malformed lines go to ``quarantine_to`` when it is given."""
     tagged = tag_lines(lines, attempt_of_directories(lines))
     if quarantine_to is not None:
         (tagged.where(F.col("malformed")).select("log_path", "line_no", F.col("json").alias("line"))

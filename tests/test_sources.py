@@ -10,8 +10,8 @@ import zipfile
 
 import zstandard
 
-from runlens.sources.archives import archive_lines, entry_text
-from runlens.sources.eventlogs import read_log_files
+from runlens.sources.archives import archive_lines, read_log_archives
+from runlens.sources.eventlogs import decoded_lines, read_log_files
 
 
 def test_plain_file_read_in_splits_is_numbered_in_order(spark):
@@ -46,7 +46,7 @@ def test_archive_entries_are_decoded_and_numbered():
 
 def test_unsupported_codec_is_rejected():
     try:
-        entry_text("events_1_app.lz4", b"\x00")
+        list(decoded_lines("events_1_app.lz4.inprogress", io.BytesIO(b"\x00")))
     except ValueError as e:
         assert "codec" in str(e)
     else:
@@ -136,3 +136,25 @@ def test_read_event_logs_tags_and_quarantines(spark):
     assert [(r["app_id"], r["attempt_id"], r["line_no"]) for r in sorted(rows, key=lambda r: r["line_no"])] == [
         ("app-4", "2", 1), ("app-4", "2", 2)]
     assert [r["line_no"] for r in spark.read.json(bad).collect()] == [3]
+
+
+def test_live_zstd_log_of_several_frames_in_an_archive_and_alone(spark):
+    # Made-up live log: two whole frames, then one that is cut in its last line.
+    start = json.dumps({"Event": "SparkListenerApplicationStart", "App ID": "app-7", "App Attempt ID": "3"})
+    frames = [zstandard.ZstdCompressor().compress(t.encode()) for t in (start + "\n", '{"Event":"A"}\n')]
+    writer = zstandard.ZstdCompressor().compressobj()
+    live = b"".join(frames) + writer.compress(b'{"Event":"B"}\n{"Ev') + writer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    name = "events_1_app-7_3.zstd.inprogress"
+    folder = tempfile.mkdtemp(prefix="runlens-live-")
+    os.makedirs(folder + "/logs/eventlog_v2_app-7_3")
+    with open(f"{folder}/logs/eventlog_v2_app-7_3/{name}", "wb") as f:
+        f.write(live)
+    lines = {r["line_no"]: r["line"] for r in read_log_files(spark, folder + "/logs").collect()}
+    assert lines == {1: start, 2: '{"Event":"A"}', 3: '{"Event":"B"}', 4: '{"Ev'}
+    os.makedirs(folder + "/zips")
+    with zipfile.ZipFile(folder + "/zips/bundle.zip", "w") as z:
+        z.writestr(f"eventlog_v2_app-7_3/{name}", live)
+    rows = read_log_archives(spark, folder + "/zips", quarantine_to=folder + "/bad").collect()
+    assert sorted((r["line_no"], r["event"], r["app_id"], r["attempt_id"]) for r in rows) == [
+        (1, "SparkListenerApplicationStart", "app-7", "3"), (2, "A", "app-7", "3"), (3, "B", "app-7", "3")]
+    assert [(r["line_no"], r["line"]) for r in spark.read.json(folder + "/bad").collect()] == [(4, '{"Ev')]
