@@ -56,3 +56,5 @@ BROADCAST_RULES = ((10 * MIB, None), (100 * MIB, 10 * GIB), (GIB, 300 * GIB), (5
 # Run comparison.
 IMPROVED = 1.05
 REGRESSED = 0.95
+# Offloaded plans with a smaller share of native operators than this are reported.
+NATIVE_SHARE = 0.5

@@ -75,6 +75,11 @@ PROCESS_JSON = ("`Process Id` STRING, Info STRUCT<Host: STRING, Port: INT, `Tota
                 "`Log Urls`: MAP<STRING, STRING>>")
 
 
+_REQUESTS = "MAP<STRING, STRUCT<Amount: DOUBLE, `Discovery Script`: STRING, Vendor: STRING>>"
+RESOURCE_PROFILE_JSON = (f"`Resource Profile Id` INT, `Executor Resource Requests` {_REQUESTS}, "
+                         f"`Task Resource Requests` {_REQUESTS}")
+
+
 def of_type(h: RunHistory, *names: str) -> DataFrame:
     """Events of the given types (listener names without or with the SQL prefix)."""
     return events(h).where(F.col("event").isin(*names))
@@ -184,9 +189,8 @@ def _tasks(h: RunHistory) -> DataFrame:
 
     def metric(path: str) -> Column:
         return F.when(ended, F.col(tm + path))
-    # Duration and scheduler delay follow their formulas for every row; a
-    # running task has no finish time yet (0) and no metrics.
-    duration = F.col("finish_ms") - F.col("launch_ms")
+    # A running task has no finish time yet (0), so no duration either.
+    duration = F.when(ended, F.col("finish_ms") - F.col("launch_ms"))
     delay = F.greatest(F.lit(0), duration - F.col(tm + "`Executor Run Time`")
                        - F.col(tm + "`Executor Deserialize Time`")
                        - F.col(tm + "`Result Serialization Time`") - F.col("getting_result_ms"))
@@ -196,7 +200,7 @@ def _tasks(h: RunHistory) -> DataFrame:
         *ATTEMPT, "task_id", "stage_id", "stage_attempt", "task_index", "task_attempt",
         status.alias("status"), "executor_id", "host", "speculative", "launch_ms",
         duration.alias("duration_ms"), metric("`Executor Run Time`").alias("run_ms"),
-        metric("`JVM GC Time`").alias("gc_ms"), delay.alias("scheduler_delay_ms"),
+        metric("`JVM GC Time`").alias("gc_ms"), F.when(ended, delay).alias("scheduler_delay_ms"),
         metric("`Shuffle Read Metrics`.`Fetch Wait Time`").alias("fetch_wait_ms"),
         metric("`Input Metrics`.`Bytes Read`").alias("input_bytes"),
         F.when(ended, read).alias("shuffle_read_bytes"),
@@ -442,6 +446,19 @@ def _properties(h: RunHistory) -> DataFrame:
     return scoped.select(*ATTEMPT, "s.scope", F.explode("s.m").alias("key", "value"))
 
 
+def resource_profiles(spark: SparkSession, source) -> DataFrame:
+    """What each resource profile of an attempt requests per executor and per task."""
+    h = RunHistory.of(spark, source)
+    profiles = parsed(h, ("SparkListenerResourceProfileAdded",), RESOURCE_PROFILE_JSON).groupBy(
+        *ATTEMPT, F.col("p.`Resource Profile Id`").alias("profile_id")).agg(last(F.col("p")).alias("p"))
+    scoped = profiles.select(*ATTEMPT, "profile_id", F.explode(F.array(*[
+        F.struct(F.lit(scope).alias("scope"), F.col(f"p.`{field}`").alias("m"))
+        for scope, field in (("executor", "Executor Resource Requests"), ("task", "Task Resource Requests"))])).alias("s"))
+    return scoped.select(*ATTEMPT, "profile_id", "s.scope", F.explode("s.m").alias("resource", "r")).select(
+        *ATTEMPT, "profile_id", "scope", "resource", F.col("r.Amount").alias("amount"),
+        F.col("r.`Discovery Script`").alias("discovery_script"), F.col("r.Vendor").alias("vendor"))
+
+
 def build_rdds(spark: SparkSession, source) -> DataFrame:
     """Cached RDDs per attempt from block updates: partitions, memory and disk."""
     h = RunHistory.of(spark, source)
@@ -559,9 +576,9 @@ tasks AS (
          CASE WHEN NOT ended THEN 'RUNNING' WHEN reason = 'Success' THEN 'SUCCESS'
               WHEN reason = 'TaskKilled' THEN 'KILLED' ELSE 'FAILED' END AS status,
          executor_id, host, speculative, launch AS launch_ms,
-         finish - launch AS duration_ms,
+         CASE WHEN ended THEN finish - launch END AS duration_ms,
          CASE WHEN ended THEN run END AS run_ms, CASE WHEN ended THEN gc END AS gc_ms,
-         greatest(0, finish - launch - run - deser - ser - getting) AS scheduler_delay_ms,
+         CASE WHEN ended THEN greatest(0, finish - launch - run - deser - ser - getting) END AS scheduler_delay_ms,
          CASE WHEN ended THEN wait END AS fetch_wait_ms, CASE WHEN ended THEN input END AS input_bytes,
          CASE WHEN ended THEN local + remote END AS shuffle_read_bytes,
          CASE WHEN ended THEN sw END AS shuffle_write_bytes, CASE WHEN ended THEN ms END AS memory_spill_bytes,

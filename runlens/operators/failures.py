@@ -15,8 +15,8 @@ from runlens.history import RunHistory
 
 # Executor removal reasons that are part of a normal run.
 ORDERLY_REMOVALS = ("Application finished", "Executor killed by driver.")
-# Locality levels from nearest to farthest.
-LOCALITY_LEVELS = ("PROCESS_LOCAL", "NODE_LOCAL", "RACK_LOCAL", "ANY")
+# Locality levels from nearest to farthest; NO_PREF tasks have no data to be near to.
+LOCALITY_LEVELS = ("PROCESS_LOCAL", "NODE_LOCAL", "NO_PREF", "RACK_LOCAL", "ANY")
 
 
 def executor_losses(spark: SparkSession, source) -> DataFrame:
@@ -59,13 +59,13 @@ def speculation_waste(spark: SparkSession, source) -> DataFrame:
 
 
 def task_locality(spark: SparkSession, source) -> DataFrame:
-    """Per stage attempt, task attempts at each locality level and the share not process-local."""
+    """Per stage attempt, task attempts at each locality level and the share run on another node than their data."""
     h = RunHistory.of(spark, source)
     t = h.table("task_attempts")
     counts = [F.count_if(F.col("locality") == lvl).alias(lvl.lower()) for lvl in LOCALITY_LEVELS]
     agg = t.groupBy(*STAGE).agg(F.count(F.lit(1)).alias("n_tasks"), *counts)
     return agg.withColumn("remote_share", F.try_divide(
-        (F.col("n_tasks") - F.col("process_local")).cast("double"), F.col("n_tasks").cast("double")))
+        (F.col("rack_local") + F.col("any")).cast("double"), F.col("n_tasks").cast("double")))
 
 
 # A task is slow on its host when it takes more than this multiple of its stage median.
@@ -139,9 +139,10 @@ WITH t AS (SELECT DISTINCT app_id, coalesce(attempt_id, '') AS attempt_id, task_
 SELECT app_id, attempt_id, stage_id, stage_attempt, count(*) AS n_tasks,
        count(*) FILTER (WHERE locality = 'PROCESS_LOCAL') AS process_local,
        count(*) FILTER (WHERE locality = 'NODE_LOCAL') AS node_local,
+       count(*) FILTER (WHERE locality = 'NO_PREF') AS no_pref,
        count(*) FILTER (WHERE locality = 'RACK_LOCAL') AS rack_local,
        count(*) FILTER (WHERE locality = 'ANY') AS any,
-       (count(*) - count(*) FILTER (WHERE locality = 'PROCESS_LOCAL')) / count(*) AS remote_share
+       count(*) FILTER (WHERE locality IN ('RACK_LOCAL', 'ANY')) / count(*) AS remote_share
 FROM t GROUP BY ALL
 """
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from runlens import config as C
-from runlens.functions.keys import ATTEMPT, STAGE
+from runlens.functions.keys import ATTEMPT, EXECUTION, STAGE
 from runlens.functions.sizes import GIB, MIB
 from runlens.history import RunHistory
 from runlens.operators import diagnostics as D
@@ -55,6 +55,14 @@ RULES = {
     "small_files_written": ("node", "Repartition before writing, or enable adaptive write coalescing."),
     "native_fallbacks": ("node", "This operator fell back to row-based execution in a native plan."),
     "aqe_opportunities": ("attempt", "Enable adaptive query execution and partition coalescing."),
+    "straggler_causes": ("host", "Data skew: split hot keys. Slow host: exclude it or enable speculation. "
+                                 "GC: raise executor memory."),
+    "aqe_effectiveness": ("execution", "Adaptive execution left this plan's sort-merge joins as they were; raise "
+                                       "the broadcast threshold if one side is small."),
+    "native_coverage": ("execution", "Most operators ran row by row; replace the unsupported ones that split the "
+                                     "native part of the plan."),
+    "columnar_transitions": ("execution", "Keep native operators next to each other to save conversions between "
+                                          "columns and rows."),
 }
 
 
@@ -192,6 +200,22 @@ def all_findings(spark: SparkSession, h: RunHistory) -> DataFrame:
     s = P.aqe_opportunities(spark, h)
     f.append(_finding(s, "aqe_opportunities", F.col("reason"), F.lit("medium"), F.col("evidence_count"), None,
                       F.format_string("%s (%d)", "reason", "evidence_count")))
+    s = D.straggler_causes(spark, h).where(F.col("cause") != "unknown")
+    f.append(_finding(s, "straggler_causes", F.concat_ws(":", "host", "cause"), F.lit("low"), F.col("n"), None,
+                      F.format_string("%d stragglers on %s, likely cause %s", "n", "host", "cause")))
+    execution = F.col("execution_id")
+    s = P.aqe_effectiveness(spark, h).where(
+        (F.col("final_smj") > 0) & (F.col("smj_to_bhj") == 0) & ~F.col("fewer_exchanges") & ~F.col("has_shuffle_read"))
+    f.append(_finding(s, "aqe_effectiveness", execution, F.lit("low"), F.col("final_smj"), None,
+                      F.format_string("%d sort-merge joins, none changed; %d exchanges", "final_smj",
+                                      "final_exchanges")))
+    s = P.native_coverage(spark, h).where(F.col("offloaded") & (F.col("share") < C.NATIVE_SHARE))
+    f.append(_finding(s, "native_coverage", execution, F.lit("low"), F.col("share"), C.NATIVE_SHARE,
+                      F.format_string("%d of %d operators ran natively", "n_native", "n_nodes")))
+    s = (P.columnar_transitions(spark, h).where(F.col("boundary").isin(*P.TRANSITIONS))
+         .groupBy(*EXECUTION).agg(F.sum("n").alias("n")))
+    f.append(_finding(s, "columnar_transitions", execution, F.lit("low"), F.col("n"), None,
+                      F.format_string("%d conversions between columns and rows", "n")))
     out = f[0]
     for part in f[1:]:
         out = out.unionByName(part)

@@ -50,6 +50,7 @@ def log_tables(spark: SparkSession, h: RunHistory) -> dict[str, DataFrame]:
             "array<struct<name:string,value:bigint>>"))).otherwise(
             F.array().cast("array<struct<name:string,value:bigint>>")))
     return {
+        "app_attempts": conform(E.build_attempts(spark, h), "app_attempts"),
         "task_attempts": conform(tasks, "task_attempts"),
         "run_stages": conform(stages, "run_stages"),
         "run_executors": conform(executors, "run_executors"),
@@ -66,7 +67,7 @@ def fleet_history(spark: SparkSession, h: RunHistory) -> RunHistory:
         keys = captured.select(F.col("app_id"), F.coalesce("attempt_id", F.lit("")).alias("attempt_id"))
         only_logs = from_logs.join(keys.distinct(), ATTEMPT, "left_anti")
         tables[name] = captured.unionByName(only_logs)
-    for name in ("app_attempts", "table_commits", "table_layouts", "run_jobs", "sql_runs"):
+    for name in ("table_commits", "table_layouts", "run_jobs", "sql_runs"):
         tables[name] = h.raw(name)
     return RunHistory(spark, h.root, tables)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.formatting import clip, duration_text, size_text, status_mark, utc_time
+from runlens.functions.formatting import clip, duration_text, size_text, utc_time
 from runlens.functions.keys import ATTEMPT, STAGE
 from runlens.history import RunHistory
 
@@ -411,24 +411,24 @@ FROM run_stages s LEFT JOIN n ON n.app_id = s.app_id AND n.attempt_id = coalesce
 
 
 def display_applications(spark: SparkSession, source) -> DataFrame:
-    """Report-ready applications: status mark, clipped name, readable times and duration."""
+    """Report-ready applications: status, clipped name, readable times and duration."""
     h = RunHistory.of(spark, source)
     a = h.latest_attempts()
     status = F.when(F.col("completed"), F.lit("COMPLETED")).otherwise(F.lit("RUNNING"))
     return a.select(
         "app_id", clip(F.col("app_name"), 40).alias("name"),
-        F.concat_ws(" ", status_mark(status), status).alias("status"),
+        status.alias("status"),
         utc_time(F.col("start_ms")).alias("started"), utc_time(F.col("end_ms")).alias("ended"),
         duration_text(F.col("duration_ms")).alias("duration"), "spark_user", "n_attempts")
 
 
 def display_jobs(spark: SparkSession, source) -> DataFrame:
-    """Report-ready jobs: status mark, clipped display name, times and task progress."""
+    """Report-ready jobs: status, clipped display name, times and task progress."""
     h = RunHistory.of(spark, source)
     j = h.table("run_jobs")
     name = F.when(F.trim("name") != "", F.col("name")).otherwise(F.col("description"))
     return j.select(
-        *ATTEMPT, "job_id", F.concat_ws(" ", status_mark(F.col("status")), F.col("status")).alias("status"),
+        *ATTEMPT, "job_id", "status",
         clip(name, 50).alias("name"), utc_time(F.col("submit_ms")).alias("submitted"),
         duration_text(F.col("complete_ms") - F.col("submit_ms")).alias("duration"),
         F.concat_ws("/", F.format_number("num_completed_tasks", 0),
@@ -449,13 +449,13 @@ def display_executors(spark: SparkSession, source) -> DataFrame:
 
 
 def display_sql(spark: SparkSession, source) -> DataFrame:
-    """Report-ready SQL executions: status mark, clipped description, duration, job lists."""
+    """Report-ready SQL executions: status, clipped description, duration, job lists."""
     from runlens.operators.links import job_ids_union
     h = RunHistory.of(spark, source)
     s = h.table("sql_runs")
     jobs = job_ids_union(F.col("success_job_ids"), F.col("failed_job_ids"), F.col("running_job_ids"))
     return s.select(
-        *ATTEMPT, "execution_id", F.concat_ws(" ", status_mark(F.col("status")), F.col("status")).alias("status"),
+        *ATTEMPT, "execution_id", "status",
         clip(F.col("description"), 50).alias("description"),
         duration_text(F.col("duration_ms")).alias("duration"),
         F.when(F.size(jobs) > 0, F.array_join(jobs, ", ")).otherwise(F.lit("None")).alias("jobs"))
@@ -579,13 +579,6 @@ LIST_PROCESSES_SQL = _log_listing_sql()["list_processes"]
 
 
 def _display_sql() -> dict[str, str]:
-    from runlens.functions.formatting import STATUS_MARKS
-    marks = "CASE upper({s}) " + " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in STATUS_MARKS.items()) + \
-        " ELSE ' ' END"
-
-    def mark(col: str) -> str:
-        return f"concat_ws(' ', coalesce({marks.format(s=col)}, ' '), {col})"
-
     def utc(col: str) -> str:
         return (f"CASE WHEN {col} IS NULL OR {col} = 0 THEN 'N/A' "
                 f"ELSE strftime(make_timestamp({col} * 1000), '%Y-%m-%d %H:%M:%S') || ' UTC' END")
@@ -595,13 +588,13 @@ def _display_sql() -> dict[str, str]:
     return {
         "display_applications": _ATTEMPTS_CTE + f"""
 SELECT app_id, substr(app_name, 1, 40) AS name,
-       {mark("CASE WHEN completed THEN 'COMPLETED' ELSE 'RUNNING' END")} AS status,
+       CASE WHEN completed THEN 'COMPLETED' ELSE 'RUNNING' END AS status,
        {utc('start_ms')} AS started, {utc('end_ms')} AS ended, {dur('duration_ms')} AS duration,
        spark_user, CAST(n_attempts AS INTEGER) AS n_attempts
 FROM l WHERE latest_rank = 1
 """,
         "display_jobs": f"""
-SELECT app_id, coalesce(attempt_id, '') AS attempt_id, job_id, {mark('status')} AS status,
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, job_id, status,
        substr(CASE WHEN trim(name) <> '' THEN name ELSE description END, 1, 50) AS name,
        {utc('submit_ms')} AS submitted, {dur('complete_ms - submit_ms')} AS duration,
        concat_ws('/', format('{{:,}}', num_completed_tasks), format('{{:,}}', num_tasks)) AS tasks
@@ -616,7 +609,7 @@ SELECT app_id, coalesce(attempt_id, '') AS attempt_id, executor_id, substr(host_
 FROM run_executors
 """,
         "display_sql": f"""
-SELECT app_id, coalesce(attempt_id, '') AS attempt_id, execution_id, {mark('status')} AS status,
+SELECT app_id, coalesce(attempt_id, '') AS attempt_id, execution_id, status,
        substr(description, 1, 50) AS description, {dur('duration_ms')} AS duration,
        coalesce(nullif(array_to_string(list_sort(list_distinct(list_concat(coalesce(success_job_ids, []),
          coalesce(failed_job_ids, []), coalesce(running_job_ids, [])))), ', '), ''), 'None') AS jobs

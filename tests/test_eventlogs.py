@@ -108,7 +108,8 @@ def test_tasks_stages_jobs_from_events(spark):
     assert (tasks[1]["status"], tasks[1]["duration_ms"], tasks[1]["scheduler_delay_ms"]) == ("SUCCESS", 200, 35)
     assert tasks[1]["shuffle_read_bytes"] == 10 and tasks[1]["heap_bytes"] is None
     assert tasks[2]["status"] == "KILLED" and tasks[2]["heap_bytes"] == 512
-    assert tasks[3]["status"] == "RUNNING" and tasks[3]["run_ms"] is None
+    assert tasks[3]["status"] == "RUNNING"
+    assert [tasks[3][c] for c in ("run_ms", "duration_ms", "scheduler_delay_ms")] == [None] * 3
     stages = {r["stage_id"]: r for r in entities.build_stages(spark, h).collect()}
     assert stages[0]["status"] == "COMPLETE" and stages[0]["submit_ms"] == 1210
     assert (stages[0]["num_complete_tasks"], stages[0]["num_killed_tasks"]) == (1, 1)
@@ -130,3 +131,15 @@ def test_plan_graph_and_metrics(spark):
     assert [nodes[i]["reused"] for i in range(3)] == [False, False, True]
     m = graph.build_node_metrics(spark, h).collect()
     assert [(r["node_id"], r["metric"], r["value"]) for r in m] == [(1, "data size", 11)]
+
+
+def test_resource_profiles_keep_the_last_event_of_a_profile(spark):
+    def added(profile, executor, task):  # made-up events
+        return json.dumps({"Event": "SparkListenerResourceProfileAdded", "Resource Profile Id": profile,
+                           "Executor Resource Requests": executor, "Task Resource Requests": task})
+    gpu = {"gpu": {"Resource Name": "gpu", "Amount": 2, "Discovery Script": "/find.sh", "Vendor": ""}}
+    lines = [added(0, {"cores": {"Resource Name": "cores", "Amount": 4}}, {}), added(1, gpu, {}),
+             added(0, {}, {"cpus": {"Resource Name": "cpus", "Amount": 0.5}}), added(2, {}, {})]
+    h = history(spark, log_lines=[{"log_path": "/x/app-1", "line_no": n, "line": line} for n, line in enumerate(lines, 1)])
+    got = sorted(tuple(r)[2:] for r in entities.resource_profiles(spark, h).collect())
+    assert got == [(0, "task", "cpus", 0.5, None, None), (1, "executor", "gpu", 2.0, "/find.sh", "")]

@@ -45,11 +45,11 @@ def test_findings_cover_captured_and_log_only_attempts(spark):
     assert spills == {("app-1", "5.0", "medium"), ("app-7", "3.0", "high")}
 
 
-def test_display_marks_and_clips(spark):
+def test_display_shows_status_and_clips(spark):
     h = history(spark, run_jobs=[{"app_id": "a", "attempt_id": "1", "job_id": 1, "name": " ",
                                   "description": "d" * 60, "status": "succeeded", "submit_ms": 0,
                                   "complete_ms": 1500, "num_tasks": 12345, "num_completed_tasks": 1234,
                                   "stage_ids": []}])
     row = listings.display_jobs(spark, h).collect()[0]
-    assert row["status"] == "✓ succeeded" and row["name"] == "d" * 50
+    assert row["status"] == "succeeded" and row["name"] == "d" * 50
     assert row["submitted"] == "N/A" and row["duration"] == "1.5s" and row["tasks"] == "1,234/12,345"
