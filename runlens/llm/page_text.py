@@ -151,11 +151,11 @@ def classify(tree, rows: np.ndarray) -> np.ndarray:
 
 
 def main_text(page: str | None) -> str:
-    """The article's text: its blocks joined by line feeds, or an empty string."""
+    """The article's text: its blocks with an empty line between them, or an empty string."""
     found = blocks(page or "")
     if not found:
         return ""
-    return "\n".join(b[0] for b, main in zip(found, classify(trained_tree(), features(found))) if main)
+    return "\n\n".join(b[0] for b, main in zip(found, classify(trained_tree(), features(found))) if main)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -14,13 +14,13 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>v
 
 
 def test_article_without_its_surroundings():
-    assert main_text(PAGE) == "Fish & chips\nFirst part, same block.\nOne.\nWith a link and 1 < 2.\nitem one\nitem two"
+    assert main_text(PAGE) == "Fish & chips\n\nFirst part, same block.\n\nOne.\n\nWith a link and 1 < 2.\n\nitem one\n\nitem two"
 
 
 def test_page_without_an_article_element():
     words = " ".join(["word"] * 40)
     page = f'<body><ul><li><a href="a">One</a><li><a href="b">Two</a></ul><div><p>{words}</p><p>{words}.</p></div><p><a href="x">More</a></p></body>'
-    assert main_text(page) == f"{words}\n{words}."
+    assert main_text(page) == f"{words}\n\n{words}."
 
 
 def test_odd_pages(spark):
@@ -28,4 +28,4 @@ def test_odd_pages(spark):
             (4, "u", "<article>a<p>b <a hre", "x"), (5, "u", "<script>never closed", "x")]
     found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
     assert [(r.page_id, r.text, r.n_chars) for r in found] == [
-        (1, "", 0), (1, "", 0), (None, "", 0), (3, "cut &", 5), (4, "a\nb", 3), (5, "", 0)]
+        (1, "", 0), (1, "", 0), (None, "", 0), (3, "cut &", 5), (4, "a\n\nb", 4), (5, "", 0)]
