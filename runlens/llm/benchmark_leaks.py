@@ -72,15 +72,16 @@ def _search(items: list[tuple[int, str]], edits: float):
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                text, done, best = plain(text or ""), {}, {}
+                text, done, best = plain(text or ""), set(), {}
                 for end, (size, places) in automaton.iter(text):
                     for number, offset in places:
                         item, start = known[number], end + 1 - size - offset
-                        if start <= done.get(number, -1) or best.get(number, (1,))[0] == 0:
+                        if (not -item.budget <= start <= len(text) - item.size + item.budget  # too much would be missing
+                                or (number, start) in done or best.get(number, (1,))[0] == 0):
                             continue
                         low = max(0, start - item.budget)
                         distance, stop = item.best(text[low:start + item.size + item.budget])
-                        done[number] = start
+                        done.add((number, start))
                         if distance <= item.budget and distance < best.get(number, (item.size,))[0]:
                             best[number] = (distance, max(0, low + stop - item.size), low + stop)
                 rows += [(doc_id, known[n].item_id, *found) for n, found in best.items()]

@@ -43,3 +43,21 @@ def test_finds_every_item_within_the_budget(spark):
     assert {f[:2] for f in found} == {e[:2] for e in expected} and len(expected) > 20
     assert find_leaks(documents, benchmark.limit(0)).count() == 0
     assert find_leaks(documents.limit(0), benchmark).count() == 0
+
+
+def test_finds_items_at_the_edges_of_a_text_and_with_repeated_phrases(spark):
+    rng = random.Random(8)
+
+    def fill(n):
+        return "".join(rng.choices("abcdefghij", k=n))
+
+    item, phrase = fill(100), fill(14)
+    # the phrase is the second of seven pieces; with edits before it, its repetition is the first piece that is found
+    again = fill(14) + phrase + fill(30) + phrase + fill(28)
+    edited = "".join("z" if i in (5, 20, 35, 50, 57) else c for i, c in enumerate(again))
+    texts = [item[1:], item[:3] + item[4:], item[:-1], fill(30) + item[:-2], edited, fill(50) + edited + fill(50)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, item), (1, again)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.distance) for r in find_leaks(documents, benchmark, 0.06).collect()}
+    assert found == {(d, i, n) for d, text in enumerate(texts) for i, t in enumerate((item, again))
+                     if (n := closest(t, text)) <= int(0.06 * len(t))} and len(found) == len(texts)
