@@ -38,9 +38,11 @@ LABELLED = np.array([
     (3, 0, 2, 1, 2, 1, 0, 0, 0), (4, 0, 3, 1, 1, 1, 0, 0, 0), (20, .8, 15, .9, 22, .8, 0, 0, 0), (2, 1, 70, 0, 60, 0, 0, 0, 0),
     (5, .6, 60, 0, 0, 0, 0, 0, 0), (12, 1, 90, 0, 11, 1, 0, 0, 0)], dtype=float)
 
-#: Elements whose content is never shown as text.
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe|head)\b.*?(?:</\1\s*>|\Z)|<![^>]*>|<\?[^>]*>",
-                    re.S | re.I)
+#: What is never shown as text, up to the end of the page if it is not closed; a title without an end stops at the next tag.
+HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)|<![^>]*>|<\?[^>]*>|"
+                    r"<title(?=[\s/>])[^>]*>(?:(?:(?!</?(?:title|head|body|p|div)\b).)*</title\s*>|[^<]*)", re.S | re.I)
+#: Elements that are hidden only if they are closed: without an end tag, what follows is the page.
+CLOSED = re.compile(r"<(/?)(noscript|template|svg|textarea|select|iframe)(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>", re.I)
 TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[/a-zA-Z][^<>]*\Z")
 INLINE = set("a abbr acronym b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
@@ -54,13 +56,57 @@ PURPOSE = re.compile(
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+def shown(page: str) -> str:
+    """The page without hidden elements."""
+    page = HIDDEN.sub(" ", page.replace("\x00", ""))
+    opened: dict[str, list[int]] = {}
+    spans: list[tuple[int, int]] = []
+    for tag in CLOSED.finditer(page):
+        starts = opened.setdefault(tag[2].lower(), [])
+        if not tag[1]:
+            if not (tag[2].lower() == "svg" and tag[0].endswith("/>")):
+                starts.append(tag.start())
+        elif starts:
+            spans.append((starts.pop(), tag.end()))
+    kept, end = [], 0
+    for start, stop in sorted(spans):
+        if start >= end:
+            kept.append(page[end:start])
+        end = max(end, stop)
+    return " ".join([*kept, page[end:]])
+
+
+def wrappers(found: list[list]) -> set[int]:
+    """The elements marked as aside that hold the article.
+
+    Forms and elements with a telling name may stand around a whole page.  Of the
+    texts inside them, the article is the one in the fewest (comments on it are in
+    one more), and next to nothing is outside; without an article element, no
+    running text at all.
+    """
+    sizes: dict[tuple, int] = {}
+    articles, running = set(), set()
+    for _, words, linked, asides, article in found:
+        sizes[asides] = sizes.get(asides, 0) + words - linked
+        if article:
+            articles.add(asides)
+        if words - linked >= 10 and 2 * linked < words:
+            running.add(asides)
+    for places, least in ((articles, 4 * sizes.get((), 0)), (running, 50)):
+        around = max((a for a in places if a and min(a) > 0), key=lambda a: (-len(a), sizes[a]), default=())
+        if () not in places and around and sizes[around] >= least:
+            return set(around)
+    return set()
+
+
 def blocks(page: str) -> list[list]:
     """The page's text blocks in order: text, words, words in links, aside, article."""
-    page = HIDDEN.sub(" ", page.replace("\x00", ""))
+    page = shown(page)
     found: list[list] = []
     text: list[str] = []
     state = {"words": 0, "linked": 0}
-    stack: list[tuple[str, bool, bool]] = []
+    #: Name, mark as aside (0: none, below 0: never around an article), and whether it is an article.
+    stack: list[tuple[str, int, bool]] = []
     links = position = 0
 
     def add(raw: str) -> None:
@@ -74,7 +120,7 @@ def blocks(page: str) -> list[list]:
     def close() -> None:
         joined = " ".join("".join(text).split())
         if joined:
-            found.append([joined, state["words"], state["linked"], any(a for _, a, _ in stack), any(m for _, _, m in stack)])
+            found.append([joined, state["words"], state["linked"], tuple(a for _, a, _ in stack if a), any(m for _, _, m in stack)])
         text.clear()
         state.update(words=0, linked=0)
 
@@ -103,9 +149,13 @@ def blocks(page: str) -> list[list]:
             purpose = any(PURPOSE.search("".join(m)) for m in NAMED.findall(tag[3])) if "=" in tag[3] else False
             aside = name in ASIDE and not (name == "header" and inside) or purpose and name not in ("html", "body", "article", "main")
             if aside or name in ("article", "main") or name not in INLINE and name not in ("p", "li"):
-                stack.append((name, aside, name in ("article", "main")))
+                mark = 0 if not aside else -1 if name in ASIDE and name != "form" else position
+                stack.append((name, mark, name in ("article", "main")))
     add(page[position:])
     close()
+    around = wrappers(found)
+    for block in found:
+        block[3] = not around.issuperset(block[3])
     return found
 
 

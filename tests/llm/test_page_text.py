@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from runlens.llm.page_text import extract_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -17,6 +19,26 @@ def test_article_without_its_surroundings():
     assert main_text(PAGE) == "Fish & chips\n\nFirst part, same block.\n\nOne.\n\nWith a link and 1 < 2.\n\nitem one\n\nitem two"
 
 
+ARTICLE = "Fish & chips\n\nFirst part, same block.\n\nOne.\n\nWith a link and 1 < 2.\n\nitem one\n\nitem two"
+
+
+@pytest.mark.parametrize("old, new", [
+    ("</head>", ""), ("</head><body>", ""), ("</title>", ""), ("<article>", '<svg class="i"/><article>'),
+    ("<article>", '<svg viewBox="0 0 1 1"><path d="M0"><article>'), ("<article>", "<svg-icon></svg-icon><article>"),
+    ("<article>", "<svg><svg></svg><text>drawn</text></svg><article>"), ("<article>", '<iframe src="a"><article>'),
+    ("<body>", '<body><div class="site has-sidebar">'), ("<body>", '<body><form action="page.aspx">'),
+    ("<body>", '<body><form id="all"><div class="page widget"><div>')])
+def test_markup_that_leaves_the_article_as_it_is(old, new):
+    assert old in PAGE and main_text(PAGE.replace(old, new, 1)) == ARTICLE
+
+
+def test_wrapped_page_without_an_article_element():
+    words = " ".join(["word"] * 40)
+    comments = f'<div class="comments"><p>{words} said</p><p>{words} said</p><p>{words} said</p></div>'
+    page = f'<div id="menu"><a href="a">One</a></div><div><p>{words}</p><p>{words}.</p></div>{comments}'
+    assert main_text(f'<body><form id="aspnetForm">{page}</form>') == main_text(f"<body>{page}") == f"{words}\n\n{words}."
+
+
 def test_page_without_an_article_element():
     words = " ".join(["word"] * 40)
     page = f'<body><ul><li><a href="a">One</a><li><a href="b">Two</a></ul><div><p>{words}</p><p>{words}.</p></div><p><a href="x">More</a></p></body>'
