@@ -24,9 +24,10 @@ from runlens.sources.storage import materialize
 SHARD_ROWS = 20_000
 NEIGHBOURS = 12
 BEAM = 48
-#: Vectors that search at the same time, queries of an audit, and the share of matches it must find.
+#: Vectors that search at the same time, vectors that an audit scans at a time, links it needs, and the share it must find.
 TOGETHER = 256
 AUDIT = 200
+LINKS = 1000
 RECALL = 0.99
 
 
@@ -178,12 +179,28 @@ class Graph:
 
 
 def audited_beam(graph: Graph, vectors: np.ndarray, least: float) -> int:
-    """A beam width that finds the share ``RECALL`` of what a full scan finds, for an even selection of vectors."""
-    asked = vectors[np.linspace(0, len(vectors) - 1, min(AUDIT, len(vectors))).astype(int)]
-    there = int(((asked.astype(np.float32) @ vectors.astype(np.float32).T) >= least).sum())
+    """A beam width that finds the share ``RECALL`` of the links that a full scan finds.
+
+    Vectors are scanned in an even selection until they have ``LINKS`` links to
+    others, or all are scanned; a vector's match with itself does not count.
+    """
     width = BEAM
-    while 16 * width <= len(vectors):
-        if sum(len(q) for q, _ in graph.matches(asked, least, width)) >= RECALL * there:
+    if 16 * width > len(vectors):
+        return width
+    singles, linked, there = vectors.astype(np.float32), [], 0
+    order = np.random.default_rng(11).permutation(len(vectors))
+    for k in range(0, len(order), AUDIT):
+        own = order[k:k + AUDIT]
+        near = singles[own] @ singles.T >= least
+        near[np.arange(len(own)), own] = False
+        counts = near.sum(axis=1)
+        linked.append(own[counts > 0])
+        there += int(counts.sum())
+        if there >= LINKS:
+            break
+    asked = np.concatenate(linked)
+    while len(asked) and 16 * width <= len(vectors):
+        if sum(int((place != asked[query]).sum()) for query, place in graph.matches(vectors[asked], least, width)) >= RECALL * there:
             break
         width *= 2
     return width

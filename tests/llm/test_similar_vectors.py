@@ -38,5 +38,33 @@ def test_equals_full_comparison(spark, monkeypatch, shard_rows):
     assert all(r.kept == (r.component_id == r.vec_id) for r in found)
 
 
+def pairs_among_others(seed: int, count: int = 3000, pairs: int = 60) -> np.ndarray:
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(count, 24))
+    x[-pairs:] = x[:pairs] + rng.normal(size=(pairs, 24)) * 0.1
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
+def test_audit_widens_a_beam_that_finds_only_the_vector_itself():
+    x = pairs_among_others(1)
+
+    class Narrow(sv.Graph):
+        def search(self, queries, width):
+            ids, sims = super().search(queries, width)
+            return ids, np.where((sims < 0.9999) & (width < 100), -np.inf, sims)
+
+    assert sv.audited_beam(Narrow(x), x, 0.93) > 100
+
+
+def test_graph_search_finds_the_links_of_a_large_label(spark):
+    x = pairs_among_others(2)
+    assert len(x) >= 16 * sv.BEAM  # fewer are scanned without the graph
+    table = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    linked = (x @ x.T >= 0.93) & ~np.eye(len(x), dtype=bool)
+    found = {r.vec_id: r.n_links for r in sv.similar_vectors(table).collect()}
+    assert linked.sum() >= 100 and sum(found.values()) >= 0.99 * linked.sum()
+    assert all(n <= linked[i].sum() for i, n in found.items())
+
+
 def test_empty_table(spark):
     assert sv.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
