@@ -13,9 +13,9 @@ strings as neighbours; here only the suffixes that can have a neighbour are sort
    16, those give 32, and so on up to ``length``.  Suffixes that still share an
    identifier are repeated strings.
 
-Equal texts are counted first, and one of them stands for all.  A bucket with very
-many entries is divided by the offset of the anchor in the string, since strings
-with different offsets never match.
+Equal texts are counted first, and one of them stands for all.  In a bucket with very
+many entries every string is counted by a hash of all its bytes instead, with partial
+sums, so no task holds what all the texts with a common passage have around it.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ from runlens.llm.arrow_text import chunks, groups, mix, run_hashes, text_buffer
 from runlens.sources.storage import materialize
 
 GRAM = 40
-#: Entries from which a bucket is divided, and bytes that are refined together.
-SLICE_ENTRIES = 20_000
+#: Entries above which the strings of a bucket are counted by hash, and bytes that are refined together.
+COMMON_ENTRIES = 20_000
 REFINE_BYTES = 4_000_000
 
 
@@ -87,8 +87,37 @@ def _list_grams(length: int):
     return run
 
 
+def _anchors_in(batch: pa.RecordBatch, i: int, own: np.ndarray, length: int, common: bool) -> tuple[np.ndarray, ...]:
+    """Hash, first and last start, and position of a text's anchors in those of its shared buckets that are common, or not."""
+    wanted = np.array(batch.column(2)[i].values, np.int64)
+    wanted = np.sort(wanted[np.array(batch.column(3)[i].values.to_pylist(), bool) == common])
+    _, grams, first, last, at = anchors(own, np.array([0, len(own)]), length)
+    grams = grams.view(np.int64)
+    inside = np.isin(grams, wanted)
+    return grams[inside], first[inside], last[inside], at[inside]
+
+
+def _common_strings(length: int):
+    """A hash of every string whose anchor is in a common bucket."""
+    schema = pa.schema([("gram", pa.int64()), ("string", pa.int64()), ("text_id", pa.int64()), ("start", pa.int64())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffer(batch.column(1))
+            for i, text_id in enumerate(batch.column(0).to_pylist()):
+                own = data[offsets[i]:offsets[i + 1]]
+                grams, first, last, _ = _anchors_in(batch, i, own, length, common=True)
+                if len(grams):
+                    counts = last - first + 1
+                    start = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(grams, counts)), pa.array(run_hashes(own, length)[start].view(np.int64)),
+                         pa.array(np.full(len(start), text_id)), pa.array(start)], schema=schema)
+    return run
+
+
 def _surroundings(length: int):
-    """The bytes around each anchor in a shared bucket; equal ones within a text are sent once."""
+    """The bytes around each anchor in a shared bucket that is not common; equal ones within a text are sent once."""
     schema = pa.schema([("gram", pa.int64()), ("slice", pa.int64()), ("text_id", pa.int64()), ("start", pa.int64()),
                         ("doubled", pa.bool_()), ("around", pa.binary())])
 
@@ -98,29 +127,17 @@ def _surroundings(length: int):
             for i, text_id in enumerate(batch.column(0).to_pylist()):
                 own = data[offsets[i]:offsets[i + 1]]
                 raw = own.tobytes()
-                wanted = np.array(batch.column(2)[i].values, np.int64)
-                slices = np.array(batch.column(3)[i].values, np.int64)
-                order = np.argsort(wanted)
-                wanted, slices = wanted[order], slices[order]
-                _, grams, first, last, at = anchors(own, np.array([0, len(own)]), length)
-                grams = grams.view(np.int64)
-                place = np.minimum(np.searchsorted(wanted, grams), len(wanted) - 1)
+                grams, first, last, at = _anchors_in(batch, i, own, length, common=False)
                 rows, seen = [], {}
-                for k in np.flatnonzero(wanted[place] == grams).tolist():
-                    parts, a, b = int(slices[place[k]]), int(first[k]), int(last[k])
-                    step = length if parts == 1 else -(-length // parts)
-                    while a <= b:
-                        part = (int(at[k]) - a) // step
-                        stop = min(b, int(at[k]) - part * step)
-                        around = raw[a:stop + length]
-                        key = (around, int(at[k]) - a)
-                        if key in seen:
-                            rows[seen[key]][4] = True
-                            rows.append([0, -1, text_id, a, True, around])
-                        else:
-                            seen[key] = len(rows)
-                            rows.append([int(grams[k]), part, text_id, a, False, around])
-                        a = stop + 1
+                for gram, a, b, place in zip(grams.tolist(), first.tolist(), last.tolist(), at.tolist()):
+                    around = raw[a:b + length]
+                    key = (around, place - a)
+                    if key in seen:
+                        rows[seen[key]][4] = True
+                        rows.append([0, -1, text_id, a, True, around])
+                    else:
+                        seen[key] = len(rows)
+                        rows.append([gram, 0, text_id, a, False, around])
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
     return run
@@ -226,16 +243,21 @@ def find_repeats(documents: DataFrame, length: int = 200) -> DataFrame:
     shared = (grams.select("text_id", "doc_id", F.explode("grams").alias("gram"))
               .withColumn("n", F.count("*").over(Window.partitionBy("gram"))).where("n > 1")
               .groupBy("text_id", "doc_id", "gram").agg(F.max("n").alias("n"))
-              .groupBy("text_id", "doc_id").agg(F.collect_list(F.struct("gram", F.least(
-                  F.lit(length), 1 + F.floor(F.col("n") / SLICE_ENTRIES)).alias("slices"))).alias("found")))
+              .groupBy("text_id", "doc_id").agg(F.collect_list(F.struct(
+                  "gram", (F.col("n") > COMMON_ENTRIES).alias("common"))).alias("found")))
     shared = materialize(shared, "shared-grams")
     able = materialize(texts.join(shared, ["text_id", "doc_id"]), "texts-with-shared-grams")
-    around = (able.select("text_id", "text", "found.gram", "found.slices")
+    sought = able.select("text_id", "text", "found.gram", "found.common")
+    around = (sought.where(F.exists("common", lambda x: ~x))
               .mapInArrow(_surroundings(length),
                           "gram long, slice long, text_id long, start long, doubled boolean, around binary"))
     salted = F.when(F.col("slice") < 0, F.col("text_id")).otherwise(0)
     spans = (around.repartition("gram", "slice", salted).sortWithinPartitions("gram", "slice")
              .mapInArrow(_repeated_spans(length), "text_id long, start long, stop long"))
+    strings = (sought.where(F.exists("common", lambda x: x))
+               .mapInArrow(_common_strings(length), "gram long, string long, text_id long, start long"))
+    repeated = materialize(strings.groupBy("gram", "string").count().where("count > 1").drop("count"), "common-strings")
+    spans = spans.union(strings.join(repeated, ["gram", "string"]).select("text_id", "start", (F.col("start") + length).alias("stop")))
     lone = copies.where("copies = 1").drop("copies")
     spans = (spans.groupBy("text_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans")).join(lone, "text_id")
              .select("text_id", "doc_id", "spans"))

@@ -6,6 +6,8 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from runlens.llm import repeated_text as rt
@@ -25,7 +27,7 @@ def brute_force(texts: list[bytes], length: int):
 
 @pytest.mark.parametrize("entries", [20_000, 3])
 def test_equals_brute_force(spark, monkeypatch, entries):
-    monkeypatch.setattr(rt, "SLICE_ENTRIES", entries)  # three: shared buckets are divided
+    monkeypatch.setattr(rt, "COMMON_ENTRIES", entries)  # three: most shared buckets are common
     monkeypatch.setattr(rt, "REFINE_BYTES", 3000)
     rng = random.Random(entries)
 
@@ -44,5 +46,14 @@ def test_equals_brute_force(spark, monkeypatch, entries):
     assert found == sorted((str(r[0]), *e) for r, e in zip(rows, expected))
 
 
+def test_bytes_around_a_very_common_passage_are_not_sent():
+    text = "".join(random.Random(2).choices("abcdefgh", k=900))
+    grams = rt.anchors(np.frombuffer(text.encode(), np.uint8), np.array([0, 900]), 200)[1].view(np.int64)
+    for common in (True, False):
+        batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([text]), pa.array([grams.tolist()]), pa.array([[int(common)] * len(grams)])],
+                                           names=["text_id", "text", "gram", "common"])
+        assert bool(list(rt._surroundings(200)(iter([batch])))) != common
+
+
 def test_empty_table(spark):
     assert rt.find_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
