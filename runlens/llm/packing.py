@@ -15,6 +15,7 @@ import os
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,9 @@ from runlens.sources.storage import materialize
 END = 1
 #: Windows that are balanced against each other; more waste less but take longer.
 WINDOWS = 128
-#: Words whose ids a worker remembers.
+#: Words whose ids a worker remembers, and parts of words; about 50 MB each.
 REMEMBERED = 1_000_000
+PARTS = 250_000
 
 
 def byte_letters() -> str:
@@ -43,6 +45,19 @@ def byte_letters() -> str:
     return "".join(chr(b if b in plain else next(spare)) for b in range(256))
 
 
+class PartIds(dict):
+    """The ids of each stretch of a word that the vocabulary's pattern leaves whole, merged when first asked for."""
+
+    def __init__(self, merge):
+        super().__init__()
+        self.merge, self.letters = merge, byte_letters()
+
+    def __missing__(self, part: str) -> list[int]:
+        letters = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(self.letters)
+        ids = self[part] = [t.id for t in self.merge(letters)]
+        return ids
+
+
 class WordIds:
     """Token ids of texts, one word at a time.
 
@@ -59,8 +74,7 @@ class WordIds:
         setup = json.loads(self.tokenizer.to_str())
         self.parts = regex.compile(setup["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.special = [t["content"] for t in setup["added_tokens"]]
-        self.merge = self.tokenizer.model.tokenize
-        self.letters = byte_letters()
+        self.known = PartIds(self.tokenizer.model.tokenize)
         self.forget()
 
     def word(self, word: str) -> list[int]:
@@ -71,45 +85,41 @@ class WordIds:
             word = unicodedata.normalize("NFC", word).replace("\u03a3", "\u03c3")  # no final sigma
         word = word.lower()
         if word.isalpha():
-            return self.part(word)
-        return [i for p in self.parts(word) for i in self.part(p)]
-
-    def part(self, part: str) -> list[int]:
-        """The ids of one stretch that the pattern leaves whole."""
-        ids = self.known.get(part)
-        if ids is None:
-            if len(self.known) > REMEMBERED // 4:
-                self.known.clear()
-            letters = part if part.isascii() and part.isprintable() else part.encode().decode("latin-1").translate(self.letters)
-            ids = self.known[part] = [t.id for t in self.merge(letters)]
-        return ids
+            return self.known[word]
+        return [i for p in self.parts(word) for i in self.known[p]]
 
     def forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.known: dict[str, list[int]] = {}
-        self.ids, self.starts, self.lengths = (np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64))
+        """Empty the table of known words: their hashes in order, and where each one's ids start and how many they are."""
+        self.hashes, self.starts, self.lengths = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int32)
+        self.ids = np.empty(0, np.uint32)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         """The ids of each text of a buffer, with ``END`` after them."""
         if b"<|" in data.tobytes():  # special tokens keep their case, so words are taken as they are
             texts = (data[a:b].tobytes() for a, b in zip(offsets, offsets[1:]))
             return [np.array([i for w in t.split() for i in self.word(w.decode())] + [END], np.uint32) for t in texts]
-        if len(self.place) > REMEMBERED:
+        if len(self.hashes) > REMEMBERED:
             self.forget()
+        if len(self.known) > PARTS:
+            self.known.clear()
         starts, ends = word_bounds(data, offsets)
         hashes, bounds = word_hashes(data, offsets, (starts, ends))
         names, first, where = np.unique(hashes, return_index=True, return_inverse=True)
-        at = np.fromiter((self.place.get(n, -1) for n in names.tolist()), np.int64, len(names))
-        new = np.flatnonzero(at < 0)
-        if len(new):
-            raw = LOWER[data].tobytes()
-            coded = [self.word(raw[a:b].decode()) for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]
+        at = np.searchsorted(self.hashes, names)
+        new = np.ones(len(names), bool)
+        inside = at < len(self.hashes)
+        new[inside] = self.hashes[at[inside]] != names[inside]
+        if new.any():
+            raw, known = LOWER[data].tobytes(), self.known
+            words = b" ".join([raw[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())]).decode().split(" ")
+            coded = [known[w] if w.isascii() and w.isalpha() else self.word(w) for w in words]
             lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for c in coded for i in c), np.uint32, int(lengths.sum()))])
-            at[new] = len(self.place) + np.arange(len(new))
-            self.place.update(zip(names[new].tolist(), at[new].tolist()))
+            place = at[new]
+            self.hashes = np.insert(self.hashes, place, names[new])
+            self.starts = np.insert(self.starts, place, len(self.ids) + np.cumsum(lengths) - lengths)
+            self.lengths = np.insert(self.lengths, place, lengths)
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(coded), np.uint32, int(lengths.sum()))])
+            at += np.cumsum(new) - new
         at = at[where]
         lengths = self.lengths[at]
         ends = np.concatenate([[0], np.cumsum(lengths)])
