@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from runlens.llm.arrow_text import LOWER, chunks, distinct, groups, text_buffer, word_hashes
@@ -89,35 +90,31 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Lookup:
-    """Values of 64-bit keys, for many keys at a time: a few hash tables, each for what found no place in the last."""
+    """Values of distinct 64-bit keys, for many keys at a time.
+
+    A few hash tables of places in the given arrays, each for what found no place in the last.
+    """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.tables = []
-        for seed in range(64):
-            if not len(keys):
-                break
-            shift, factor = np.uint64(63 - (2 * len(keys)).bit_length()), np.uint64(0x9E3779B97F4A7C15 + 2 * seed * 0x5851F42D4C957F2D & (1 << 64) - 1)
+        self.keys, self.values, self.tables = keys, values, []
+        left = np.arange(len(keys), dtype=np.int32)
+        while len(left):
+            seed = 2 * len(self.tables) * 0x5851F42D4C957F2D
+            shift, factor = np.uint64(63 - (2 * len(left)).bit_length()), np.uint64(0x9E3779B97F4A7C15 + seed & (1 << 64) - 1)
             slots = np.full(1 << (64 - int(shift)), -1, np.int32)
-            place = keys * factor >> shift
-            slots[place] = np.arange(len(keys), dtype=np.int32)
-            taken = slots[place] == np.arange(len(keys))
-            own_keys, own_values = np.zeros(len(slots), np.uint64), np.zeros(len(slots))
-            own_keys[place[taken]], own_values[place[taken]] = keys[taken], values[taken]
-            self.tables.append((shift, factor, slots >= 0, own_keys, own_values))
-            keys, values = keys[~taken], values[~taken]
+            place = keys[left] * factor >> shift
+            slots[place] = left
+            left = left[slots[place] != left]
+            self.tables.append((shift, factor, slots))
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        out, left = np.zeros(len(keys)), None
-        for shift, factor, used, own_keys, own_values in self.tables:
-            asked = keys if left is None else keys[left]
-            place = asked * factor >> shift
-            hit = (own_keys[place] == asked) & used[place]
-            if left is None:
-                out[hit] = own_values[place[hit]]
-                left = np.flatnonzero(~hit)
-            else:
-                out[left[hit]] = own_values[place[hit]]
-                left = left[~hit]
+        out, left = np.zeros(len(keys)), np.arange(len(keys))
+        for shift, factor, slots in self.tables:
+            asked = keys[left]
+            at = slots[asked * factor >> shift]  # an empty slot's -1 stands for the last key, which does no harm
+            hit = self.keys[at] == asked
+            out[left[hit]] = self.values[at[hit]]
+            left = left[~hit]
             if not len(left):
                 break
         return out
@@ -210,8 +207,10 @@ def _score(total: int, words: int):
     def run(texts: pa.Table, table: pa.Table) -> pa.Table:
         if not texts.num_rows:
             return texts.select([]).from_pydict({c: [] for c in SCORES.names}, schema=SCORES)
-        kinds, codes, values = (table[c].to_numpy() for c in ("kind", "code", "value"))
-        model = [Lookup(codes[kinds == kind].view(np.uint64), values[kinds == kind]) for kind in (0, 1)]
+        model = []
+        for kind in (0, 1):
+            own = table.select(["code", "value"]).filter(pc.equal(table["kind"], kind))
+            model.append(Lookup(own["code"].to_numpy().view(np.uint64), own["value"].to_numpy()))
         data, offsets = text_buffer(texts["text"].combine_chunks())
         parts = []
         for low, high in chunks(offsets):
