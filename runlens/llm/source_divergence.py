@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,15 +48,21 @@ def _pieces(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of postings in term order: each term's occurrences and documents per language and source."""
-    def run() -> pa.RecordBatch:
-        rows = [(lang, term, source, n, docs[lang, source][term]) for (lang, source), own in counts.items() for term, n in own.items()]
-        rows.sort()
-        columns = zip(*rows) if rows else [[]] * len(RUN)
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if f.name == "term" else f.type).cast(f.type)
-                                           for c, f in zip(columns, RUN)], schema=RUN)
+def _run(counts: dict[tuple, Counter], docs: dict[tuple, Counter]) -> pa.RecordBatch:
+    """A full block's postings in order of term, language and source."""
+    groups = sorted(counts)
+    sizes = [len(counts[g]) for g in groups]
+    terms = pa.array(list(chain.from_iterable(counts[g] for g in groups)), pa.binary())
+    order = pc.sort_indices(terms)  # keeps the order of groups
+    group = np.repeat(np.arange(len(groups)), sizes)[order.to_numpy()]
+    langs, sources = (pa.array([g[k] for g in groups], pa.string()).take(pa.array(group)) for k in (0, 1))
+    count, seen = (np.fromiter(chain.from_iterable(values), np.int64, len(terms))[order.to_numpy()] for values in (
+        (counts[g].values() for g in groups), (map(docs[g].__getitem__, counts[g]) for g in groups)))
+    return pa.RecordBatch.from_arrays([langs, terms.take(order).cast(pa.string()), sources, pa.array(count), pa.array(seen)], schema=RUN)
+
 
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of postings: each term's occurrences and documents per language and source."""
     counts, docs, size = defaultdict(Counter), defaultdict(Counter), 0
     for batch in batches:
         for text, lang, source in zip(batch["text"], batch["lang"].to_pylist(), batch["source"].to_pylist()):
@@ -67,9 +74,9 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             docs[lang, source].update(seen)
             size += len(own)
             if size >= BLOCK:
-                yield run()
+                yield _run(counts, docs)
                 counts, docs, size = defaultdict(Counter), defaultdict(Counter), 0
-    yield run()
+    yield _run(counts, docs)
 
 
 def _merge(min_docs: int):
@@ -171,7 +178,7 @@ def source_divergence(documents: DataFrame, min_docs: int = 10, top_terms: int =
     texts = documents.select(*(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("text", "lang", "source")))
     groups = materialize(texts.select("lang", "source").distinct(), "sources")
     terms = materialize(texts.mapInArrow(_index, "lang string, term string, source string, count long, docs long")
-                        .repartition("lang", "term").sortWithinPartitions("lang", "term", "source")
+                        .repartition("term", "lang").sortWithinPartitions("term", "lang")
                         .mapInArrow(_merge(min_docs), "lang string, term string, sources array<string>, counts array<long>"), "terms")
 
     posting = terms.select("lang", F.explode(F.arrays_zip("sources", "counts")).alias("p"))
