@@ -298,10 +298,10 @@ def scorecard_measures(spark: SparkSession, h: RunHistory) -> DataFrame:
     m.append(_measure(skew, "task_skew", F.col("v")))
     m.append(_measure(D.executor_sizing(spark, h), "memory_per_core_gb", F.col("gb_per_core")))
     kept = effective_plan(h).where(~F.col("reused"))
-    scans = kept.where(F.col("node_name").startswith("Scan ")).select(
-        *ATTEMPT, D.ratio(metric("size of files read"), metric("number of files read")).alias("mean"))
-    m.append(_measure(scans.groupBy(*ATTEMPT).agg(F.min("mean").alias("v")), "mean_file_mb",
-                      F.col("v") / MIB))
+    files = kept.select(*ATTEMPT, F.least(
+        F.when(F.col("node_name").startswith("Scan "), D.ratio(metric("size of files read"), metric("number of files read"))),
+        D.ratio(metric("written output"), metric("number of written files"))).alias("mean"))
+    m.append(_measure(files.groupBy(*ATTEMPT).agg(F.min("mean").alias("v")), "mean_file_mb", F.col("v") / MIB))
     bx = kept.where(F.col("node_name").startswith("BroadcastExchange")
                     | F.col("node_name").startswith("ColumnarBroadcastExchange")).select(
         *ATTEMPT, metric("data size").alias("size"))

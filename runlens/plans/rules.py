@@ -9,7 +9,7 @@ reused subtree still tells how large a join's input is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens import config as C
@@ -58,25 +58,33 @@ def table_layouts(h: RunHistory) -> DataFrame:
     return h.table("table_layouts")
 
 
+def scanned_table() -> Column:
+    """The table that a scan names: the last word of the node's name."""
+    return F.element_at(F.split("node_name", " "), -1)
+
+
+def table_scans(h: RunHistory) -> DataFrame:
+    """Scans with their table and the text of their filters."""
+    scans = _kept(h).where(F.col("node_name").startswith("Scan ") | F.col("node_name").contains("ScanTransformer"))
+    return scans.select(*_node_key(), scanned_table().alias("table_name"),
+                        F.concat_ws(" ", F.coalesce(F.col("metadata")["PartitionFilters"], F.lit("")),
+                                    F.coalesce(F.col("metadata")["PushedFilters"], F.lit(""))).alias("_filters"))
+
+
+def filters_on(keys: Column) -> Column:
+    """Whether a scan of :func:`table_scans` filters on one of ``keys``."""
+    return F.exists(keys, lambda k: F.regexp(F.col("_filters"), F.concat(F.lit(r"(^|[^A-Za-z0-9_])\Q"), k, F.lit(r"\E#"))))
+
+
 def full_scan(spark: SparkSession, source) -> DataFrame:
     """Scans of partitioned, clustered or z-ordered tables with no filter on those keys."""
     h = RunHistory.of(spark, source)
-    scans = _kept(h).where(F.col("node_name").startswith("Scan ")
-                           | F.col("node_name").contains("ScanTransformer"))
-    scans = scans.select(*_node_key(), F.element_at(F.split("node_name", " "), -1).alias("table_name"),
-                         F.concat_ws(" ", F.coalesce(F.col("metadata")["PartitionFilters"], F.lit("")),
-                                     F.coalesce(F.col("metadata")["PushedFilters"], F.lit("")))
-                         .alias("_filters"))
     empty = F.array().cast("array<string>")
     layouts = table_layouts(h).select(
         "table_name", F.array_distinct(F.concat(
             F.coalesce("partition_cols", empty), F.coalesce("cluster_cols", empty),
             F.coalesce("zorder_cols", empty))).alias("keys")).where(F.size("keys") > 0)
-    # The layout catalog has one row per table, so it is broadcast.
-    j = scans.join(F.broadcast(layouts), "table_name")
-    used = F.exists("keys", lambda k: F.regexp(
-        F.col("_filters"), F.concat(F.lit(r"(^|[^A-Za-z0-9_])\Q"), k, F.lit(r"\E#"))))
-    return j.where(~used).select(*_node_key(), "table_name", "keys")
+    return table_scans(h).join(layouts, "table_name").where(~filters_on(F.col("keys"))).select(*_node_key(), "table_name", "keys")
 
 
 def small_files_read(spark: SparkSession, source) -> DataFrame:

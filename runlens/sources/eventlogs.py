@@ -74,10 +74,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A well-formed line is one JSON object, with nothing after it, whose
     ``Event`` field is a string.
     """
-    # inside brackets, anything before or after the object makes the line invalid or a longer array
-    objects = F.from_json(F.concat(F.lit("["), "line", F.lit("]")), "array<struct<Event: variant>>")
-    event = F.get(objects, 0)["Event"]
-    ok = (F.size(objects) == 1) & (F.schema_of_variant(event) == "STRING")
+    # The line becomes the first of two array elements.  The second holds the line's hash, so that it is only found
+    # where this function put it: after one whole value, with nothing between.
+    mark = F.xxhash64("line")
+    two = F.concat(F.lit("["), "line", F.lit(',{"Event":'), mark.cast("string"), F.lit("}]"))
+    objects = F.from_json(two, "array<struct<Event: variant>>", {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    event, after = F.get(objects, 0)["Event"], F.get(objects, 1)["Event"]
+    ok = (F.size(objects) == 2) & (F.schema_of_variant(event) == "STRING") & (F.try_variant_get(after, "$", "long") == mark)
     return lines.withColumns({"event": F.when(ok, F.try_variant_get(event, "$", "string")),
                               "malformed": ~F.coalesce(ok, F.lit(False))})
 

@@ -91,7 +91,8 @@ SCHEMAS = {
 }
 
 # Entity key of each captured table.  Rows equal on the key are exact copies
-# made by the capture process; tables listed in REPEATS can hold such copies.
+# made by the capture process; those of the tables in REPEATS are removed when a
+# table is first used.  Captures of an attempt are reduced to the latest one instead.
 KEYS = {
     "app_attempts": ATTEMPT + ["fetched_at"],
     "run_jobs": ATTEMPT + ["job_id"],
@@ -105,7 +106,7 @@ KEYS = {
     "table_layouts": ["table_name"],
     "log_lines": ["log_path", "line_no"],
 }
-REPEATS = {"task_attempts", "env_properties"}
+REPEATS = set(KEYS) - {"app_attempts", "log_lines"}
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
