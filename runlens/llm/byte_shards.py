@@ -6,8 +6,9 @@ below evenly spaced probes inside the ranges that still hold a shard border, and
 narrows every such range to the one between two probes.  A border stands as soon
 as it is within the tolerance; only then are the rows exchanged, once.
 
-Equal texts are neighbours in that order, so they share a shard unless their
-group alone is too large for the tolerance; such a group is divided by id.
+Equal texts are neighbours in that order.  A border that falls into such a group
+moves to the group's nearer edge; only a group larger than a shard's share is
+divided, by id.
 """
 
 from __future__ import annotations
@@ -66,7 +67,8 @@ def find_borders(keyed: DataFrame, shards: int, tolerance: float) -> list[tuple[
                 if parent != prefix:
                     continue
                 if below + size >= targets[i]:
-                    last = depth == 2 * BITS // STEP
+                    # one text's whole group: it stays together unless it is larger than a shard
+                    last = depth == 2 * BITS // STEP or depth * STEP == BITS and size <= total / shards
                     before, after = targets[i] - below, below + size - targets[i]
                     if min(before, after) <= tolerance * total / shards or last:
                         borders[i] = _start(value if before <= after else _next(value, depth), depth)
@@ -89,8 +91,8 @@ def shard_by_bytes(documents: DataFrame, shards: int = 8, tolerance: float = 0.0
 
     ``documents`` needs ``doc_id`` and ``text`` and keeps all its columns (own
     columns of those two names are replaced).  A border lies within
-    ``tolerance`` of a shard's share, or as near as whole rows allow; rows equal in both id and text are never
-    parted.  Null ids and texts are ordinary values; an empty table gives an
+    ``tolerance`` of a shard's share, or as near as whole groups of equal texts allow; rows equal in both id and
+    text are never parted.  Null ids and texts are ordinary values; an empty table gives an
     empty result.
     """
     keep = [c for c in documents.columns if c not in ("shard", "slot")]

@@ -46,6 +46,9 @@ CLOSED = re.compile(r"<(/?)(noscript|template|svg|textarea|select|iframe)(?=[\s/
 TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[/a-zA-Z][^<>]*\Z")
 INLINE = set("a abbr acronym b bdi bdo big br cite code del dfn em font i img ins kbd mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
+#: Elements that end where another of their kind begins, inside the same list or table; a paragraph ends at any block.
+ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr", "td", "th")}
+LISTS = set("ul ol menu dl table".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 ASIDE = set("nav footer aside form header button dialog menu".split())
 #: Names in class, id or role of elements that hold something else than the article.
@@ -53,9 +56,35 @@ PURPOSE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo|promoted|related|replies|responses|share|sharing|"
     r"sidebar|signup|site-header|social|sponsor|sponsored|subscribe|toolbar|widget|contentinfo|complementary|search|alert)(?:$|[\s_-])", re.I)
+#: What names of such elements may say besides.  Inside an article, "search-box" tells a purpose, "search-engine" a subject.
+PLACE = set("a all area bar block body bottom box btn button buttons card container content count entry float form group has header "
+            "icon icons inline inner is item items label left link links list main module number of outer page panel post posts right row "
+            "section site slot small stories story text the title top unit us user wide wrap wrapper".split())
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+def tells_purpose(attributes: str, inside: bool) -> bool:
+    """Whether class, id or role name something else than the article; ``inside`` one, only if they say nothing else."""
+    names = ["".join(m) for m in NAMED.findall(attributes)] if "=" in attributes else []
+    if not inside:
+        return any(PURPOSE.search(n) for n in names)
+    return any(PURPOSE.search(word) and all(part in PLACE or part.isdigit() or PURPOSE.fullmatch(part) for part in re.split("[_-]+", word.lower()) if part)
+               for n in names for word in n.split())
+
+
+def end_open(stack: list[tuple[str, int, bool]], name: str) -> None:
+    """Drops the elements that HTML ends where the block element ``name`` begins."""
+    for k in range(len(stack) - 1, -1, -1):
+        if stack[k][0] == "p":
+            del stack[k:]
+            break
+    for k in range(len(stack) - 1, -1, -1):
+        if stack[k][0] in LISTS:
+            break
+        if stack[k][0] in ENDED_BY.get(name, ()):
+            del stack[k:]
+
+
 def shown(page: str) -> str:
     """The page without hidden elements."""
     page = HIDDEN.sub(" ", page.replace("\x00", ""))
@@ -145,8 +174,10 @@ def blocks(page: str) -> list[list]:
                     del stack[k:]
                     break
         elif name not in VOID and not tag[3].endswith("/"):
+            if name not in INLINE:
+                end_open(stack, name)
             inside = any(m for _, _, m in stack)
-            purpose = any(PURPOSE.search("".join(m)) for m in NAMED.findall(tag[3])) if "=" in tag[3] else False
+            purpose = tells_purpose(tag[3], inside)
             aside = name in ASIDE and not (name == "header" and inside) or purpose and name not in ("html", "body", "article", "main")
             if aside or name in ("article", "main") or name not in INLINE and name not in ("p", "li"):
                 mark = 0 if not aside else -1 if name in ASIDE and name != "form" else position

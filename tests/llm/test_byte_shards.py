@@ -27,6 +27,18 @@ def test_shares_slots_and_groups(spark):
     assert sum(len(s) > 1 for s in pairs.values()) == 0
 
 
+def test_borders_keep_groups_of_equal_texts_whole(spark):
+    rows = [(100 * g + i, f"text of group {g} " * (5 + g % 7)) for g in range(100) for i in range(40)]
+    found = shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    places = {}
+    for r in found:
+        places.setdefault(r.text, set()).add(r.shard)
+    assert all(len(p) == 1 for p in places.values()) and {r.shard for r in found} == set(range(8))
+    share, largest = sum(len(t) + 1 for _, t in rows) / 8, 40 * max(len(t) + 1 for _, t in rows)
+    for shard in range(8):
+        assert abs(sum(len(r.text) + 1 for r in found if r.shard == shard) - share) <= largest
+
+
 def test_few_and_no_rows(spark):
     table = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "doc_id long, text string")
     assert shard_by_bytes(table).count() == 3

@@ -32,6 +32,19 @@ def test_markup_that_leaves_the_article_as_it_is(old, new):
     assert old in PAGE and main_text(PAGE.replace(old, new, 1)) == ARTICLE
 
 
+def test_elements_that_end_without_an_end_tag():
+    assert main_text('<article><p>First.<p class="notice">Cookies.<p>One.<p>Two.</article>') == "First.\n\nOne.\n\nTwo."
+    items = '<article><p>Before.<ul><li>One.<li class="ad">Buy.<ul><li>Now.</ul><li>Two.</ul><p>After.</article>'
+    assert main_text(items) == "Before.\n\nOne.\n\nTwo.\n\nAfter."
+
+
+def test_names_inside_an_article():
+    for name, kept in (("search-engine", True), ("social science", False), ("social-science", True), ("search-box", False), ("related-posts", False),
+                       ("ad", False), ("notice-period", True), ("comment-list", False), ("newsletter_signup 2", False)):
+        assert main_text(f'<article><p>First.</p><div class="{name}">Words in between.</div><p>Last.</p></article>') == (
+            "First.\n\nWords in between.\n\nLast." if kept else "First.\n\nLast."), name
+
+
 def test_wrapped_page_without_an_article_element():
     words = " ".join(["word"] * 40)
     comments = f'<div class="comments"><p>{words} said</p><p>{words} said</p><p>{words} said</p></div>'

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from runlens.llm.transcripts import recover_turns
+import random
+
+import numpy as np
+
+from runlens.llm.transcripts import fit_chances, recover_turns
 
 CHAT = """System: Be brief.
 User: What is a shard?
@@ -29,6 +33,31 @@ def test_turns_do_not_depend_on_blocks(spark):
     assert found[0].rendered == f"<|{found[0].role}|>\n{found[0].text}\n<|end|>"
 
 
+def test_fitted_to_labelled_transcripts(spark):
+    """A quarter of the turns has no marker: fitted to other transcripts, the model finds far more of them."""
+    rng = random.Random(6)
+    rows = []
+    for conv in range(400):
+        for turn in range(rng.randrange(2, 9)):
+            role = ("user", "assistant")[turn % 2]
+            mark = f"{role.title()}: " if rng.random() < .75 else ""
+            rows += [(conv, 10 * turn + k, (mark if not k else "") + f"made up words {conv} {turn}", role, not k) for k in range(1 if turn % 2 == 0 else 3)]
+    lines = spark.createDataFrame(rows, "conv_id long, line_no long, line string, role string, opens boolean")
+    opened = [(c, n, role, line.startswith("made")) for c, n, line, role, opens in rows if opens and c >= 100]
+    shares = []
+    for chances in (None, fit_chances(lines.where("conv_id < 100"))):
+        found = {(r.conv_id, r.line_no, r.role) for r in recover_turns(lines.drop("role", "opens"), chances=chances).collect()}
+        shares.append([np.mean([(c, n, role) in found for c, n, role, plain in opened if plain == unmarked]) for unmarked in (False, True)])
+    (marked, _), (marked_fitted, _) = shares
+    assert marked == 1 and marked_fitted > .98
+    assert shares[1][1] > .6 > 2 * shares[0][1], shares
+
+
+def test_no_labelled_lines(spark):
+    none = spark.createDataFrame([(1, 1, "x", None, True)], "conv_id long, line_no long, line string, role string, opens boolean")
+    assert np.isfinite(fit_chances(none).steps).all()
+
+
 def test_unmarked_turns_alternate_and_odd_rows(spark):
     rows = [(1, 0, "user: hi"), (1, 1, None), (1, 2, "assistant: hello"), (2, None, None), (3, 1, "plain words only")]
     found = {(r.conv_id, r.role, r.text) for r in recover_turns(spark.createDataFrame(rows, "conv_id long, line_no long, line string")).collect()}
