@@ -56,6 +56,8 @@ def log_tables(spark: SparkSession, h: RunHistory) -> dict[str, DataFrame]:
         "run_executors": conform(executors, "run_executors"),
         "env_properties": conform(props, "env_properties"),
         "plan_nodes": conform(nodes, "plan_nodes"),
+        "run_jobs": conform(E.jobs_table(spark, h), "run_jobs"),
+        "sql_runs": conform(E.build_sql_executions(spark, h), "sql_runs"),
     }
 
 
@@ -67,7 +69,7 @@ def fleet_history(spark: SparkSession, h: RunHistory) -> RunHistory:
         keys = captured.select(F.col("app_id"), F.coalesce("attempt_id", F.lit("")).alias("attempt_id"))
         only_logs = from_logs.join(keys.distinct(), ATTEMPT, "left_anti")
         tables[name] = captured.unionByName(only_logs)
-    for name in ("table_commits", "table_layouts", "run_jobs", "sql_runs"):
+    for name in ("table_commits", "table_layouts"):
         tables[name] = h.raw(name)
     return RunHistory(spark, h.root, tables)
 
