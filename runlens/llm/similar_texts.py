@@ -6,8 +6,9 @@
    Two sets of similarity ``s`` share none of them with probability
    ``(1 - s) ** KEYS``, under one in ten thousand million from 0.8 on.  Each key
    found in several classes makes a bucket.
-3. Each class is compared with the bucket leader it shares most hashes with.
-   That joins large groups of copies by one comparison a member.
+3. Each class is compared with the few bucket leaders it shares most hashes with.
+   Leaders are sets with the commonest hashes, so they lie in the middle of their
+   group.  That joins large groups of copies by a few comparisons a member.
 4. Buckets that still hold several groups get a signature tree: each node has
    the OR of its members' bitmaps and the range of their sizes.  The tree is
    walked against itself, and a pair of nodes is left as soon as the largest
@@ -28,7 +29,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.window import Window
 
 from runlens.llm.arrow_text import groups, mix, text_shingles
 from runlens.llm.components import connected_components
@@ -45,7 +45,8 @@ BLOCK_BYTES = 32_000_000
 BLOCK_PAIRS = 20_000
 #: Bits that tell tasks which texts are asked for (2 MB).
 MARKS = 1 << 24
-#: Keys that a set must share with a bucket's leader to be compared with it first.
+#: Leaders of a bucket, and keys that a set must share with one to be compared with it first.
+LEADERS = 4
 LEADING = KEYS // 2
 #: Sets in a leaf of the signature tree.
 LEAF = 8
@@ -289,23 +290,22 @@ def similar_texts(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
 
 
 def _links(texts: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
-    neighbour = Window.partitionBy("key").orderBy("class_id", "set_a")
-    shared = materialize(
-        classes.select(F.explode("keys").alias("key"), "class_id", "set_a", "n_shingles")
-        .withColumns({"before": F.lag("class_id").over(neighbour), "after": F.lead("class_id").over(neighbour)})
-        .where("before is not null or after is not null").drop("before", "after"), "shared-shingles")
-    leaders = shared.groupBy("key").agg(F.min(F.struct("class_id", "set_a")).alias("leader"))
-    nearest = (shared.join(leaders, "key").where("class_id != leader.class_id or set_a != leader.set_a")
+    own = classes.select(F.explode("keys").alias("key"), "class_id", "set_a", "n_shingles")
+    often = materialize(own.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared-keys")
+    shared = materialize(own.join(often, "key"), "shared-shingles")
+    # The sets whose keys most others have, too, are nearest to what a group was copied from.  There may be many of
+    # them, so each mixing function chooses among equals anew.
+    middle = shared.groupBy("class_id", "set_a").agg(F.sum("n").alias("shares"))
+    leader = F.struct("class_id", "set_a")
+    leaders = materialize(shared.join(middle, ["class_id", "set_a"]).groupBy("key").agg(F.array_distinct(F.array(*[
+        F.max_by(leader, F.struct("shares", F.xxhash64(F.lit(k), "class_id"), "set_a")) for k in range(LEADERS)])).alias("leaders")), "leaders")
+    nearest = (shared.join(leaders, "key").select("class_id", "set_a", F.explode("leaders").alias("leader"))
+               .where("class_id != leader.class_id or set_a != leader.set_a")
                .groupBy("class_id", "set_a", "leader").count().where(F.col("count") >= LEADING)
-               .groupBy("class_id", "set_a").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
                .select(F.col("class_id").alias("a"), F.col("set_a").alias("a_set"),
                        F.col("leader.class_id").alias("b"), F.col("leader.set_a").alias("b_set")))
-    first = materialize(_similar(nearest, texts, width, percent), "similar")
-    teams = connected_components(first)
-
-    seen = (shared.join(teams, F.col("class_id") == F.col("node"), "left")
-            .select("key", "class_id", "set_a", "n_shingles", F.coalesce("component", "class_id").alias("team")))
-    seen = materialize(seen, "buckets")
+    links = materialize(_similar(nearest, texts, width, percent), "similar")
+    seen = _teams(shared, links)
     buckets = (seen.groupBy("key")
                .agg(F.count("*").alias("n"), F.min("class_id").alias("first"), F.max("class_id").alias("last"),
                     F.bit_xor(F.xxhash64("class_id", "set_a")).alias("who"), F.sum("n_shingles").alias("weight"),
@@ -322,7 +322,14 @@ def _links(texts: DataFrame, classes: DataFrame, width: int, percent: int) -> Da
     ordered = [F.least(F.struct("a", "a_set"), F.struct(F.col("b").alias("a"), F.col("b_set").alias("a_set"))).alias("x"),
                F.greatest(F.struct("a", "a_set"), F.struct(F.col("b").alias("a"), F.col("b_set").alias("a_set"))).alias("y")]
     pairs = pairs.select(*ordered).distinct().select("x.a", "x.a_set", F.col("y.a").alias("b"), F.col("y.a_set").alias("b_set"))
-    return first.union(_similar(pairs, texts, width, percent))
+    return links.union(_similar(pairs, texts, width, percent))
+
+
+def _teams(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of each bucket with the group that the links so far put them in."""
+    seen = (shared.join(connected_components(links), F.col("class_id") == F.col("node"), "left")
+            .select("key", "class_id", "set_a", "n_shingles", F.coalesce("component", "class_id").alias("team")))
+    return materialize(seen, "buckets")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -337,10 +344,11 @@ def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> Da
            .select(F.col("component").alias("cluster"), F.col("doc_id").alias("a"), "a_set", "shingles"))
     asked = pairs.join(clusters, F.col("a") == F.col("node")).withColumnRenamed("component", "cluster")
     own = materialize(own, "shingle-sets")
-    sizes = (own.groupBy("cluster").agg(F.sum(F.length("shingles")).alias("bytes"))
+    # stored, so that Spark can split the sets of a large cluster among tasks
+    sizes = materialize(own.groupBy("cluster").agg(F.sum(F.length("shingles")).alias("bytes"))
              .join(asked.groupBy("cluster").count(), "cluster")
              .select("cluster", F.ceil(F.greatest(F.col("bytes") / BLOCK_BYTES, F.sqrt(F.col("count") / BLOCK_PAIRS)))
-                     .cast("int").alias("blocks")))
+                     .cast("int").alias("blocks")), "cluster-sizes")
     block = "cast(pmod(xxhash64({}, 7), blocks) as int)"
     sets = (own.join(sizes, "cluster").withColumn("block", F.expr(block.format("a")))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
