@@ -92,9 +92,14 @@ def _query_runs(h: RunHistory, policy: str) -> DataFrame:
         *ATTEMPT, "query", "run.execution_id", "run.duration_ms", "n_runs")
 
 
+def chosen_pairs(spark: SparkSession, h: RunHistory, pairs) -> DataFrame:
+    """Run pairs given as a table of :func:`pair_runs` or as a list of application ids; by default all."""
+    return pairs if isinstance(pairs, DataFrame) else pair_runs(spark, h, pairs)
+
+
 def _pair_sides(spark: SparkSession, h: RunHistory, pairs) -> DataFrame:
     """Pairs with each side's latest attempt id."""
-    p = pairs if pairs is not None else pair_runs(spark, h)
+    p = chosen_pairs(spark, h, pairs)
     latest = h.latest_attempts().select("app_id", "attempt_id")
     return (p.join(latest.withColumnsRenamed({"app_id": "baseline_app", "attempt_id": "b_attempt"}),
                    "baseline_app")
@@ -318,7 +323,7 @@ def comparison_advice(spark: SparkSession, source, pairs=None) -> DataFrame:
         F.count(F.lit(1)).alias("n_config"))
     plans = plan_diff(spark, h, pairs).groupBy(*PAIR).agg(
         F.countDistinct("query").alias("n_plan_queries"))
-    base = pair_runs(spark, h) if pairs is None else pairs
+    base = chosen_pairs(spark, h, pairs)
     j = (base.select(*PAIR).join(totals, PAIR, "left").join(cfg, PAIR, "left")
          .join(plans, PAIR, "left"))
     cases = F.array_compact(F.array(

@@ -166,7 +166,7 @@ def list_sql(spark: SparkSession, source, offset: int = 0, length: int = 20) ->
     ranked = h.table("sql_runs").withColumn("rank", rank.cast("int"))
     page = ranked.where((F.col("rank") > offset) & (F.col("rank") <= offset + length))
     def n(c):
-        return F.coalesce(F.size(c), F.lit(0)).cast("int")
+        return F.size(F.coalesce(c, F.array().cast("array<int>"))).cast("int")
     return page.select(*ATTEMPT, "rank", "execution_id", "status", "description",
                        "duration_ms", n("success_job_ids").alias("n_succeeded"),
                        n("failed_job_ids").alias("n_failed"),

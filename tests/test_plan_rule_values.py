@@ -107,6 +107,9 @@ def test_differences_of_a_pair(spark, pair):
     assert found(compare.plan_diff, spark, pair) == [("old", "new", "q14a", "Exchange", 2, 1)]
     assert found(compare.stage_metric_diff, spark, pair) == [("old", "new", "q14a", 1, 20, 11, 0.25, 4.0, 2, 40, 12, 0.125, None)]
     assert found(compare.compare_summaries, spark, pair) == [("old", "new", "bench", 100, 60, 3, 3, 4, 4, 6, 6, 1, 1)]
+    turned = compare.plan_diff(spark, pair, [("new", "old")]).collect()
+    assert [tuple(r) for r in turned] == [("new", "old", "q14a", "Exchange", 1, 2)]
+    assert [r.baseline_app for r in compare.comparison_advice(spark, pair, [("new", "old")]).select("baseline_app").distinct().collect()] == ["new"]
 
 
 def test_exported_plans(spark, tmp_path):
