@@ -92,8 +92,9 @@ def _merge(min_docs: int):
             if not batch.num_rows:
                 continue
             found = pa.concat_tables([held, pa.Table.from_batches([batch]).cast(RUN)])
+            lang, term = found["lang"][-1], found["term"][-1]  # read here, as groups come in any order
             found = found.group_by(["lang", "term", "source"], use_threads=False).aggregate([("count", "sum"), ("docs", "sum")]).rename_columns(RUN.names)
-            last = pc.and_(pc.equal(found["lang"], found["lang"][-1]), pc.equal(found["term"], found["term"][-1]))
+            last = pc.and_(pc.equal(found["lang"], lang), pc.equal(found["term"], term))
             yield from finish(found.filter(pc.invert(last)))
             held = found.filter(last)  # one row per source at most
         yield from finish(held)
@@ -153,9 +154,9 @@ def _correct(key: tuple, terms: pa.Table, sources: pa.Table) -> pa.Table:
                              *(rows("term", *t) for t in typical)])
 
 
-def _exact_share(count: Column, total: Column) -> Column:
-    """As ``share``, for a column."""
-    return F.floor(count.cast("decimal(20,0)") * UNIT / total.cast("decimal(18,0)")).cast("long") + 1
+def _share_of_none(total: Column) -> Column:
+    """As ``share`` of 2, the count of a term that does not occur, for a column."""
+    return F.call_function("div", F.lit(2 * UNIT), total) + 1
 
 
 def source_divergence(documents: DataFrame, min_docs: int = 10, top_terms: int = 10) -> DataFrame:
@@ -193,7 +194,7 @@ def source_divergence(documents: DataFrame, min_docs: int = 10, top_terms: int =
     found = materialize(sliced.groupBy("lang", "slice").cogroup(every.groupBy("lang", "slice")).applyInArrow(
         _correct, "lang string, source string, part string, item string, value long"), "divergence")
 
-    none = groups.select("lang", "source", "terms", F.when(F.col("terms") > 0, _exact_share(F.lit(2), F.col("total") + 2 * F.col("terms")))
+    none = groups.select("lang", "source", "terms", F.when(F.col("terms") > 0, _share_of_none(F.col("total") + 2 * F.col("terms")))
                          .otherwise(1).alias("p"))
     other = none.select("lang", F.col("source").alias("item"), F.col("p").alias("q"))
     unseen = none.join(other, "lang").where("source != item").select(

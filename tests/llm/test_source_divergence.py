@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 
 from runlens.llm import source_divergence as module
 from runlens.llm.source_divergence import share, source_divergence
@@ -62,12 +63,28 @@ def test_full_blocks_and_long_texts(monkeypatch):
     text = "Some words, längere Wörter und 12 more".encode()
     assert [t for terms in module._pieces(text) for t in terms] == [w.lower().encode() for w in ["Some", "words", "längere", "Wörter", "und", "more"]]
     monkeypatch.setattr(module, "BLOCK", 2)
-    import pyarrow as pa
     batch = pa.record_batch({"text": ["b a b", "a", "c"], "lang": ["x"] * 3, "source": ["s"] * 3})
     runs = [r.to_pylist() for r in module._index(iter([batch]))]
     assert [[(r["term"], r["count"], r["docs"]) for r in run] for run in runs] == [[("a", 1, 1), ("b", 2, 1)], [("a", 1, 1), ("c", 1, 1)], []]
 
 
+def test_terms_across_batches_are_added_up():
+    rng = random.Random(3)
+    for _ in range(12):
+        terms = sorted({"".join(rng.choice("abcdefghijk") for _ in range(rng.randrange(3, 9))) for _ in range(20_000)})
+        rows = pa.table({"lang": ["x"] * len(terms) * 2, "term": np.repeat(terms, 2), "source": ["s"] * len(terms) * 2,
+                         "count": [1] * len(terms) * 2, "docs": [1] * len(terms) * 2})
+        batches = rows.combine_chunks().to_batches(max_chunksize=999)  # an odd number cuts between a term's rows
+        found = [t for b in module._merge(2)(iter(batches)) for t in b["term"].to_pylist()]
+        assert sorted(found) == terms
+
+
+def test_share_of_an_unseen_term_is_not_rounded(spark):
+    total = 1_999_999_999  # 2 * 10**9 / total is just above 1
+    rows = spark.createDataFrame([(total,), (1_000_000_001,), (666_666_667,)], "total long")
+    assert [r[0] for r in rows.select(module._share_of_none(rows["total"])).collect()] == [2, 2, 3]
+
+
 def test_shares_of_very_large_counts():
     count, total = 4_611_686_018_427_389, 9_000_000_000_000_001
     assert share(np.array([count]), total)[0] == 1 + 10 ** 9 * count // total
