@@ -7,7 +7,8 @@ import math
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from runlens.functions.quantiles import exact_quantiles
+from runlens.functions import quantiles as module
+from runlens.functions.quantiles import exact_quantiles, quantiles_of_columns
 
 QS = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
 
@@ -36,3 +37,12 @@ def test_matches_sorting(spark, data):
             if present:
                 want[(g, q)] = brute(present, q)
     assert got == want
+
+
+def test_several_columns_of_small_and_large_groups(spark, monkeypatch):
+    monkeypatch.setattr(module, "SORTED_ROWS", 20)
+    data = {"small": [(7 * k % 11, None if k % 3 else k) for k in range(20)], "large": [(k * k % 37, -k) for k in range(50)], "none": [(None, 1)]}
+    df = spark.createDataFrame([(g, *v) for g, vs in data.items() for v in vs] + [(None, 1, 1)], "g string, x long, y long")
+    got = {(r["g"], f["metric"], f["quantile"]): f["value"] for r in quantiles_of_columns(df, ["g"], ["x", "y"], QS).collect() for f in r["found"]}
+    present = {(g, c): [v[i] for v in vs if v[i] is not None] for g, vs in data.items() for i, c in enumerate("xy")}
+    assert got == {(*k, q): brute(vs, q) for k, vs in present.items() for q in QS if vs}
