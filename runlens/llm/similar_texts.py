@@ -2,12 +2,13 @@
 
 1. Every text becomes its set of distinct word n-grams, with a bitmap of the
    set; texts with equal sets form one class, and one member stands for it.
-2. Each set keeps ``KEYS`` minimum hashes, each under its own mixing function.
-   Two sets of similarity ``s`` share none of them with probability
-   ``(1 - s) ** KEYS``, under one in ten thousand million from 0.8 on.  Each key
-   found in several classes makes a bucket.
-3. Each class is compared with the few bucket leaders it shares most hashes with.
-   Leaders are sets with the commonest hashes, so they lie in the middle of their
+2. Each set gets ``KEYS`` keys, each made of a few minimum hashes under their own
+   mixing functions.  Similar sets share a key with probability 0.6 or more, so
+   they share none with probability ``0.4 ** KEYS`` at most, under one in a
+   million million.  Texts that only have a common passage rarely share all hashes
+   of a key.  Each key found in several classes makes a bucket.
+3. Each class is compared with the few bucket leaders it shares most keys with.
+   Leaders are sets with the commonest keys, so they lie in the middle of their
    group.  That joins large groups of copies by a few comparisons a member.
 4. Buckets that still hold several groups get a signature tree: each node has
    the OR of its members' bitmaps and the range of their sizes.  The tree is
@@ -36,9 +37,10 @@ from runlens.sources.storage import materialize
 
 #: Shingles whose bitmaps one side of a group of work holds, up to 8 bits each.
 BLOCK_SHINGLES = 20_000_000
-#: Minimum hashes kept of each set.
-KEYS = 15
-SEEDS = mix(np.arange(1, KEYS + 1, dtype=np.uint64)) | np.uint64(1)
+#: Keys kept of each set, and the most minimum hashes that make one.
+KEYS = 32
+JOINED = 4
+SEEDS = mix(np.arange(1, KEYS * JOINED + 1, dtype=np.uint64)) | np.uint64(1)
 #: Bytes of sets that one side of a group of exact comparisons holds.
 BLOCK_BYTES = 32_000_000
 #: Pairs in a group of exact comparisons, on average, where a cluster is cut.
@@ -63,7 +65,21 @@ def bitmap(s: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-def _describe(width: int):
+def hashes_in_key(percent: int) -> int:
+    """The most minimum hashes a key can join while similar sets share it with probability 0.6 or more."""
+    return max([n for n in range(1, JOINED + 1) if (percent / 100) ** n >= 0.6], default=1)
+
+
+def keys_of(s: np.ndarray, joined: int) -> np.ndarray:
+    """``KEYS`` keys of a set, each from ``joined`` minimum hashes; an empty set has none."""
+    if not len(s):
+        return s
+    seeds = SEEDS[:KEYS * joined]
+    least = np.minimum.reduce([(s[k:k + 4096, None] * seeds).min(axis=0) for k in range(0, len(s), 4096)])
+    return np.add.reduce(mix(least).reshape(joined, KEYS))
+
+
+def _describe(width: int, joined: int):
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()),
                         ("set_b", pa.int64()), ("keys", pa.list_(pa.int64())), ("bitmap", pa.binary())])
 
@@ -74,7 +90,7 @@ def _describe(width: int):
                 sizes.append(len(s))
                 first.append(np.add.reduce(s))
                 second.append(np.add.reduce(mix(s + np.uint64(1))))
-                keys.append((s[:, None] * SEEDS).min(axis=0) if len(s) else s)
+                keys.append(keys_of(s, joined))
                 ends.append(ends[-1] + len(keys[-1]))
                 maps.append(bitmap(s))
             longs = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (first, second)]
@@ -118,7 +134,7 @@ def _sets_of(texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
 
 
 class SignatureTree:
-    """Sets ordered by size, under nodes with OR-combined bitmaps and size ranges.
+    """Sets in an order that puts like ones together, under nodes with OR-combined bitmaps and size ranges.
 
     ``words`` is the width of the wider of the two trees that are compared.
     Narrower bitmaps are repeated up to it: a repeated bit stands for every place
@@ -186,7 +202,7 @@ def candidate_pairs(p: SignatureTree, q: SignatureTree, percent: int, of_p: np.n
 
 
 def _search_buckets(percent: int):
-    schema = pa.schema([(c, pa.int64()) for c in ("a", "a_set", "b", "b_set")])
+    schema = pa.schema([(c, pa.int64()) for c in ("cluster", "a", "a_set", "b", "b_set")])
 
     def tree(group: pa.Table, own: np.ndarray, width: int) -> SignatureTree:
         maps = group["bitmap"].take(pa.array(own))
@@ -196,7 +212,9 @@ def _search_buckets(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, "bucket", "low", "high"):
             ids, sets, team, at, sizes = (group[c].to_numpy() for c in ("class_id", "set_a", "team", "side", "n_shingles"))
-            order = np.lexsort((ids, team, sizes))
+            # A large group's sets lie together, so that the tree leaves them in a few steps.
+            _, which, members = np.unique(team, return_inverse=True, return_counts=True)
+            order = np.lexsort((ids, sizes, np.where(members[which] > LEAF, which, -1)))
             widths = np.array([_width_of(int(n)) for n in sizes])
             sides = [{int(w): order[(at[order] == k) & (widths[order] == w)] for w in np.unique(widths[at == k])} for k in (0, 1)]
             alone = group["low"][0] == group["high"][0]
@@ -208,12 +226,12 @@ def _search_buckets(percent: int):
                 x, y = (np.concatenate(side) for side in zip(*pairs))
                 first = np.where(keys[x] == keys[y], keys[x], np.iinfo(np.int64).max).min(axis=1) == bucket
                 x, y = x[first], y[first]
-                return pa.RecordBatch.from_arrays([pa.array(v) for v in (ids[x], sets[x], ids[y], sets[y])], schema=schema)
+                return pa.RecordBatch.from_arrays([pa.array(v) for v in (np.full(len(x), bucket), ids[x], sets[x], ids[y], sets[y])], schema=schema)
 
             pairs, size = [], 0
             for (v, left), (w, right) in product(sides[0].items(), sides[0 if alone else 1].items()):
-                if (alone and v > w or 100 * sizes[left[-1]] < percent * sizes[right[0]]
-                        or 100 * sizes[right[-1]] < percent * sizes[left[0]]):
+                if (alone and v > w or 100 * sizes[left].max() < percent * sizes[right].min()
+                        or 100 * sizes[right].max() < percent * sizes[left].min()):
                     continue
                 p = tree(group, left, max(v, w))
                 q = p if alone and v == w else tree(group, right, max(v, w))
@@ -275,7 +293,7 @@ def similar_texts(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     described = materialize(texts.mapInArrow(
-        _describe(width), "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, bitmap binary"),
+        _describe(width, hashes_in_key(percent)), "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, bitmap binary"),
         "shingles")
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = (described.where("n_shingles > 0").groupBy(*same_set)
@@ -304,46 +322,36 @@ def _links(texts: DataFrame, classes: DataFrame, width: int, percent: int) -> Da
                .groupBy("class_id", "set_a", "leader").count().where(F.col("count") >= LEADING)
                .select(F.col("class_id").alias("a"), F.col("set_a").alias("a_set"),
                        F.col("leader.class_id").alias("b"), F.col("leader.set_a").alias("b_set")))
-    links = materialize(_similar(nearest, texts, width, percent), "similar")
-    seen = _teams(shared, links)
+    teams = connected_components(_similar(nearest.withColumn("cluster", F.col("b")), texts, width, percent))
+    seen = materialize(shared.join(teams, F.col("class_id") == F.col("node"), "left")
+                       .select("key", "class_id", "set_a", "n_shingles", F.coalesce("component", "class_id").alias("team")), "buckets")
     buckets = (seen.groupBy("key")
                .agg(F.count("*").alias("n"), F.min("class_id").alias("first"), F.max("class_id").alias("last"),
                     F.bit_xor(F.xxhash64("class_id", "set_a")).alias("who"), F.sum("n_shingles").alias("weight"),
                     F.min("team").alias("low"), F.max("team").alias("high"))
                .where("low != high").groupBy("n", "first", "last", "who", "weight").agg(F.min("key").alias("key"))
                .select("key", F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    placed = (seen.join(buckets, "key").join(classes.select("class_id", "set_a", "bitmap", "keys"), ["class_id", "set_a"]).withColumn("block", F.expr("cast(pmod(xxhash64(class_id, 7), blocks) as int)"))
+    placed = (seen.join(buckets, "key").join(classes.select("class_id", "set_a", "bitmap", "keys"), ["class_id", "set_a"])
+              .withColumn("block", F.expr("cast(pmod(xxhash64(class_id, 7), blocks) as int)"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select(F.col("key").alias("bucket"), F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high"), F.expr("if(block > other, 1, 0)").alias("side"),
                       "class_id", "set_a", "team", "n_shingles", "bitmap", "keys"))
     pairs = (placed.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-             .mapInArrow(_search_buckets(percent), "a long, a_set long, b long, b_set long"))
-    ordered = [F.least(F.struct("a", "a_set"), F.struct(F.col("b").alias("a"), F.col("b_set").alias("a_set"))).alias("x"),
-               F.greatest(F.struct("a", "a_set"), F.struct(F.col("b").alias("a"), F.col("b_set").alias("a_set"))).alias("y")]
-    pairs = pairs.select(*ordered).distinct().select("x.a", "x.a_set", F.col("y.a").alias("b"), F.col("y.a_set").alias("b_set"))
-    return links.union(_similar(pairs, texts, width, percent))
-
-
-def _teams(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """The members of each bucket with the group that the links so far put them in."""
-    seen = (shared.join(connected_components(links), F.col("class_id") == F.col("node"), "left")
-            .select("key", "class_id", "set_a", "n_shingles", F.coalesce("component", "class_id").alias("team")))
-    return materialize(seen, "buckets")
+             .mapInArrow(_search_buckets(percent), "cluster long, a long, a_set long, b long, b_set long"))
+    return teams.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_similar(pairs, texts, width, percent))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links that join the sets of similar pairs, compared exactly.
 
-    Pairs that hang together form a cluster, so each set travels to its
-    cluster once, or once per pair of blocks where a cluster is large.
+    Pairs come with a ``cluster``: a leader or bucket that they have in common.  Each
+    set travels to its clusters once, or once per pair of blocks where a cluster is large.
     """
-    pairs = materialize(pairs, "pairs")
-    clusters = connected_components(pairs)
-    own = (_sets_of(texts, pairs, width).join(clusters, F.col("doc_id") == F.col("node"))
-           .select(F.col("component").alias("cluster"), F.col("doc_id").alias("a"), "a_set", "shingles"))
-    asked = pairs.join(clusters, F.col("a") == F.col("node")).withColumnRenamed("component", "cluster")
-    own = materialize(own, "shingle-sets")
+    asked = materialize(pairs, "pairs")
+    members = asked.select("cluster", F.explode(F.array("a", "b")).alias("node")).distinct()
+    own = materialize(_sets_of(texts, asked, width).join(members, F.col("doc_id") == F.col("node"))
+                      .select("cluster", F.col("doc_id").alias("a"), "a_set", "shingles"), "shingle-sets")
     # stored, so that Spark can split the sets of a large cluster among tasks
     sizes = materialize(own.groupBy("cluster").agg(F.sum(F.length("shingles")).alias("bytes"))
              .join(asked.groupBy("cluster").count(), "cluster")

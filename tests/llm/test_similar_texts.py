@@ -78,3 +78,25 @@ def test_a_long_text_in_a_bucket_does_not_make_unlike_texts_candidates():
         "team": range(n), "n_shingles": [len(s) for s in sets], "bitmap": [st.bitmap(s) for s in sets], "keys": keys})
     found = pa.Table.from_batches(st._search_buckets(85)(iter([bucket])))
     assert [sorted((r["a"], r["b"])) for r in found.to_pylist()] == [[0, n - 1]]
+
+
+def test_work_on_a_large_group_grows_with_its_members_not_with_their_pairs(spark, monkeypatch):
+    rng = random.Random(8)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    base = rng.choices(vocabulary, k=150)
+    rows = [(0, " ".join(base))]
+    for copy in range(1, 150):
+        new = list(base)
+        for place in rng.sample(range(150), 2):
+            new[place] = rng.choice(vocabulary)
+        rows.append((copy, " ".join(new)))
+    linked, components = [], st.connected_components
+
+    def counted(links):
+        linked.append(links.count())
+        return components(links)
+
+    monkeypatch.setattr(st, "connected_components", counted)
+    found = st.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {tuple(r) for r in found} == brute_force(rows, 4, 85)
+    assert max(linked) <= 2 * len(rows)
