@@ -1,7 +1,9 @@
 """A training corpus from raw documents, stage by stage.
 
-Each stage takes (spark, docs, folder) and returns a table; all but the last keep
-the columns of ``docs``.  ``folder`` holds ``documents``, ``labels`` and
+Each stage takes (spark, docs, folder) and returns a table, which is written before
+the next stage reads it; all but the last keep the columns of ``docs``.  The first
+adds ``__row``, a key of each row, so that later stages need no keyed copy of the
+documents.  ``folder`` holds ``documents``, ``labels`` and
 ``benchmark`` as ``<name>.parquet``.
 """
 
@@ -29,11 +31,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the classifier chain does not reject."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     rows, restored = own_columns(docs)
-    return score_toxicity(rows, rows, labels).where("not is_toxic").select(*restored)
+    return score_toxicity(rows, rows, labels).where("not is_toxic").select(*restored).withColumn("__row", F.monotonically_increasing_id())
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
     """``docs`` with ``__row``, a stored key of each row: ids may be missing or stand in several rows."""
+    if "__row" in docs.columns:
+        return docs
     return materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "keyed-documents")
 
 

@@ -22,3 +22,12 @@ def test_each_text_is_kept_once_whatever_its_ids(spark, tmp_path):
     assert {one, two, three, four} <= {r.text for r in cut.collect()}
     clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
     assert sorted(((r.doc_id, r.text) for r in clean), key=str) == sorted([r for r in rows if leak not in (r[1] or "")], key=str)
+
+
+def test_documents_with_row_keys_are_not_stored_again(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(corpus_pipeline, "materialize", lambda df, name: stored.append(name) or df)
+    docs = spark.createDataFrame([(1, "same words", 7), (1, "same words", 8), (2, "others", 9)], "doc_id long, text string, __row long")
+    kept = corpus_pipeline.keep_one_of_similar(spark, docs, "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, "same words"), (2, "others")]
+    assert kept.columns == docs.columns and stored == ["similar-rows"]
