@@ -15,7 +15,8 @@
    walked against itself, and a pair of nodes is left as soon as the largest
    overlap that bitmaps and sizes allow is too small, or when both lie in one
    group.  There is one tree for each width of bitmap.  The pairs that remain are
-   compared exactly.
+   compared exactly in the same task, and only links that join groups leave it, so
+   a bucket of many texts that are almost alike gives fewer rows than it has members.
 
 A large bucket is cut into blocks, and every pair of blocks is one group of
 work, so no task holds a large bucket and no link is lost.
@@ -35,8 +36,9 @@ from runlens.llm.arrow_text import groups, mix, text_shingles
 from runlens.llm.components import connected_components
 from runlens.sources.storage import materialize
 
-#: Shingles whose bitmaps one side of a group of work holds, up to 8 bits each.
-BLOCK_SHINGLES = 20_000_000
+#: Shingles, of 8 bytes each, and sets that one side of a group of work holds.
+BLOCK_SHINGLES = 4_000_000
+BLOCK_SETS = 5_000
 #: Keys kept of each set, and the most minimum hashes that make one.
 KEYS = 32
 JOINED = 4
@@ -119,13 +121,13 @@ def _with_sets(width: int, wanted: np.ndarray):
     return run
 
 
-def _sets_of(texts: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
-    """The shingle sets of all texts in ``pairs``, and of a few others, without moving the texts.
+def _sets_of(texts: DataFrame, asked: DataFrame, width: int) -> DataFrame:
+    """The shingle sets of all texts whose ``doc_id`` is in ``asked``, and of a few others, without moving the texts.
 
     Which texts are asked for goes to the tasks as ``MARKS`` bits, whatever their number.
     """
     mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).select(mark.alias("mark"))
+    asked = asked.select(mark.alias("mark"))
     wanted = np.zeros(MARKS // 64, np.int64)
     for place, bits in asked.groupBy(F.shiftright("mark", 6)).agg(F.expr("bit_or(shiftleft(1L, cast(mark & 63 as int)))")).toLocalIterator():
         wanted[place] = bits
@@ -246,35 +248,62 @@ def _search_buckets(percent: int):
     return run
 
 
-def _compare(percent: int):
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+class Groups:
+    """Groups of sets that grow as links between them are found."""
+
+    def __init__(self, sets: dict[tuple[int, int], np.ndarray], team: dict[tuple[int, int], object], percent: int):
+        self.sets, self.percent = sets, percent
+        self.team = team | {k: k for k in team.values()}
+
+    def top(self, k):
+        while self.team[k] != k:
+            self.team[k] = k = self.team[self.team[k]]
+        return k
+
+    def join(self, x: tuple[int, int], y: tuple[int, int]) -> bool:
+        """Whether two sets are similar and were in different groups, which are one from now on."""
+        if (p := self.top(x)) == (q := self.top(y)):
+            return False
+        both = np.concatenate([self.sets[x], self.sets[y]])
+        both.sort()
+        overlap = int((both[1:] == both[:-1]).sum())
+        if 100 * overlap < self.percent * (len(both) - overlap):
+            return False
+        self.team[p] = q
+        return True
+
+
+LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+
+def _join_buckets(percent: int):
+    """Links that join the groups of a bucket: its candidate pairs, compared exactly where they are found."""
+    search = _search_buckets(percent)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups(batches, "bucket", "low", "high"):
+            names = list(zip(group["class_id"].to_pylist(), group["set_a"].to_pylist()))
+            sets = {k: np.frombuffer(s.as_buffer(), np.uint64) for k, s in zip(names, group["shingles"])}
+            joined = Groups(sets, dict(zip(names, group["team"].to_pylist())), percent)
+            for pairs in search(iter(group.drop_columns("shingles").to_batches())):
+                a, a_set, b, b_set = (pairs[c].to_pylist() for c in ("a", "a_set", "b", "b_set"))
+                found = [(x, y) for x, s, y, t in zip(a, a_set, b, b_set) if joined.join((x, s), (y, t))]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], schema=LINKS)
+    return run
+
+
+def _compare(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, "cluster", "low", "high"):
             a, a_set, b, b_set = (pc.fill_null(group[c], 0).to_numpy() for c in ("a", "a_set", "b", "b_set"))
             is_set = group["shingles"].is_valid().to_numpy()
             sets = {(a[i], a_set[i]): np.frombuffer(group["shingles"][int(i)].as_buffer(), np.uint64)
                     for i in np.flatnonzero(is_set)}
-            team = {k: k for k in sets}
-
-            def top(k):
-                while team[k] != k:
-                    team[k] = k = team[team[k]]
-                return k
-
-            found = []
-            for i in np.flatnonzero(~is_set):
-                x, y = (a[i], a_set[i]), (b[i], b_set[i])
-                if (p := top(x)) == (q := top(y)):
-                    continue
-                both = np.concatenate([sets[x], sets[y]])
-                both.sort()
-                overlap = int((both[1:] == both[:-1]).sum())
-                if 100 * overlap >= percent * (len(both) - overlap):
-                    team[p] = q
-                    found.append(i)
+            joined = Groups(sets, {k: k for k in sets}, percent)
+            found = [i for i in np.flatnonzero(~is_set) if joined.join((a[i], a_set[i]), (b[i], b_set[i]))]
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(a[found]), pa.array(b[found])], schema=schema)
+                yield pa.RecordBatch.from_arrays([pa.array(a[found]), pa.array(b[found])], schema=LINKS)
     return run
 
 
@@ -330,27 +359,32 @@ def _links(texts: DataFrame, classes: DataFrame, width: int, percent: int) -> Da
                     F.bit_xor(F.xxhash64("class_id", "set_a")).alias("who"), F.sum("n_shingles").alias("weight"),
                     F.min("team").alias("low"), F.max("team").alias("high"))
                .where("low != high").groupBy("n", "first", "last", "who", "weight").agg(F.min("key").alias("key"))
-               .select("key", F.ceil(F.col("weight") / BLOCK_SHINGLES).cast("int").alias("blocks")))
-    placed = (seen.join(buckets, "key").join(classes.select("class_id", "set_a", "bitmap", "keys"), ["class_id", "set_a"])
+               .select("key", F.ceil(F.greatest(F.col("weight") / BLOCK_SHINGLES, F.col("n") / BLOCK_SETS)).cast("int").alias("blocks")))
+    one = ["class_id", "set_a"]
+    members = materialize(seen.join(buckets, "key"), "bucket-members")
+    asked = members.select(*one).distinct()
+    sets = (_sets_of(texts, asked.select(F.col("class_id").alias("doc_id")), width)
+            .withColumnsRenamed({"doc_id": "class_id", "a_set": "set_a"}).join(asked, one, "left_semi").dropDuplicates(one))
+    placed = (members.join(classes.select(*one, "bitmap", "keys").join(sets, one), one)
               .withColumn("block", F.expr("cast(pmod(xxhash64(class_id, 7), blocks) as int)"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select(F.col("key").alias("bucket"), F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high"), F.expr("if(block > other, 1, 0)").alias("side"),
-                      "class_id", "set_a", "team", "n_shingles", "bitmap", "keys"))
-    pairs = (placed.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-             .mapInArrow(_search_buckets(percent), "cluster long, a long, a_set long, b long, b_set long"))
-    return teams.select(F.col("node").alias("a"), F.col("component").alias("b")).union(_similar(pairs, texts, width, percent))
+                      *one, "team", "n_shingles", "bitmap", "keys", "shingles"))
+    joined = (placed.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+              .mapInArrow(_join_buckets(percent), "a long, b long"))
+    return teams.select(F.col("node").alias("a"), F.col("component").alias("b")).union(joined)
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Links that join the sets of similar pairs, compared exactly.
 
-    Pairs come with a ``cluster``: a leader or bucket that they have in common.  Each
-    set travels to its clusters once, or once per pair of blocks where a cluster is large.
+    Pairs come with a ``cluster``: a leader that they have in common.  Each set travels
+    to its clusters once, or once per pair of blocks where a cluster is large.
     """
     asked = materialize(pairs, "pairs")
     members = asked.select("cluster", F.explode(F.array("a", "b")).alias("node")).distinct()
-    own = materialize(_sets_of(texts, asked, width).join(members, F.col("doc_id") == F.col("node"))
+    own = materialize(_sets_of(texts, members.select(F.col("node").alias("doc_id")), width).join(members, F.col("doc_id") == F.col("node"))
                       .select("cluster", F.col("doc_id").alias("a"), "a_set", "shingles"), "shingle-sets")
     # stored, so that Spark can split the sets of a large cluster among tasks
     sizes = materialize(own.groupBy("cluster").agg(F.sum(F.length("shingles")).alias("bytes"))

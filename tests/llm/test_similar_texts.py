@@ -100,3 +100,19 @@ def test_work_on_a_large_group_grows_with_its_members_not_with_their_pairs(spark
     found = st.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
     assert {tuple(r) for r in found} == brute_force(rows, 4, 85)
     assert max(linked) <= 2 * len(rows)
+
+
+def test_texts_alike_that_no_leader_joined_do_not_leave_their_bucket_as_pairs(spark, monkeypatch):
+    words = [f"w{i}" for i in range(300)]
+    rows = [(copy, " ".join([*words, f"end{copy}"])) for copy in range(150)]
+    stored, materialize = [], st.materialize
+
+    def counted(table, name):
+        stored.append((table := materialize(table, name)).count())
+        return table
+
+    monkeypatch.setattr(st, "LEADING", st.KEYS + 1)  # no text is compared with a leader
+    monkeypatch.setattr(st, "materialize", counted)
+    found = st.similar_texts(spark.createDataFrame(rows, "doc_id long, text string"), 4, 85).collect()
+    assert {r.component_id for r in found} == {0}
+    assert max(stored) <= st.KEYS * len(rows)
