@@ -10,6 +10,8 @@ import zipfile
 
 import zstandard
 
+from runlens.functions import keys
+from runlens.sources import snapshots
 from runlens.sources.archives import archive_lines, read_log_archives
 from runlens.sources.eventlogs import decoded_lines, read_log_files
 
@@ -158,3 +160,12 @@ def test_live_zstd_log_of_several_frames_in_an_archive_and_alone(spark):
     assert sorted((r["line_no"], r["event"], r["app_id"], r["attempt_id"]) for r in rows) == [
         (1, "SparkListenerApplicationStart", "app-7", "3"), (2, "A", "app-7", "3"), (3, "B", "app-7", "3")]
     assert [(r["line_no"], r["line"]) for r in spark.read.json(folder + "/bad").collect()] == [(4, '{"Ev')]
+
+
+def test_a_larger_table_is_sorted_in_more_partitions_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(keys, "ROWS_OF_A_TASK", 50)
+    tasks = spark.range(2000).selectExpr("concat('app-', id div 2 % 40) app_id", "string(id div 2 % 3) attempt_id", "id div 2 task_id", "concat('h', id div 2 % 7) host")
+    for key in (["app_id", "attempt_id", "task_id"],):
+        kept = snapshots.one_row_per_key(tasks, key)
+        assert kept.rdd.getNumPartitions() == 40
+        assert kept.count() == tasks.select(*key).distinct().count()
