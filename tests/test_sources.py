@@ -165,7 +165,7 @@ def test_live_zstd_log_of_several_frames_in_an_archive_and_alone(spark):
 def test_a_larger_table_is_sorted_in_more_partitions_not_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(keys, "ROWS_OF_A_TASK", 50)
     tasks = spark.range(2000).selectExpr("concat('app-', id div 2 % 40) app_id", "string(id div 2 % 3) attempt_id", "id div 2 task_id", "concat('h', id div 2 % 7) host")
-    for key in (["app_id", "attempt_id", "task_id"],):
+    for key in (["app_id", "attempt_id", "task_id"], ["app_id", "attempt_id", "host"]):
         kept = snapshots.one_row_per_key(tasks, key)
         assert kept.rdd.getNumPartitions() == 40
         assert kept.count() == tasks.select(*key).distinct().count()
